@@ -1,0 +1,28 @@
+"""The few figures that a training job ends with, as a table."""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from termweave.operators.training import Examples
+
+
+def holdout_figures(examples: Examples, n_correct: int) -> dict[str, Any]:
+    """The sizes of both sides, the accuracy, and the accuracy of always guessing the test side's larger class."""
+    n_test = examples.n_test
+    return {
+        "n_train": examples.n_train,
+        "n_test": n_test,
+        "n_correct": n_correct,
+        "accuracy": n_correct / n_test if n_test else None,
+        "majority_share": max(examples.test_sizes) / n_test if n_test else None,
+    }
+
+
+def report(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A table of the figures that the schema names."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table({name: [row[name] for row in rows] for name in columns.names}), columns)
