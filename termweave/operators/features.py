@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.operators.analysis import term_counts_with_empty
@@ -19,7 +19,7 @@ class Features:
 
     Attributes:
         corpus: the documents of both sides.
-        vocabulary: every training term with its ``df``, ``idf``, ``chi2`` and ``sd``, the deviation of its weight.
+        vocabulary: every training term with its ``idf`` and ``chi2``.
         selected: the best of these terms, numbered in the column ``feature``.
     """
 
@@ -37,29 +37,20 @@ class Features:
             "chi2_selected": self.selected.totals["chi2"] or 0.0,
         }
 
-    def examples(self, standardized: bool = False) -> DataFrame:
+    def examples(self) -> DataFrame:
         """Every document with the ``indices`` and ``weights`` of its selected terms, possibly none.
 
-        Weights keep the norm of the whole vocabulary; ``standardized`` divides them by their feature's deviation.
+        The weights are not normalised again: they keep the norm over the whole vocabulary.
         """
-        docs, by = self.corpus.normed_docs, self.corpus.by
-        scale = F.expr("coalesce(try_divide(idf, sd), 0)" if standardized else "idf").alias("scale")
-        cells = lookup(
-            term_counts_with_empty(docs), self.selected.select(*by, "term", "feature", scale), [*by, "term"], "left"
-        )
-        kept = cells.where("feature IS NOT NULL OR is_first").withColumn("weight", F.expr("tf * scale / norm"))
+        by, counts = self.corpus.by, term_counts_with_empty(self.corpus.normed_docs)
+        cells = lookup(counts, self.selected, [*by, "term"], "left")
+        kept = cells.where("feature IS NOT NULL OR is_first").withColumn("weight", F.expr("tf * idf / norm"))
         return coo_to_vectors(kept, [*by, "doc_id", "label", "is_train"], "feature")
 
 
 def fit_features(corpus: Corpus, k: int = N_FEATURES) -> Features:
     """Weight, score and select terms."""
-    scores = chi2_scores(corpus).select(*corpus.by, "term", "df", "idf", "chi2", _deviation().alias("sd"))
+    scores = chi2_scores(corpus).select(*corpus.by, "term", "idf", "chi2", "merit")
     vocabulary = materialize(scores, chi2=F.sum("chi2"))
-    selected = materialize(select_top_features(vocabulary.rows, k, by=corpus.by), chi2=F.sum("chi2"))
+    selected = materialize(select_top_features(vocabulary, k, by=corpus.by), chi2=F.sum("chi2"))
     return Features(corpus, vocabulary, selected)
-
-
-def _deviation() -> Column:
-    """A term's sample standard deviation over all training documents; what is only rounding error counts as 0."""
-    spread = "(squares - pow(weight_pos + weight_neg, 2) / (n_pos + n_neg))"
-    return F.expr(f"if({spread} > 1e-12 * squares, sqrt(try_divide({spread}, n_pos + n_neg - 1)), 0)")

@@ -58,8 +58,8 @@ def labeled_cells(cells: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def column_scores(labeled: DataFrame) -> DataFrame:
-    """``(col_id, chi2)`` from the rows of :func:`labeled_cells`."""
-    return with_chi2(class_sums(labeled, ["col_id"])).select("col_id", "chi2")
+    """``(col_id, chi2, merit)`` from the rows of :func:`labeled_cells`."""
+    return with_chi2(class_sums(labeled, ["col_id"])).select("col_id", "chi2", "merit")
 
 
 def reduce_matrix(cells: DataFrame, labels: DataFrame, k: int = 1000) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Row numbers, top-k and running totals that never gather a table or a large group in one task.
+"""Top-k, row numbers and running totals that never gather a table or a large group in one task.
 
-Rows are sorted into ranges and checkpointed, which fixes the range of each. One subtotal per range then tells
-every task where its numbers start. The input is read twice, as Spark samples it to choose the ranges, and the
-order must leave no ties.
+Every order must leave no ties, and should name plain columns: Spark evaluates a sort expression anew for each
+comparison.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -12,18 +12,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.operators.joins import lookup
-from termweave.operators.measured import checkpoint, materialize
+from termweave.operators.measured import Measured, checkpoint, materialize
 
 Order = Sequence[Column | str]
 
 # Up to this rank, Spark by default cuts each group down before the shuffle of a ranking window.
 GROUP_LIMIT = 1000
+FAN_IN = 16
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
+def top_k(rows: DataFrame | Measured, k: int, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """The first ``k`` rows of the table or of each group, with their ``rank`` from 1.
+
+    A large ``k`` is decided as a tournament. Rows are dealt into heats of about ``k`` times :data:`FAN_IN`, and
+    each heat sends its first ``k`` on, until a single heat is left.
+    """
+    if k > GROUP_LIMIT and not isinstance(rows, Measured):
+        rows = materialize(rows)
+    n_heats = math.ceil(rows.n_rows / (k * FAN_IN)) if k > GROUP_LIMIT else 1
+    field = rows.rows if isinstance(rows, Measured) else rows
+    while n_heats > 1:
+        dealt = field.withColumn("_heat", F.pmod(F.xxhash64(*field.columns), F.lit(n_heats)))
+        field = _first(dealt, k, order, [*by, "_heat"]).drop("_heat", "rank")
+        n_heats = math.ceil(n_heats / FAN_IN)
+    return _first(field if by else field.orderBy(*order).limit(k), k, order, by)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add the column ``name``, which numbers all rows from 0 in this order."""
+    """Add the column ``name``, which numbers all rows from 0 in this order.
+
+    Rows are sorted into ranges and checkpointed, which fixes the range of each. One subtotal per range then tells
+    every task where its numbers start. The input is read twice, as Spark samples it to choose the ranges.
+    """
     ranged = _in_ranges(rows, order)
     (before,) = _totals_before_range(ranged, [F.lit(1)])
     return ranged.withColumn(name, before + F.col("_row")).drop("_range", "_row")
@@ -36,16 +58,6 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Order, name: str) -
     return lookup(numbered, materialize(groups), by).withColumn(name, F.col(name) - F.col("_start")).drop("_start")
 
 
-def top_k(rows: DataFrame, k: int, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows of the table or of each group, with their ``rank`` from 1."""
-    if k <= GROUP_LIMIT:
-        candidates = rows if by else rows.orderBy(*order).limit(k)
-        ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-        return ranked.where(F.col("rank") <= k)
-    numbered = number_within(rows, by, order, "rank").drop("group_size") if by else number_rows(rows, order, "rank")
-    return numbered.where(F.col("rank") < k).withColumn("rank", (F.col("rank") + 1).cast("int"))
-
-
 def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     """Add, for each named whole-number amount, its sum over all rows up to and including the current one."""
     ranged = _in_ranges(rows, order)
@@ -55,6 +67,11 @@ def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column])
     return ranged.withColumns(totals).drop("_range", "_row")
 
 
+def _first(rows: DataFrame, k: int, order: Order, by: Sequence[str]) -> DataFrame:
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return ranked.where(f"rank <= {k}")
+
+
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}
     return checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place))

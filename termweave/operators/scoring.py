@@ -42,17 +42,18 @@ def predict_with_each(docs: DataFrame, models: DataFrame, terms: DataFrame) -> D
 
 def _predict(docs: DataFrame, terms: Measured, by: Sequence[str]) -> DataFrame:
     cells = lookup(term_counts_with_empty(reusable(docs, terms)), terms, [*by, "term"], "left")
-    sums = cells.groupBy(*docs.drop("terms").columns).agg(
+    dot_product = "try_divide(sum(tf * idf * coef), sqrt(sum(tf * idf * tf * idf)))"
+    sums = cells.groupBy(*docs.drop("terms", "intercept").columns).agg(
         F.expr("count(idf) AS n_known"),
-        F.expr("intercept + coalesce(try_divide(sum(tf * idf * coef), sqrt(sum(tf * idf * tf * idf))), 0) AS margin"),
+        F.expr(f"max(intercept) + coalesce({dot_product}, 0) AS margin"),
     )
     margin = F.col("margin")
-    return sums.drop("intercept").withColumns({"probability": sigmoid(margin), "prediction": predicted_class(margin)})
+    return sums.withColumns({"probability": sigmoid(margin), "prediction": predicted_class(margin)})
 
 
 def explain_predictions(docs: DataFrame, model: LinearModel, n: int = 5) -> DataFrame:
     """``(doc_id, rank, term, contribution)``: the ``n`` terms that move each document's margin most."""
     weights = tfidf_transform(docs, model.terms).where("coef != 0")
     contributions = weights.selectExpr("doc_id", "term", "weight * coef AS contribution")
-    strongest = [ranking_key(F.abs("contribution")).desc(), "term"]
-    return top_k(contributions, n, strongest, ["doc_id"]).select("doc_id", "rank", "term", "contribution")
+    sized = contributions.withColumn("size", ranking_key(F.abs("contribution")))
+    return top_k(sized, n, [F.desc("size"), "term"], ["doc_id"]).select("doc_id", "rank", "term", "contribution")

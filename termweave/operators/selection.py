@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termweave.functions.statistics import class_chi2, ranking_key
 from termweave.operators.analysis import term_counts
 from termweave.operators.labels import require_both_classes
-from termweave.operators.measured import checkpoint
+from termweave.operators.measured import Measured, materialize
 from termweave.operators.ranking import number_rows, top_k
 from termweave.operators.tfidf import Corpus, corpus_idf
 
@@ -16,21 +16,23 @@ N_FEATURES = 100_000
 
 
 def best_first(feature: str = "term") -> list[Column]:
-    return [ranking_key("chi2").desc(), F.col(feature)]
+    """The order of scored features."""
+    return [F.desc("merit"), F.col(feature)]
 
 
 def class_sums(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum rows of ``(keys, label, weight, n_pos, n_neg)`` to ``df, weight_pos, weight_neg, squares`` per feature."""
+    """Sum rows of ``(keys, label, weight, n_pos, n_neg)`` to ``df, weight_pos, weight_neg`` per feature."""
     return weights.groupBy(*keys, "n_pos", "n_neg").agg(
         F.expr("count(*) AS df"),
         F.expr("sum(weight * label) AS weight_pos"),
         F.expr("sum(weight * (1 - label)) AS weight_neg"),
-        F.expr("sum(weight * weight) AS squares"),
     )
 
 
 def with_chi2(sums: DataFrame) -> DataFrame:
-    return sums.withColumn("chi2", class_chi2(*map(F.col, ("weight_pos", "weight_neg", "n_pos", "n_neg"))))
+    """Add ``chi2``, and as ``merit`` the rounded form of it that features are ranked by."""
+    chi2 = class_chi2(*map(F.col, ("weight_pos", "weight_neg", "n_pos", "n_neg")))
+    return sums.withColumn("chi2", chi2).withColumn("merit", ranking_key("chi2"))
 
 
 def chi2_scores(corpus: Corpus) -> DataFrame:
@@ -43,15 +45,14 @@ def chi2_scores(corpus: Corpus) -> DataFrame:
         require_both_classes(corpus.class_sizes)
     unscaled = term_counts(corpus.normed_docs.where("is_train")).withColumn("weight", F.col("tf") / F.col("norm"))
     sums = class_sums(unscaled, [*corpus.by, "term"]).withColumn("idf", corpus_idf(F.col("df")))
-    scaled = {"weight_pos": "weight_pos * idf", "weight_neg": "weight_neg * idf", "squares": "squares * idf * idf"}
-    return with_chi2(sums.withColumns({name: F.expr(sql) for name, sql in scaled.items()}))
+    return with_chi2(sums.withColumns({name: F.expr(f"{name} * idf") for name in ("weight_pos", "weight_neg")}))
 
 
 def select_top_features(
-    scores: DataFrame, k: int = N_FEATURES, feature: str = "term", by: Sequence[str] = ()
+    scores: DataFrame | Measured, k: int = N_FEATURES, feature: str = "term", by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``k`` rows with the highest ``chi2``, numbered from 0 in the column ``feature``."""
-    return top_k(scores, k, best_first(feature), by).withColumn("feature", F.col("rank") - 1).drop("rank")
+    return top_k(scores, k, best_first(feature), by).withColumn("feature", F.expr("rank - 1")).drop("rank", "merit")
 
 
 def selection_report(scores: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -71,7 +72,7 @@ def selection_report(scores: DataFrame, sizes: Sequence[int]) -> DataFrame:
             F.count_if(kept & F.col("term").contains(" ")).alias("n_pairs"),
         )
 
-    placed = number_rows(scores.select("term", "chi2"), best_first(), "place")
+    placed = number_rows(scores.select("term", "chi2", "merit"), best_first(), "place")
     report = placed.agg(F.array(*map(selection, sizes)).alias("selections")).select(F.inline("selections"))
     return report.withColumn("share", F.try_divide("chi2_selected", "chi2_total"))
 
@@ -81,6 +82,7 @@ def select_by_cutoff(scores: DataFrame, share: float = 0.1, rank_error: float =
 
     Terms that tie at the cut-off are all kept.
     """
-    rounded = checkpoint(scores.select("term", "chi2", ranking_key("chi2").alias("rounded")))
-    cutoff = rounded.select(F.percentile_approx("rounded", 1 - share, round(1 / rank_error))).first()[0]
-    return rounded.withColumn("cutoff", F.lit(cutoff).cast("double")).where("rounded >= cutoff").drop("rounded")
+    quantile = F.percentile_approx("merit", 1 - share, round(1 / rank_error))
+    stored = materialize(scores.select("term", "chi2", "merit"), cutoff=quantile)
+    cutoff = F.lit(stored.totals["cutoff"]).cast("double")
+    return stored.rows.where(F.col("merit") >= cutoff).select("term", "chi2", cutoff.alias("cutoff"))

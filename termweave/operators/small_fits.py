@@ -1,0 +1,111 @@
+"""Fits inside one task, for the two cases that Spark ML serves badly. Callers check the size first.
+
+Many small logistic models would cost a hundred Spark jobs each. And with far more features than examples,
+``LinearSVC`` stalls on the hinge's kinks: close to the minimum, but with an intercept that can move accuracy by
+several points. The objectives are those of :mod:`termweave.operators.training`.
+"""
+
+from collections import deque
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# About 50 MB of examples, and four times that while they are fitted.
+MAX_ENTRIES = 4_000_000
+MAX_STEPS = 5000
+
+
+class SparseRows:
+    """Arrow rows of ``label``, ``indices`` and ``weights`` as a matrix."""
+
+    def __init__(self, examples: pa.Table, width: int):
+        self.n, self.width = len(examples), width
+        self.sign = 2.0 * examples["label"].to_numpy() - 1
+        self.row = pc.list_parent_indices(examples["indices"].combine_chunks()).to_numpy()
+        self.col = pc.list_flatten(examples["indices"]).to_numpy().astype(int)
+        self.value = pc.list_flatten(examples["weights"]).to_numpy()
+
+    def times(self, coefs: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * coefs[self.col], self.n)
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.col, self.value * row_weights[self.row], self.width)
+
+    def standardize(self) -> np.ndarray:
+        """Divide each column by its sample standard deviation, zero the constant ones, and return the factors."""
+        squares = np.bincount(self.col, self.value**2, self.width)
+        spread = squares - self.column_sums(np.ones(self.n)) ** 2 / self.n
+        scale = np.sqrt(np.divide(self.n - 1, spread, out=np.zeros(self.width), where=spread > 1e-12 * squares))
+        self.value = self.value * scale[self.col]
+        return scale
+
+
+def solve_logistic(rows: SparseRows, reg: float) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept, by L-BFGS with backtracking."""
+    scale = rows.standardize()
+
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
+        coefs, margins = point[1:], rows.sign * (rows.times(point[1:]) + point[0])
+        pull = rows.sign * np.exp(-np.logaddexp(0, margins)) / rows.n
+        slope = np.append(-pull.sum(), reg * coefs - rows.column_sums(pull))
+        return np.logaddexp(0, -margins).mean() + reg / 2 * coefs @ coefs, slope
+
+    point, history = np.zeros(rows.width + 1), deque(maxlen=10)
+    cost, slope = evaluate(point)
+    for _ in range(MAX_STEPS):
+        if np.linalg.norm(slope) < 1e-6:
+            break
+        step = -_inverse_hessian_times(slope, history)
+        while (trial := evaluate(point + step))[0] > cost + 1e-4 * (slope @ step):
+            step /= 2
+        if (bend := step @ (trial[1] - slope)) > 0:
+            history.append((step, trial[1] - slope, bend))
+        point, (cost, slope) = point + step, trial
+    return point[1:] * scale, point[0]
+
+
+def solve_hinge(rows: SparseRows, reg: float) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept, by accelerated projected gradient steps on the smooth dual problem."""
+    scale, sign = rows.standardize(), rows.sign
+    stiffness = np.bincount(rows.row, rows.value**2, rows.n) / (reg * rows.n)
+    stiffness = 2 * np.maximum(stiffness, max(stiffness.mean() / 100, 1e-3))
+    alpha = ahead = margins = margins_ahead = np.zeros(rows.n)
+    run = 0
+    for _ in range(MAX_STEPS):
+        moved, intercept = _balance(ahead + (1 - margins_ahead) / stiffness, sign, stiffness)
+        coefs = rows.column_sums(sign * moved) / (reg * rows.n)
+        step, reached = moved - ahead, sign * rows.times(coefs)
+        slack = reached + sign * intercept - 1
+        if np.mean(np.maximum(-slack, 0) + moved * slack) < 1e-5:
+            break
+        if step @ (reached - margins_ahead) > step @ (stiffness * step):
+            stiffness = 2 * stiffness
+            continue
+        run = run + 1 if (stiffness * step) @ (moved - alpha) > 0 else 0
+        momentum = run / (run + 3)
+        ahead, margins_ahead = moved + momentum * (moved - alpha), reached + momentum * (reached - margins)
+        alpha, margins = moved, reached
+    return coefs * scale, intercept
+
+
+def _inverse_hessian_times(slope: np.ndarray, history: deque) -> np.ndarray:
+    direction, shares = slope.copy(), []
+    for step, change, bend in reversed(history):
+        shares.append(step @ direction / bend)
+        direction -= shares[-1] * change
+    direction *= history[-1][2] / (history[-1][1] @ history[-1][1]) if history else 1 / np.linalg.norm(slope)
+    for step, change, bend in history:
+        direction += (shares.pop() - change @ direction / bend) * step
+    return direction
+
+
+def _balance(target: np.ndarray, sign: np.ndarray, stiffness: np.ndarray) -> tuple[np.ndarray, float]:
+    """The nearest point in [0, 1] where both classes weigh the same, and the multiplier that gets there."""
+    reach, push = np.max((np.abs(target) + 1) * stiffness), sign / stiffness
+    low, high = -reach, reach
+    for _ in range(50):
+        intercept = (low + high) / 2
+        alpha = np.clip(target - intercept * push, 0, 1)
+        low, high = (intercept, high) if sign @ alpha > 0 else (low, intercept)
+    return alpha, intercept

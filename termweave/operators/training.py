@@ -1,28 +1,24 @@
 """Linear classifiers on sparse examples, fitted by Spark ML."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    LinearSVC,
-    LinearSVCModel,
-    LogisticRegression,
-    LogisticRegressionModel,
-    NaiveBayes,
-    NaiveBayesModel,
-)
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termweave.functions.statistics import predicted_class
+from termweave.operators import small_fits
 from termweave.operators.labels import require_both_classes
+from termweave.operators.small_fits import SparseRows, solve_hinge
 from termweave.sources.paths import scratch_path
 
 REGULARIZATION = 0.01
@@ -33,6 +29,29 @@ ENTRIES_PER_TASK = 1_000_000
 CONCURRENT_FITS = 8
 
 
+@dataclass(frozen=True)
+class Hyperplane:
+    """A fitted linear classifier over numbered features."""
+
+    coefs: np.ndarray
+    intercept: float
+
+    def predict(self, features: str = "features") -> Column:
+        """The class of each sparse vector in a column."""
+        coefs, vector = self.coefs, F.unwrap_udt(features)
+
+        def dot(indices: pa.Array, values: pa.Array) -> pa.Array:
+            products = coefs[indices.flatten().to_numpy()] * values.flatten().to_numpy()
+            return pa.array(np.bincount(pc.list_parent_indices(indices), products, len(indices)), pa.float64())
+
+        return predicted_class(F.arrow_udf(dot, "double")(vector["indices"], vector["values"]) + self.intercept)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """``(feature, coef)`` for every feature, with the intercept as feature -1."""
+        features = np.arange(-1, len(self.coefs), dtype=np.int32)
+        return spark.createDataFrame(pa.table({"feature": features, "coef": np.append(self.intercept, self.coefs)}))
+
+
 @dataclass(frozen=True)
 class Examples:
     """Stored rows of ``label``, ``is_train`` and Spark ML ``features``, with each side's sizes of class 0 and 1."""
@@ -40,19 +59,21 @@ class Examples:
     rows: DataFrame
     train_sizes: Sequence[int]
     test_sizes: Sequence[int]
+    n_entries: int
 
     @classmethod
     def of(cls, vectors: DataFrame, width: int) -> "Examples":
         """Store rows of ``label, is_train, indices, weights``. Fails unless the training side has both classes."""
         if width > MAX_WIDTH:
             raise ValueError(f"{width} features are too many for one model; select at most {MAX_WIDTH}")
-        rows = store_vectors(vectors.withColumn("n_entries", F.size("indices")), F.lit(max(width, 1)))
+        rows = store_vectors(vectors.withColumn("n_entries", F.size("indices") + 1), F.lit(max(width, 1)))
         counts = rows.groupBy("is_train", "label").agg(F.count("*"), F.sum("n_entries")).collect()
         sizes = {True: [0, 0], False: [0, 0]}
         for is_train, label, n_examples, _ in counts:
             sizes[is_train][label] = n_examples
         require_both_classes(dict(zip(("n_neg", "n_pos"), sizes[True])))
-        return cls(rows.coalesce(n_tasks(sum(row[2] + row[3] for row in counts))), sizes[True], sizes[False])
+        n_entries = sum(row[-1] for row in counts)
+        return cls(rows.coalesce(n_tasks(n_entries)), sizes[True], sizes[False], n_entries)
 
     @property
     def train(self) -> DataFrame:
@@ -70,9 +91,9 @@ class Examples:
     def n_test(self) -> int:
         return sum(self.test_sizes)
 
-    def count_correct(self, model: Model) -> int:
+    def count_correct(self, model: Hyperplane) -> int:
         """How many test examples the model labels correctly."""
-        return model.transform(self.test).where("prediction = label").count()
+        return self.test.where(model.predict() == F.col("label")).count()
 
 
 def store_vectors(vectors: DataFrame, width: Column, partition_by: Iterable[str] = ()) -> DataFrame:
@@ -95,29 +116,40 @@ def n_tasks(n_entries: int) -> int:
     return max(1, math.ceil(n_entries / ENTRIES_PER_TASK))
 
 
-def logistic_regression(reg: float = REGULARIZATION) -> LogisticRegression:
-    """Minimises ``mean(log loss) + reg / 2 * sum((sd * coef)^2)`` by L-BFGS; the intercept goes unpenalised."""
-    return LogisticRegression(family="binomial", regParam=reg, elasticNetParam=0.0, maxIter=100, tol=1e-4)
+def fit_logistic(rows: DataFrame, reg: float, **options) -> Hyperplane:
+    """Minimise ``mean(log loss) + reg / 2 * sum((sd * coef)^2)`` by L-BFGS; the intercept goes unpenalised.
+
+    Very long documents put a plateau on the way, which a looser tolerance would take for the minimum.
+    """
+    model = LogisticRegression(family="binomial", regParam=reg, maxIter=100, tol=1e-5, **options).fit(rows)
+    return Hyperplane(model.coefficients.toArray(), model.intercept)
 
 
-def train_logistic(examples: Examples, reg: float = REGULARIZATION) -> LogisticRegressionModel:
-    return logistic_regression(reg).fit(examples.train)
+def train_logistic(examples: Examples, reg: float = REGULARIZATION) -> Hyperplane:
+    return fit_logistic(examples.train, reg)
 
 
-def train_linear_svm(examples: Examples, reg: float = REGULARIZATION) -> LinearSVCModel:
-    """As :func:`logistic_regression`, with the hinge loss."""
-    return LinearSVC(regParam=reg, maxIter=100, tol=1e-4).fit(examples.train)
+def train_linear_svm(examples: Examples, reg: float = REGULARIZATION) -> Hyperplane:
+    """As :func:`fit_logistic`, with the hinge loss. Small sets, on which ``LinearSVC`` stalls, are solved exactly."""
+    if examples.n_entries > small_fits.MAX_ENTRIES:
+        model = LinearSVC(regParam=reg, maxIter=100).fit(examples.train)
+        return Hyperplane(model.coefficients.toArray(), model.intercept)
 
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        yield pa.record_batch({"coef": np.append(*solve_hinge(SparseRows(table, table["size"][0].as_py()), reg))})
 
-def train_naive_bayes(examples: Examples) -> NaiveBayesModel:
-    """Multinomial naive Bayes with add-one smoothing of features and priors."""
-    return NaiveBayes(modelType="multinomial", smoothing=1.0).fit(examples.train)
+    vectors = examples.train.select("label", F.unwrap_udt("features").alias("vector"))
+    rows = vectors.selectExpr("label", "vector.size", "vector.indices", "vector.values AS weights").coalesce(1)
+    solution = rows.mapInArrow(solve, "coef double").toArrow()["coef"].to_numpy()
+    return Hyperplane(solution[:-1], float(solution[-1]))
 
 
-def coefficient_table(spark: SparkSession, model: LogisticRegressionModel | LinearSVCModel) -> DataFrame:
-    """``(feature, coef)`` for every feature of a model, with the intercept as feature -1."""
-    coefs = np.append(model.intercept, model.coefficients.toArray())
-    return spark.createDataFrame(pa.table({"feature": np.arange(-1, len(coefs) - 1, dtype=np.int32), "coef": coefs}))
+def train_naive_bayes(examples: Examples) -> Hyperplane:
+    """Multinomial naive Bayes with add-one smoothing of features and priors, as the log odds of class 1."""
+    model = NaiveBayes(modelType="multinomial", smoothing=1.0).fit(examples.train)
+    (log_neg, log_pos), (prior_neg, prior_pos) = model.theta.toArray(), model.pi.toArray()
+    return Hyperplane(log_pos - log_neg, float(prior_pos - prior_neg))
 
 
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

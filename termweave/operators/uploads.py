@@ -9,6 +9,8 @@ from termweave.operators.ranking import top_k
 ACCEPTED = ("ok", "deleted")
 FILE_COLUMNS = ("doc_id", "site", "folder", "file_name", "text", "modified_at")
 VERSION_COLUMNS = (*FILE_COLUMNS, "upload_id", "is_deleted")
+# A stored file has a null ``upload_id``, which sorts lowest, so any upload wins a tie with it.
+PRECEDENCE = ("modified_at", "upload_id")
 
 
 def validate_uploads(uploads: DataFrame) -> DataFrame:
@@ -39,10 +41,10 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 
 def precedence() -> Column:
-    """Orders a document's versions. A stored file has a null ``upload_id``, so any upload wins a tie with it."""
-    return F.struct("modified_at", "upload_id")
+    """One value per version that is greatest for a document's winning one."""
+    return F.struct(*PRECEDENCE)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The winning version of each document, deletions included."""
-    return top_k(versions, 1, [precedence().desc()], ["doc_id"]).drop("rank")
+    return top_k(versions, 1, [F.desc(name) for name in PRECEDENCE], ["doc_id"]).drop("rank")

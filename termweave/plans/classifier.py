@@ -18,7 +18,7 @@ from termweave.operators.measured import materialize
 from termweave.operators.scoring import LinearModel, predict
 from termweave.operators.selection import N_FEATURES
 from termweave.operators.tfidf import Corpus, matrix_stats
-from termweave.operators.training import REGULARIZATION, Examples, coefficient_table, train_logistic
+from termweave.operators.training import REGULARIZATION, Examples, train_logistic
 from termweave.plans.reports import holdout_figures, report
 
 log = logging.getLogger(__name__)
@@ -65,9 +65,9 @@ def non_empty(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.size("indices") > 0)
 
 
-def profile_corpus(labeled: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def profile_corpus(labeled: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """The size of the term matrix, to know before training."""
-    return matrix_stats(analyze(labeled, settings.analyzer))
+    return matrix_stats(analyze(labeled, analyzer))
 
 
 def evaluate_classifier(labeled: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -108,7 +108,7 @@ def train_classifier(labeled: DataFrame, settings: Settings = Settings()) -> Lin
     """Fit the classifier on all documents that have a selected term."""
     features = select_features(labeled, settings)
     fitted = train_logistic(Examples.of(non_empty(features.examples()), features.selected.n_rows), settings.reg)
-    coefs = features.selected.rows.join(coefficient_table(labeled.sparkSession, fitted), "feature").select("term", "coef")
+    coefs = features.selected.rows.join(fitted.to_table(labeled.sparkSession), "feature").select("term", "coef")
     terms = features.vocabulary.rows.join(sized_hint(replace(features.selected, rows=coefs)), "term", "left")
     return LinearModel(materialize(terms.select("term", "idf", "coef")), fitted.intercept)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.analyzer import Analyzer
-from termweave.functions.statistics import ranking_key
 from termweave.operators.analysis import with_terms
 from termweave.operators.joins import lookup
 from termweave.operators.labels import group_class_sizes, valid_labels
@@ -19,7 +18,7 @@ from termweave.plans.classifier import analyze
 def top_separating_words(texts: DataFrame, labels: DataFrame, analyzer: Analyzer = Analyzer(), n: int = 20) -> DataFrame:
     """``(rank, word, df, chi2)`` of the best unstemmed words, from ``(doc_id, text)`` and ``(doc_id, label)``."""
     corpus = analyze(texts.join(valid_labels(labels), "doc_id"), replace(analyzer, stem=False, n_pairs=0))
-    best = top_k(chi2_scores(corpus).select("term", "df", "chi2"), n, best_first())
+    best = top_k(chi2_scores(corpus), n, best_first())
     return best.select("rank", F.col("term").alias("word"), "df", "chi2")
 
 
@@ -31,6 +30,6 @@ def keywords_per_group(labeled: DataFrame, group: str, analyzer: Analyzer = Anal
     corpus = Corpus.of(with_terms(labeled.select(group, "doc_id", "label", "text"), analyzer))
     weights = tfidf_fit_transform(corpus).select(group, "term", "label", "weight")
     sized = lookup(weights, group_class_sizes(corpus.docs, [group]), [group])
-    scores = with_chi2(class_sums(sized, [group, "term"])).where(ranking_key("chi2") > 0)
-    signals = scores.selectExpr(group, "int(weight_pos * n_neg > weight_neg * n_pos) AS label", "term", "chi2")
+    scores = with_chi2(class_sums(sized, [group, "term"])).where("merit > 0")
+    signals = scores.withColumn("label", F.expr("int(weight_pos * n_neg > weight_neg * n_pos)"))
     return top_k(signals, n, best_first(), [group, "label"]).select(group, "label", "rank", "term", "chi2")

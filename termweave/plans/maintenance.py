@@ -12,6 +12,7 @@ from termweave.operators.joins import sized_hint
 from termweave.operators.labels import labeled
 from termweave.operators.measured import checkpoint, materialize
 from termweave.operators.tfidf import term_presence, with_running_idf
+from termweave.sources import paths
 from termweave.sources.versioned import VersionedFolder
 
 
@@ -42,6 +43,9 @@ class StoredCorpus:
         """Holds every upload ever turned down, once, in the table ``rejected``."""
         return VersionedFolder(self.folder.spark, f"{self.folder.path}/quarantine")
 
+    def exists(self) -> bool:
+        return not self.folder.is_empty() and paths.exists(self.folder.spark, self.folder.locations("files")[0])
+
     def as_of(self, version: int) -> "StoredCorpus":
         return StoredCorpus(replace(self.folder, until=version))
 

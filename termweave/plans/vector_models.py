@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from termweave.operators.matrix import column_scores, coo_to_vectors, labeled_ce
 from termweave.operators.measured import checkpoint, materialize
 from termweave.operators.ranking import number_rows
 from termweave.operators.selection import select_top_features
-from termweave.operators.training import Examples, coefficient_table, train_logistic
+from termweave.operators.training import Examples, Hyperplane, train_logistic
 from termweave.plans.classifier import Settings, non_empty, select_features
 from termweave.plans.reports import holdout_figures, report
 from termweave.sources.versioned import VersionedFolder
@@ -49,20 +48,23 @@ def sound_examples(vectors: DataFrame) -> DataFrame:
     return validate_examples(vectors).where("status = 'ok'").selectExpr("example_id", "int(label) AS label", "features.*")
 
 
-def fit_coefficients(vectors: DataFrame, train: Callable[[Examples], Model] = train_logistic) -> DataFrame:
+def fit_coefficients(vectors: DataFrame, train: Callable[[Examples], Hyperplane] = train_logistic) -> DataFrame:
     """Fit a linear model on the sound examples: ``(feature, coef)`` per feature in use, and -1 for the intercept."""
-    examples = checkpoint(sound_examples(vectors).withColumn("is_train", F.lit(True)))
-    cells = examples.select(
-        "example_id", "label", "is_train", F.inline_outer(F.arrays_zip("indices", "weights")).alias("index", "weight")
+    sound = materialize(
+        sound_examples(vectors).withColumn("is_train", F.lit(True)), width=F.expr("max(array_max(indices)) + 1")
     )
-    used = materialize(cells.where("weight > 0").select("index").distinct(), width=F.expr("coalesce(max(index) + 1, 0)"))
-    numbering, width = used.rows.withColumn("feature", F.col("index")), used.totals["width"]
+    examples, width = sound.rows, sound.totals["width"] or 0
+    cells = examples.selectExpr(
+        "example_id", "label", "is_train", "inline_outer(arrays_zip(indices, weights)) AS (index, weight)"
+    )
+    used = materialize(cells.where("weight > 0").select("index").distinct())
+    numbering = used.rows.withColumn("feature", F.col("index"))
     if width - used.n_rows > MAX_UNUSED_FEATURES:
         compact = materialize(number_rows(used.rows, ["index"], "feature").selectExpr("index", "int(feature) AS feature"))
         renumbered = lookup(cells, compact, ["index"], "left")
         examples = coo_to_vectors(renumbered, ["example_id", "label", "is_train"], "feature")
         numbering, width = compact.rows, compact.n_rows
-    coefs = coefficient_table(vectors.sparkSession, train(Examples.of(examples, width)))
+    coefs = train(Examples.of(examples, width)).to_table(vectors.sparkSession)
     in_use = coefs.join(numbering, "feature", "left").where("index IS NOT NULL OR feature = -1")
     return in_use.selectExpr("coalesce(index, -1) AS feature", "coef")
 
@@ -71,7 +73,7 @@ def evaluate_matrix_classifier(cells: DataFrame, labels: DataFrame, settings: Se
     """Select columns on all labelled rows, train on one side of the split and report accuracy on the other."""
     labeled = checkpoint(labeled_cells(checkpoint(cells), labels))
     scores = materialize(column_scores(labeled))
-    selected = materialize(select_top_features(scores.rows, settings.k, "col_id").drop("chi2"))
+    selected = materialize(select_top_features(scores, settings.k, "col_id").drop("chi2"))
     vectors = coo_to_vectors(lookup(labeled, selected, ["col_id"]), ["row_id", "label"], "feature")
     examples = Examples.of(vectors.withColumn("is_train", settings.is_train("row_id")), selected.n_rows)
     holdout = holdout_figures(examples, examples.count_correct(train_logistic(examples, settings.reg)))

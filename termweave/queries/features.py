@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.operators import selection, tfidf, vocabulary_reports
 from termweave.operators.analysis import with_stems, with_terms
 from termweave.operators.ranking import number_rows
-from termweave.plans import keywords, vector_models
+from termweave.plans import classifier, keywords, vector_models
 from termweave.queries.inputs import Inputs
 from termweave.sources.paths import scratch_path
 
@@ -14,7 +14,8 @@ SELECTION_SIZES = (100, 1000, 10_000, 100_000, 1_000_000)
 
 def profile_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the labelled corpus's term matrix, sparse and dense."""
-    return tfidf.matrix_stats(Inputs(spark, data_dir).corpus())
+    inputs = Inputs(spark, data_dir)
+    return classifier.profile_corpus(inputs.labeled(), inputs.analyzer())
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,23 +56,23 @@ def approx_frequent_stems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's weight per class, and how unevenly it falls on the two."""
-    return selection.chi2_scores(Inputs(spark, data_dir).corpus()).select("term", "weight_pos", "weight_neg", "chi2")
+    return _scores(spark, data_dir).select("term", "weight_pos", "weight_neg", "chi2")
 
 
 def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100,000 terms that best separate the classes, numbered as features."""
-    scores = chi2_scores(spark, data_dir).select("term", "chi2")
+    scores = _scores(spark, data_dir).select("term", "chi2", "merit")
     return selection.select_top_features(scores).select("term", "feature", "chi2")
 
 
 def selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the chi-squared mass selections of 100 to 1,000,000 terms keep."""
-    return selection.selection_report(chi2_scores(spark, data_dir), SELECTION_SIZES)
+    return selection.selection_report(_scores(spark, data_dir), SELECTION_SIZES)
 
 
 def approx_select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the best tenth of all terms, by a chi-squared cut-off that needs no sort."""
-    return selection.select_by_cutoff(chi2_scores(spark, data_dir))
+    return selection.select_by_cutoff(_scores(spark, data_dir))
 
 
 def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +92,7 @@ def top_separating_words(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     labels = inputs.read("labels").withColumnRenamed("quality", "label")
     return keywords.top_separating_words(inputs.read_texts("documents"), labels, inputs.analyzer())
+
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.chi2_scores(Inputs(spark, data_dir).corpus())

@@ -1,48 +1,60 @@
 """The streaming jobs, each run over everything that has arrived so far."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.queries.inputs import Inputs
 from termweave.sources.paths import scratch_path
 from termweave.streaming.grading import RunningGrades
+from termweave.streaming.job import StreamJob
 from termweave.streaming.monitoring import MatchTruth
 from termweave.streaming.online_training import UpdateClassifier
 from termweave.streaming.scoring import DailyClasses, ScoreDocuments
 from termweave.streaming.vocabulary import RunningVocabulary
 
+# How each job is set up on a data folder's tables, given the location of its checkpoint and output.
+JOBS: dict[str, Callable[[Inputs, str], StreamJob]] = {
+    "scores": lambda data, at: ScoreDocuments(data.stream("test_files"), data.model(), data.analyzer(), at),
+    "daily-classes": lambda data, at: DailyClasses(data.stream("test_files"), data.model(), data.analyzer(), at),
+    "vocabulary": lambda data, at: RunningVocabulary(data.stream("train_files"), data.analyzer(), at),
+    "grades": lambda data, at: RunningGrades(data.stream("prediction_lines"), data.truth(), at),
+    "truth-matches": lambda data, at: MatchTruth(
+        data.stream("test_files"), data.stream("folder_listing"), data.model(), data.analyzer(), at
+    ),
+    "model": lambda data, at: UpdateClassifier(data.stream("train_files"), data.model(), data.analyzer(), at),
+}
+
 
 def stream_score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify files as they arrive with the newest saved model, appending each prediction exactly once."""
-    inputs, location = Inputs(spark, data_dir), scratch_path(spark, "scores")
-    return ScoreDocuments(inputs.stream("test_files"), inputs.model(), inputs.analyzer(), location).catch_up()
+    return _catch_up("scores", spark, data_dir)
 
 
 def stream_daily_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily count of positive files, kept current as files arrive, late ones included."""
-    inputs, location = Inputs(spark, data_dir), scratch_path(spark, "days")
-    return DailyClasses(inputs.stream("test_files"), inputs.model(), inputs.analyzer(), location).catch_up()
+    return _catch_up("daily-classes", spark, data_dir)
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class document frequencies and their inverse, kept current as labelled files arrive."""
-    inputs, location = Inputs(spark, data_dir), scratch_path(spark, "vocabulary")
-    return RunningVocabulary(inputs.stream("train_files"), inputs.analyzer(), location).catch_up()
+    return _catch_up("vocabulary", spark, data_dir)
 
 
 def stream_grade_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running accuracy per predictions file while its lines arrive, with redelivered lines counted once."""
-    inputs, location = Inputs(spark, data_dir), scratch_path(spark, "grades")
-    return RunningGrades(inputs.stream("prediction_lines"), inputs.truth(), location).catch_up()
+    return _catch_up("grades", spark, data_dir)
 
 
 def stream_match_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live prediction beside the true class that arrives from a day before to a week after its file."""
-    inputs, location = Inputs(spark, data_dir), scratch_path(spark, "matches")
-    files, listing = inputs.stream("test_files"), inputs.stream("folder_listing")
-    return MatchTruth(files, listing, inputs.model(), inputs.analyzer(), location).catch_up()
+    return _catch_up("truth-matches", spark, data_dir)
 
 
 def stream_update_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved model after learning from the arriving labelled files, beside its earlier coefficients."""
-    inputs, location = Inputs(spark, data_dir), scratch_path(spark, "model")
-    return UpdateClassifier(inputs.stream("train_files"), inputs.model(), inputs.analyzer(), location).catch_up()
+    return _catch_up("model", spark, data_dir)
+
+
+def _catch_up(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return JOBS[job](Inputs(spark, data_dir), scratch_path(spark, job)).catch_up()

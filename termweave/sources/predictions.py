@@ -16,7 +16,7 @@ SKIPPED = "skipped"
 log = logging.getLogger(__name__)
 
 
-def write_predictions(predictions: DataFrame, location: str) -> DataFrame:
+def write_predictions(predictions: DataFrame, location: str, single_file: bool = False) -> DataFrame:
     """Replace the predictions at ``location`` by one line per row of ``(name, prediction, ...)``.
 
     A name with a comma or a line break could not be read back, so such rows go to the table ``skipped`` beside
@@ -26,7 +26,8 @@ def write_predictions(predictions: DataFrame, location: str) -> DataFrame:
     measured = materialize(predictions, n_skipped=F.count_if(unwritable))
     rows, n_skipped = measured.rows, measured.totals["n_skipped"]
     with VersionedFolder(rows.sparkSession, location).new_version() as folder:
-        rows.where(~unwritable).select(F.concat_ws(",", "name", "prediction")).write.text(f"{folder}/{LINES}")
+        lines = rows.where(~unwritable).select(F.concat_ws(",", "name", "prediction"))
+        (lines.coalesce(1) if single_file else lines).write.text(f"{folder}/{LINES}")
         rows.where(unwritable).write.parquet(f"{folder}/{SKIPPED}")
     log.info("wrote %d predictions to %s/%s", measured.n_rows - n_skipped, folder, LINES)
     if n_skipped:
