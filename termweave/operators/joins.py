@@ -40,8 +40,11 @@ def lookup(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inn
 
 
 def sized_hint(table: Measured) -> DataFrame:
-    """The rows, marked for a broadcast or a sort-merge join by their measured size instead of Spark's guess."""
-    return table.rows.hint("broadcast" if table.is_small else "merge")
+    """The rows, marked for a broadcast, hash or sort-merge join by their measured size instead of Spark's guess."""
+    if table.is_small:
+        return table.rows.hint("broadcast")
+    n_partitions = int(table.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.rows.hint("shuffle_hash" if table.fits(n_partitions / 2) else "merge")
 
 
 def reusable(facts: DataFrame, table: Measured) -> DataFrame:

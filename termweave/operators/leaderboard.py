@@ -46,7 +46,7 @@ def compare_submissions(tallies: DataFrame, truth: DataFrame) -> DataFrame:
 
     The names that both got right are one matrix product per batch of names, so no name is expanded into pairs.
     """
-    judged = with_labels(tallies, truth).selectExpr("submission_id", "name", "answer <=> label AND label IS NOT NULL AS ok")
+    judged = with_labels(tallies, truth).selectExpr("submission_id", "name", "answer = label AS ok")
     judged = checkpoint(judged)
     scores = materialize(judged.groupBy("submission_id").agg(F.count_if("ok").alias("n_right")))
     right = judged.where("ok").groupBy("name").agg(F.collect_list("submission_id").alias("right")).select("right")

@@ -18,7 +18,8 @@ POSTINGS_PER_BLOCK = 10_000
 def usable_cells(cells: DataFrame) -> DataFrame:
     """One ``(row_id, col_id, weight)`` per cell, with the largest of its finite, positive weights."""
     weight = F.col("weight")
-    return cells.where((weight > 0) & (weight < math.inf)).groupBy("row_id", "col_id").agg(F.max(weight).alias("weight"))
+    usable = cells.where((weight > 0) & (weight < math.inf))
+    return usable.groupBy("row_id", "col_id").agg(F.max(weight).alias("weight"))
 
 
 def coo_to_vectors(cells: DataFrame, keys: Sequence[str], index: str) -> DataFrame:

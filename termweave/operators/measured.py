@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, St
 from termweave.sources.paths import shared_folder
 
 BROADCAST_SETTING = "spark.termweave.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,12 @@ class Measured:
     @property
     def is_small(self) -> bool:
         """Whether the rows may be broadcast."""
-        return self.n_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return self.fits(n_tasks=1)
+
+    def fits(self, n_tasks: float) -> bool:
+        """Whether this many tasks can hold the rows in memory between them."""
+        limit = int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return self.n_bytes <= limit * n_tasks
 
     def select(self, *columns: Column | str) -> "Measured":
         """Narrow the rows to some of their columns. The measured size stays as an upper bound."""

@@ -21,7 +21,9 @@ def log_probabilities(examples: DataFrame) -> DataFrame:
     cells = examples.select("label", "width", F.inline(entries).alias("feature", "weight")).where("weight > 0")
     sums = materialize(
         cells.groupBy("feature").agg(
-            F.expr("sum(weight * label) AS pos"), F.expr("sum(weight * (1 - label)) AS neg"), F.expr("max(width) AS width")
+            F.expr("sum(weight * label) AS pos"),
+            F.expr("sum(weight * (1 - label)) AS neg"),
+            F.expr("max(width) AS width"),
         ),
         n_pos=F.expr(f"bigint(coalesce(sum(if(feature = {PRIOR}, pos, 0)), 0))"),
         n_neg=F.expr(f"bigint(coalesce(sum(if(feature = {PRIOR}, neg, 0)), 0))"),

@@ -12,32 +12,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.operators.joins import lookup
-from termweave.operators.measured import Measured, checkpoint, materialize
+from termweave.operators.measured import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
 # Up to this rank, Spark by default cuts each group down before the shuffle of a ranking window.
 GROUP_LIMIT = 1000
-FAN_IN = 16
+FAN_IN = 4
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def top_k(rows: DataFrame | Measured, k: int, order: Order, by: Sequence[str] = ()) -> DataFrame:
+def top_k(rows: DataFrame, k: int, order: Order, by: Sequence[str] = (), largest_group: int | None = None) -> DataFrame:
     """The first ``k`` rows of the table or of each group, with their ``rank`` from 1.
 
     A large ``k`` is decided as a tournament. Rows are dealt into heats of about ``k`` times :data:`FAN_IN`, and
-    each heat sends its first ``k`` on, until a single heat is left.
+    each heat sends its first ``k`` on, until a single heat is left. Knowing the ``largest_group`` saves a count.
     """
-    if k > GROUP_LIMIT and not isinstance(rows, Measured):
-        rows = materialize(rows)
-    n_heats = math.ceil(rows.n_rows / (k * FAN_IN)) if k > GROUP_LIMIT else 1
-    field = rows.rows if isinstance(rows, Measured) else rows
+    if k <= GROUP_LIMIT:
+        return _first(rows if by else rows.orderBy(*order).limit(k), k, order, by)
+    n_heats = math.ceil((rows.count() if largest_group is None else largest_group) / (k * FAN_IN))
     while n_heats > 1:
-        dealt = field.withColumn("_heat", F.pmod(F.xxhash64(*field.columns), F.lit(n_heats)))
-        field = _first(dealt, k, order, [*by, "_heat"]).drop("_heat", "rank")
+        dealt = rows.withColumn("_heat", F.pmod(F.xxhash64(*rows.columns), F.lit(n_heats)))
+        rows = _first(dealt, k, order, [*by, "_heat"]).drop("_heat", "rank")
         n_heats = math.ceil(n_heats / FAN_IN)
-    return _first(field if by else field.orderBy(*order).limit(k), k, order, by)
+    return _first(rows, k, order, by)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.statistics import class_chi2, ranking_key
 from termweave.operators.analysis import term_counts
+from termweave.operators.joins import lookup
 from termweave.operators.labels import require_both_classes
 from termweave.operators.measured import Measured, materialize
 from termweave.operators.ranking import number_rows, top_k
 from termweave.operators.tfidf import Corpus, corpus_idf
 
 N_FEATURES = 100_000
+# Up to this many scores are sorted sooner than a histogram could thin them out.
+SORTED_OUTRIGHT = 400_000
 
 
 def best_first(feature: str = "term") -> list[Column]:
@@ -52,7 +55,12 @@ def select_top_features(
     scores: DataFrame | Measured, k: int = N_FEATURES, feature: str = "term", by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``k`` rows with the highest ``chi2``, numbered from 0 in the column ``feature``."""
-    return top_k(scores, k, best_first(feature), by).withColumn("feature", F.expr("rank - 1")).drop("rank", "merit")
+    stored = scores if isinstance(scores, Measured) else materialize(scores)
+    rows, largest_group = stored.rows, stored.n_rows
+    if largest_group > SORTED_OUTRIGHT:
+        rows, largest_group = _contenders(rows, k, by)
+    best = top_k(rows, k, best_first(feature), by, largest_group)
+    return best.withColumn("feature", F.expr("rank - 1")).drop("rank", "merit")
 
 
 def selection_report(scores: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -86,3 +94,21 @@ def select_by_cutoff(scores: DataFrame, share: float = 0.1, rank_error: float =
     stored = materialize(scores.select("term", "chi2", "merit"), cutoff=quantile)
     cutoff = F.lit(stored.totals["cutoff"]).cast("double")
     return stored.rows.where(F.col("merit") >= cutoff).select("term", "chi2", cutoff.alias("cutoff"))
+
+
+def _contenders(scores: DataFrame, k: int, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows that may be among their group's best ``k``, and the most of them in any group.
+
+    A histogram of a few thousand logarithmic levels shows below which level ``k`` better rows are certain.
+    """
+    level = F.expr("floor(64 * log2(coalesce(merit, 0) + 1e-9))")
+    histogram = scores.groupBy(*by, level.alias("level")).count()
+    reached = histogram.withColumn("reached", F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("level"))))
+    needed = reached.where(f"reached - count < {k}").groupBy(*by)
+    cuts = materialize(
+        needed.agg(F.min("level").alias("lowest"), F.max("reached").alias("n_contenders")),
+        lowest=F.min("lowest"),
+        most=F.max("n_contenders"),
+    )
+    with_cut = lookup(scores, cuts, by) if by else scores.withColumn("lowest", F.lit(cuts.totals["lowest"]))
+    return with_cut.where(level >= F.col("lowest")).select(scores.columns), cuts.totals["most"]

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# About 50 MB of examples, and four times that while they are fitted.
-MAX_ENTRIES = 4_000_000
+# About 12 MB of examples, which a distributed fit would give to a single task as well.
+MAX_ENTRIES = 1_000_000
 MAX_STEPS = 5000
 
 

@@ -103,12 +103,11 @@ def store_vectors(vectors: DataFrame, width: Column, partition_by: Iterable[str]
     written in that layout, which the solver's repeated passes call for anyway, and read back as vectors.
     """
     spark = vectors.sparkSession
-    layout = F.struct(
-        F.lit(0).cast("byte").alias("type"), width.cast("int").alias("size"), "indices", F.col("weights").alias("values")
-    )
+    sparse = F.lit(0).cast("byte").alias("type")
+    layout = F.struct(sparse, width.cast("int").alias("size"), "indices", F.col("weights").alias("values"))
     rows = vectors.withColumn("features", layout).drop("indices", "weights")
     path = scratch_path(spark, "vectors")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(StructType(rows.drop("features").schema.fields).add("features", VectorUDT())).parquet(path)
 
 

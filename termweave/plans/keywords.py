@@ -15,7 +15,9 @@ from termweave.operators.tfidf import Corpus, tfidf_fit_transform
 from termweave.plans.classifier import analyze
 
 
-def top_separating_words(texts: DataFrame, labels: DataFrame, analyzer: Analyzer = Analyzer(), n: int = 20) -> DataFrame:
+def top_separating_words(
+    texts: DataFrame, labels: DataFrame, analyzer: Analyzer = Analyzer(), n: int = 20
+) -> DataFrame:
     """``(rank, word, df, chi2)`` of the best unstemmed words, from ``(doc_id, text)`` and ``(doc_id, label)``."""
     corpus = analyze(texts.join(valid_labels(labels), "doc_id"), replace(analyzer, stem=False, n_pairs=0))
     best = top_k(chi2_scores(corpus), n, best_first())

@@ -17,7 +17,7 @@ from termweave.sources.versioned import VersionedFolder
 
 
 def sort_uploads(raw: DataFrame, location: str) -> DataFrame:
-    """Store the tables ``accepted`` and ``rejected``; return ``(upload_id, doc_id, status, n_chars)`` of all uploads."""
+    """Store the tables ``accepted`` and ``rejected``; return ``(upload_id, doc_id, status, n_chars)`` of both."""
     validated = checkpoint(uploads.validate_uploads(raw))
     output = VersionedFolder(raw.sparkSession, location)
     output.write({"accepted": uploads.accepted(validated), "rejected": uploads.rejected(validated)})

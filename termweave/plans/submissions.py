@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 def read_predictions(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Parse raw lines to ``(submission_id, line_no, name, prediction)``, copying bad ones to the table ``malformed``."""
+    """Parse lines to ``(submission_id, line_no, name, prediction)``; copy bad ones to the table ``malformed``."""
     parsed = _parse(lines)
     VersionedFolder(lines.sparkSession, quarantine).write({"malformed": grading.malformed_lines(parsed)})
     return parsed.where("name IS NOT NULL").drop("line")

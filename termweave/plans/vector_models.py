@@ -19,7 +19,6 @@ from termweave.sources.versioned import VersionedFolder
 MAX_UNUSED_FEATURES = 200_000
 
 
-
 def store_examples(labeled: DataFrame, location: str, settings: Settings = Settings()) -> DataFrame:
     """Store labelled text as the table ``examples``, with each feature's term in ``features``; return the former."""
     features = select_features(labeled, settings)
@@ -45,7 +44,8 @@ def quarantine_examples(vectors: DataFrame, location: str) -> DataFrame:
 
 def sound_examples(vectors: DataFrame) -> DataFrame:
     """``(example_id, label, width, indices, weights)`` of the examples that pass validation."""
-    return validate_examples(vectors).where("status = 'ok'").selectExpr("example_id", "int(label) AS label", "features.*")
+    sound = validate_examples(vectors).where("status = 'ok'")
+    return sound.selectExpr("example_id", "int(label) AS label", "features.*")
 
 
 def fit_coefficients(vectors: DataFrame, train: Callable[[Examples], Hyperplane] = train_logistic) -> DataFrame:
@@ -60,7 +60,8 @@ def fit_coefficients(vectors: DataFrame, train: Callable[[Examples], Hyperplane]
     used = materialize(cells.where("weight > 0").select("index").distinct())
     numbering = used.rows.withColumn("feature", F.col("index"))
     if width - used.n_rows > MAX_UNUSED_FEATURES:
-        compact = materialize(number_rows(used.rows, ["index"], "feature").selectExpr("index", "int(feature) AS feature"))
+        numbered = number_rows(used.rows, ["index"], "feature")
+        compact = materialize(numbered.selectExpr("index", "int(feature) AS feature"))
         renumbered = lookup(cells, compact, ["index"], "left")
         examples = coo_to_vectors(renumbered, ["example_id", "label", "is_train"], "feature")
         numbering, width = compact.rows, compact.n_rows

@@ -10,7 +10,8 @@ from termweave.sources.paths import scratch_path
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of every labelled file in a split of about 60 to 40 that is the same on any cluster."""
-    return labels.train_test_split(labels.labeled(Inputs(spark, data_dir).read("train_files")).select("doc_id", "label"))
+    files = labels.labeled(Inputs(spark, data_dir).read("train_files"))
+    return labels.train_test_split(files.select("doc_id", "label"))
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def scores_within(group: str = "0") -> str:
 shares AS MATERIALIZED (
     SELECT doc_id, label, {group} AS grp, avg(label) OVER (PARTITION BY {group}) AS share FROM docs),
 scores AS (
-    SELECT *, (weight_pos + weight_neg) * share AS expected_pos, (weight_pos + weight_neg) * (1 - share) AS expected_neg,
+    SELECT *, (weight_pos + weight_neg) * share AS expected_pos,
+           (weight_pos + weight_neg) * (1 - share) AS expected_neg,
            pow(weight_pos - expected_pos, 2) / expected_pos + pow(weight_neg - expected_neg, 2) / expected_neg AS chi2
     FROM (SELECT grp, share, term, sum(if(label = 1, weight, 0)) AS weight_pos,
                  sum(if(label = 0, weight, 0)) AS weight_neg
@@ -82,7 +83,8 @@ FROM weights JOIN ranked USING (term) JOIN docs USING (doc_id) WHERE feature < 1
 SITE_KEYWORDS = f"""{WEIGHTED}, {scores_within("site")}
 SELECT site, label, row_number() OVER (PARTITION BY site, label ORDER BY round(chi2, 9) DESC, term)::INTEGER AS rank,
        term, chi2
-FROM (SELECT grp AS site, (weight_pos > expected_pos)::INTEGER AS label, term, chi2 FROM scores WHERE round(chi2, 9) > 0)
+FROM (SELECT grp AS site, (weight_pos > expected_pos)::INTEGER AS label, term, chi2
+      FROM scores WHERE round(chi2, 9) > 0)
 QUALIFY rank <= 20"""
 
 TOP_SEPARATING_WORDS = f"""

@@ -22,7 +22,8 @@ def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predictions file's correct lines over the number of truth names, with counts of its flaws."""
     inputs = Inputs(spark, data_dir)
-    return submissions.grade_submissions(inputs.read("prediction_lines"), inputs.truth(), scratch_path(spark, "grading"))
+    lines = inputs.read("prediction_lines")
+    return submissions.grade_submissions(lines, inputs.truth(), scratch_path(spark, "grading"))
 
 
 def unknown_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ WHERE bare <> ''"""
 _PARSED = f"""WITH truth AS ({READ_TRUTH_LABELS}), lines AS ({READ_PREDICTIONS}),
 submissions AS (SELECT DISTINCT submission_id, (SELECT count(*) FROM truth) AS n_truth FROM prediction_lines),
 answers AS (
-    SELECT submission_id, name, arg_max(prediction, line_no) AS answer FROM lines WHERE prediction IN (0, 1) GROUP BY ALL),
+    SELECT submission_id, name, arg_max(prediction, line_no) AS answer
+    FROM lines WHERE prediction IN (0, 1) GROUP BY ALL),
 sheets AS (
     SELECT submission_id, name, label, answer, coalesce(answer = label, false) AS is_right
     FROM (SELECT * FROM submissions, truth) LEFT JOIN answers USING (submission_id, name))"""

@@ -3,7 +3,8 @@
 from termweave.queries.features_sql import scores_within
 
 _CELLS = """WITH cells AS (
-    SELECT row_id, col_id, max(weight) AS weight FROM matrix_cells WHERE isfinite(weight) AND weight > 0 GROUP BY ALL)"""
+    SELECT row_id, col_id, max(weight) AS weight
+    FROM matrix_cells WHERE isfinite(weight) AND weight > 0 GROUP BY ALL)"""
 
 CHECKED_VECTORS = """WITH checked AS (
     SELECT *, CASE

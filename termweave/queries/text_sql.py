@@ -65,7 +65,8 @@ def analysis_of(docs: str, prefix: str = "", clean: bool = True) -> str:
                 FROM {docs}))
     WHERE token <> '' AND token NOT IN (SELECT word FROM stop_words)),
 {prefix}stems AS MATERIALIZED (
-    SELECT doc_id, pos, stem, count(*) OVER (PARTITION BY doc_id, stem) AS uses, count(*) OVER (PARTITION BY doc_id) AS n
+    SELECT doc_id, pos, stem, count(*) OVER (PARTITION BY doc_id, stem) AS uses,
+           count(*) OVER (PARTITION BY doc_id) AS n
     FROM {prefix}tokens JOIN ({_porter(f"{prefix}tokens")}) USING (token)),
 {prefix}pairs AS (
     SELECT *, log2(ratio) AS pmi, row_number() OVER (PARTITION BY doc_id ORDER BY ratio DESC, w1, w2)::INTEGER AS rank
@@ -92,7 +93,8 @@ FROM pages"""
 
 SPLIT_SENTENCES = rf"""
 SELECT doc_id, (generate_subscripts(pieces, 1) - 1)::INTEGER AS sent_pos, unnest(pieces) AS sentence
-FROM (SELECT doc_id, string_split(regexp_replace(trim(cleaned, ' '), '([.?!]) ', '\1' || chr(10), 'g'), chr(10)) AS pieces
+FROM (SELECT doc_id,
+             string_split(regexp_replace(trim(cleaned, ' '), '([.?!]) ', '\1' || chr(10), 'g'), chr(10)) AS pieces
       FROM ({CLEAN_TEXT}) WHERE trim(cleaned, ' ') <> '')"""
 
 TOKENIZE = f"{_ANALYSIS} SELECT doc_id, pos, token FROM tokens"

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termweave.sources import paths
 
@@ -60,9 +61,13 @@ class Tables:
 
 
 def spread(scan: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Repartition a scan only if it has fewer splits than the cluster has cores."""
+    """Repartition a scan only if fewer of its splits hold rows than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    n_splits = scan.rdd.getNumPartitions()
+    if n_splits >= cores > len(scan.inputFiles()):
+        # A Parquet row group cannot be split, so the splits of a few large files may be mostly empty.
+        n_splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if n_splits >= cores else scan.repartition(cores, key)
 
 
 def read_stop_words(spark: SparkSession, path: str) -> frozenset[str]:

@@ -1,14 +1,24 @@
 """What all streaming jobs share: a checkpoint, and an output that takes each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave.operators.measured import checkpoint
 from termweave.sources.versioned import VersionedFolder
 
+# State here grows with the data, so unless the session says otherwise it is kept off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Commits each micro-batch as the output version of the same number.
@@ -36,7 +46,8 @@ class StreamJob(ABC):
         """Work through the input that is there and stop, or keep looking for more at an interval like ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._commit_once)
-        return writer.option("checkpointLocation", f"{self.location}/checkpoint").trigger(**trigger).start()
+        with _defaults(self.stream.sparkSession, STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.location}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Work through the input that is there and return the result."""
@@ -88,3 +99,16 @@ class UpsertJob(StreamJob):
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch_id").alias(name) for name in rows.drop(*self.keys).columns]
         return rows.groupBy(*self.keys).agg(*values)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session leaves open, for as long as a query takes to start and copy them."""
+    supplied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in supplied:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in supplied:
+            spark.conf.unset(key)

@@ -32,7 +32,8 @@ class MatchTruth(StreamJob):
 
     def __init__(self, files: DataFrame, listing: DataFrame, model: LinearModel, analyzer: Analyzer, location: str):
         name, arrival = file_stem("file_name").alias("name"), F.unix_micros("received_at").alias("arrival")
-        documents, entries = files.select("doc_id", name, arrival, "text"), labeled(listing).select(name, arrival, "label")
+        documents = files.select("doc_id", name, arrival, "text")
+        entries = labeled(listing).select(name, arrival, "label")
         super().__init__(documents.unionByName(entries, allowMissingColumns=True), location)
         self.model, self.analyzer = model, analyzer
 

@@ -29,19 +29,18 @@ ODD_TEXTS = [
     "single",
     "a < b and c > d <open\nnext> <x\ry> <>",
     "Good.Bad don't re-use 3.5 a_b &amp; Mr. X won! Really?! . end",
-    "﻿CAFÉ café naïve\xa0word Жил 😀😀ing ～ ﬁled line break ٣ \x1cgroup\x85",
+    "\ufeffCAFÉ cafe\u0301 naïve\xa0word Жил 😀😀ing ～ ﬁled line\u2028break ٣ \x1cgroup\x85",
     "echo " * 50,
     "tick tock " * 30,
     "red green blue " * 4 + "blue green red " * 3,
     "x" * 3000 + "ing",
-    " ".join(f"w{a}{b}" for a in "bcdfghjklmnpqrtvw" for b in "bcdfghjklmnpqr") + " ",
+    "".join(f"w{a}{b} " for a in "bcdfghjklmnpqrtvw" for b in "bcdfghjklmnpqr") * 3,
 ]
-ODD_TEXTS[-1] *= 3
-ODD_NAMES = [".7.txt", "_u.txt", "007.txt", "7.txt", "7.v2.txt", "a+b %20.txt", "x,y.txt", "Zér", " pad .txt", "a\nb.txt"]
+ODD_NAMES = [".7.txt", "_u.txt", "007.txt", "7.txt", "7.v2.txt", "a+b %20.txt", "x,y.txt", "Zér", " pad .t", "a\nb.t"]
 ODD_LINES = [
     *(None, "", " \r", "name,class", "7", "7,", ",1", '"7",1', "7;1", "  007, 0 \r", "7,1,extra", "nobody,1"),
     *(f"d{i},{value}" for i, value in enumerate("+1. .0 -0 1.0e+00 0.73 2 nan 1d 1e999 0x1 . 1e Infinity 1_0".split())),
-    *("d20,1 ", "d21,１", "d22,\x0b1\f", "d23,1\xa0", "d24,1e-999", "d25 ,1"),
+    *("d20,1\u2028", "d21,１", "d22,\x0b1\f", "d23,1\xa0", "d24,1e-999", "d25 ,1"),
 ]
 
 
@@ -74,7 +73,8 @@ def build_tables() -> dict[str, list[tuple]]:
         return zip(range(n), folders, written + [prose(folder) for folder in folders[len(written) :]])
 
     train = [(i, rng.choice("aab"), folder, f"{i}.txt", text, hours(10)) for i, folder, text in texts(120)]
-    train += [(200 + i, "a", folder, "s.txt", "stray words", hours(10)) for i, folder in enumerate([None, "Pos", "neg "])]
+    strays = [None, "Pos", "neg "]
+    train += [(200 + i, "a", folder, "s.txt", "stray words", hours(10)) for i, folder in enumerate(strays)]
     train += [(-5 - i, "one class", "pos", "o.txt", "lonely words", hours(10)) for i in range(6)]
     train += [(2**40 + i, "no terms", ("pos", "neg")[i % 2], "e.txt", None, hours(10)) for i in range(12)]
 
@@ -94,7 +94,8 @@ def build_tables() -> dict[str, list[tuple]]:
     files[5] = files[4]
     lines = [(s, 3 * i, line, hours(rng.random())) for s, file in files.items() for i, line in enumerate(file)]
 
-    contents = [None, b"", b"\xff", b"\xc0\xaf", b"\xed\xa0\x80", b"\xe2\x82", b"\xf4\x90\x80\x80", "﻿é😀\0".encode()]
+    contents = [None, b"", b"\xff", b"\xc0\xaf", b"\xed\xa0\x80", b"\xe2\x82", b"\xf4\x90\x80\x80"]
+    contents.append("\ufeffé😀\0".encode())
     uploads = [
         (
             i - 3,

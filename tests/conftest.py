@@ -1,6 +1,6 @@
 import pytest
 
-from termweave.operators import joins
+from termweave.operators import joins, selection
 from termweave.operators.measured import BROADCAST_SETTING
 from tests.awkward_tables import write_tables
 from tests.support import local_session
@@ -36,6 +36,7 @@ def as_if_large(configure, monkeypatch):
     """Send small tables down the routes meant for large ones: no broadcasts, hot keys found, many ranges."""
     monkeypatch.setattr(joins, "PROBE_FRACTION", 0.5)
     monkeypatch.setattr(joins, "ROSTER_BLOCK", 2)
+    monkeypatch.setattr(selection, "SORTED_OUTRIGHT", 0)
     configure(
         {
             BROADCAST_SETTING: "0",

@@ -80,7 +80,10 @@ def chi2_of(rows, labels):
     for row, label in zip(rows, labels):
         sums[label].update(row)
     totals = sums[0] + sums[1]
-    return {f: sum((sums[c][f] - total * shares[c]) ** 2 / (total * shares[c]) for c in (0, 1)) for f, total in totals.items()}
+    return {
+        feature: sum((sums[c][feature] - total * shares[c]) ** 2 / (total * shares[c]) for c in (0, 1))
+        for feature, total in totals.items()
+    }
 
 
 def best_of(scores, k):

@@ -15,7 +15,14 @@ from termweave.sources.tables import SCHEMAS
 def local_session():
     spark = get_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
+            # On inputs this small, the JVM's optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        },
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -1,4 +1,4 @@
-"""The commands from end to end, on folders of reviews that are made up for the tests."""
+"""The commands from end to end, on folders of texts that are made up for the tests."""
 
 import pytest
 
@@ -9,18 +9,19 @@ from termweave.sources.predictions import read_prediction_lines
 from termweave.sources.versioned import VersionedFolder
 from tests.support import assert_matches_sql, assert_same_rows, write_files
 
-REVIEWS = {"pos": "A <b>wonderful</b> film, loved the music!", "neg": "Dreadful acting; boring film."}
+OPINIONS = {"pos": "A <b>wonderful</b> film, loved the music!", "neg": "Dreadful acting; boring film."}
 
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    write_files(tmp_path / "train", {f"{folder}/{i}.txt": REVIEWS[folder] for folder in REVIEWS for i in range(10)})
+    write_files(tmp_path / "train", {f"{folder}/{i}.txt": OPINIONS[folder] for folder in OPINIONS for i in range(10)})
     write_files(tmp_path / "new", {"1.txt": "Loved it.", "2.txt": "So boring!", "3.txt": "<i>dreadful</i>"})
     write_files(tmp_path / "truth", dict.fromkeys(["pos/1.txt", "neg/2.txt", "neg/3.txt"], ""))
 
     def command(line):
         main([word.replace("@", f"{tmp_path}/") for word in line.split()])
-        table = [line.strip("|").replace(" ", "").split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+        printed = capsys.readouterr().out.replace(" ", "").splitlines()
+        table = [row.strip("|").split("|") for row in printed if "|" in row]
         return [dict(zip(table[0], row)) for row in table[1:]]
 
     return command
@@ -32,7 +33,8 @@ def written_lines(spark, location):
 
 def test_profile_and_evaluate_an_ingested_folder(run):
     run("ingest --folder @train --output @table")
-    assert run("profile --corpus @table") == [{"n_docs": "20", "n_features": "13", "n_nonzero": "140", "dense_gib": "0"}]
+    (profile,) = run("profile --corpus @table")
+    assert profile == {"n_docs": "20", "n_features": "13", "n_nonzero": "140", "dense_gib": "0"}
     (report,) = run("evaluate --corpus @table --features 8")
     assert (report["n_selected"], report["accuracy"]) == ("8", "1.0")
 

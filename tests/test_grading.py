@@ -62,7 +62,8 @@ def binomial_quantile(n, right, level):
 def test_intervals_are_the_exact_bootstrap_quantiles(spark, n):
     scores = sorted({0, min(1, n), n // 2, max(n - 1, 0), n})
     lines = [(right, i, f"{i},{int(i < right)}") for right in scores for i in range(n + 1)]
-    tallies = grading.tally(grading.parse_lines(spark.createDataFrame(lines, "submission_id long, line_no long, line string")))
+    raw = spark.createDataFrame(lines, "submission_id long, line_no long, line string")
+    tallies = grading.tally(grading.parse_lines(raw))
     truth = spark.range(n).selectExpr("string(id) AS name", "1 AS label")
     expected = [
         (right, n, right / n, binomial_quantile(n, right, 0.025), binomial_quantile(n, right, 0.975))

@@ -44,7 +44,8 @@ def test_uploads_in_any_order_and_repeated(spark, tmp_path, awkward_dir, corpus,
 
     assert_matches_sql(corpus.read(), corpus_sql.MERGE_UPLOADS, awkward_dir)
     assert_matches_sql(vocabulary.read(), corpus_sql.REFRESH_VOCABULARY, awkward_dir)
-    assert_same_rows(corpus.quarantine.read("rejected"), upload_checks.rejected(upload_checks.validate_uploads(uploads)))
+    rejected = upload_checks.rejected(upload_checks.validate_uploads(uploads))
+    assert_same_rows(corpus.quarantine.read("rejected"), rejected)
 
 
 def test_stop_before_the_commit_leaves_the_old_corpus(awkward_dir, corpus, files, uploads, monkeypatch):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from termweave.operators import joins, ranking
+from termweave.operators import joins, ranking, selection
 from termweave.operators.matrix import term_postings
 from termweave.operators.measured import BROADCAST_SETTING, materialize
 from termweave.queries import corpus, scoring, text
@@ -52,10 +52,20 @@ def test_lookup_spreads_hot_keys_whether_or_not_the_table_has_them(spark, skewed
 def test_top_k_equals_a_full_sort(skewed, as_if_large, monkeypatch, by, k):
     monkeypatch.setattr(ranking, "FAN_IN", 2)
     rows, order = skewed.withColumn("half", F.expr("key <=> 0")), [F.desc("score"), "id"]
-    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(f"rank <= {k}")
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    expected = rows.withColumn("rank", rank).where(f"rank <= {k}")
     assert_same_rows(ranking.top_k(rows, k, order, by), expected)
 
 
+@pytest.mark.parametrize("by", [[], ["half"]])
+def test_histogram_keeps_every_contender_for_the_selection(skewed, as_if_large, by):
+    scores = skewed.selectExpr("id AS term", "id % 2 AS half", "double(score * key) AS merit")
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*selection.best_first())) - 1
+    for k in (700, 12_000):
+        expected = scores.withColumn("feature", place).where(f"feature < {k}").drop("merit")
+        assert_same_rows(selection.select_top_features(scores, k, by=by), expected)
+
+
 def test_numbering_and_running_totals_equal_windows(skewed, as_if_large):
     order = [F.desc("score"), "id"]
     overall, per_key = Window.orderBy(*order), Window.partitionBy("key")
@@ -80,7 +90,8 @@ def test_long_posting_lists_are_cut_into_full_blocks(spark, as_if_large):
         for rows in [list(range(1 - length, 1))]
         for start in range(0, length, 10)
     ]
-    assert_same_rows(term_postings(spark.createDataFrame(cells, "row_id long, col_id long, weight double"), 10), expected)
+    matrix = spark.createDataFrame(cells, "row_id long, col_id long, weight double")
+    assert_same_rows(term_postings(matrix, block_size=10), expected)
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, write_files
 
 def test_labeled_folders_are_read_whole_and_unchanged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "BYTES_PER_BATCH", 4)
-    files = {"pos/1.txt": "﻿ l1\r\nl2\n", "neg/1.txt": "é", "neg/empty": "", "neg/_u": "u", "pos/.h.gz": "h"}
+    files = {"pos/1.txt": "\ufeff l1\r\nl2\n", "neg/1.txt": "é", "neg/empty": "", "neg/_u": "u", "pos/.h.gz": "h"}
     files |= {f"pos/many{i}": "x" * (i % 7) for i in range(60)}
     root = write_files(tmp_path / "a b%20#?", files | {"pos/sub/n.txt": "nested", "other/o.txt": "stray"})
     expected = [(path, int(path.startswith("pos")), text) for path, text in files.items()]

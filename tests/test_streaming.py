@@ -25,7 +25,10 @@ def deliver(folder: Path, streamed: list[str]):
     folder.mkdir()
     for name, rows in tables.items():
         random.Random(1).shuffle(rows)
-        (folder / f"{name}.parquet").mkdir() if name in streamed else write_table(folder / f"{name}.parquet", name, rows)
+        if name in streamed:
+            (folder / f"{name}.parquet").mkdir()
+        else:
+            write_table(folder / f"{name}.parquet", name, rows)
     for part in range(3):
         for name in streamed:
             write_table(folder / f"{name}.parquet" / f"{part}.parquet", name, tables[name][part::3])

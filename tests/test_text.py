@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ from tests.support import assert_same_rows, sample_dir
 
 PIECES = [*"<>.?!,'_-0 9\t\n\r\x0b\x1c\x00\xa0 éÉßİΣ😀", "the", "The", "cats", "RUNNING", "x", "ΟΔΟΣ", "<br />"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=40, max_size=40)
-SUFFIXES = [*porter.PLURALS, *porter.DOUBLE_SUFFIXES, *porter.DERIVATIONS, *porter.ENDINGS, "eed", "ed", "ing", "ll", "e"]
+SUFFIXES = [*porter.PLURALS, *porter.DOUBLE_SUFFIXES, *porter.DERIVATIONS, *porter.ENDINGS]
+SUFFIXES += ["eed", "ed", "ing", "ll", "e"]
 WORDS = st.builds(
     lambda start, ends: start + "".join(ends),
     st.text("aeiouybdlstwzé😀", max_size=6),

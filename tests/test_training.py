@@ -90,7 +90,8 @@ def test_evaluation_that_splits_first(spark, data_dir):
 def test_evaluation_from_a_stored_matrix(spark, data_dir):
     stored = run_sql(matrix_sql.COO_TO_EXAMPLES, data_dir).to_pylist()
     cells = {row["row_id"]: dict(zip(row["col_ids"], row["weights"])) for row in stored}
-    classes = {row["row_id"]: row["label"] for row in plain.read_rows(data_dir, "matrix_labels") if row["label"] in (0, 1)}
+    stated = plain.read_rows(data_dir, "matrix_labels")
+    classes = {row["row_id"]: row["label"] for row in stated if row["label"] in (0, 1)}
     rows, labels = [cells.get(row_id, {}) for row_id in classes], np.array(list(classes.values()), int)
     scores = plain.chi2_of(rows, labels)
     expected = holdout_after_selection(plain.dense(rows, scores), labels, np.array(list(map(plain.draw, classes))))
@@ -106,7 +107,8 @@ def test_classification_reads_new_text_uncleaned(spark, data_dir):
 
 def test_grading_the_written_classification(spark, awkward_dir):
     truth = truth_of(awkward_dir)
-    lines = [(name, guess) for (_, name), guess in optimal_predictions(awkward_dir).items() if not {",", "\n"} & set(name)]
+    guesses = optimal_predictions(awkward_dir)
+    lines = [(name, guess) for (_, name), guess in guesses.items() if not {",", "\n"} & set(name)]
     names = [name.lstrip() for name, _ in lines]
     n_correct = sum(truth.get(name.lstrip()) == guess for name, guess in lines)
     assert training.classify_and_grade(spark, awkward_dir).first().asDict() == {
@@ -259,7 +261,7 @@ def test_one_class_is_refused(spark, tmp_path, query):
     one_class = write_tables(
         tmp_path,
         train_files=[row for row in tables["train_files"] if row[2] != "neg"],
-        **{name: [row for row in tables[name] if row[1] != 0] for name in ("labels", "matrix_labels", "labeled_vectors")},
+        **{t: [row for row in tables[t] if row[1] != 0] for t in ("labels", "matrix_labels", "labeled_vectors")},
     )
     with pytest.raises(MissingClassError):
         query(spark, one_class)
