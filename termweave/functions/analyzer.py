@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termweave.functions import porter
 from termweave.functions.statistics import triple_chi2
 from termweave.functions.stem_batch import Grams, StemBatch
 from termweave.functions.text import blank_non_words, or_empty
@@ -103,6 +104,15 @@ class Analyzer:
         return F.arrow_udf(analyze, result)(or_empty(blank_non_words(text) if self.clean else text))
 
 
+def porter_stem(word: Column | str) -> Column:
+    """The stem of each lower-case word in a column."""
+
+    def stem(words: pa.Array) -> pa.Array:
+        return porter.stem(words)
+
+    return F.arrow_udf(stem, "string")(word)
+
+
 def _stems(batch: StemBatch) -> pa.Array:
     everywhere = np.arange(len(batch.code))
     return pa.ListArray.from_arrays(batch.offsets(everywhere), batch.stems_at(everywhere))

@@ -15,7 +15,9 @@ SENTENCE_MARKS = "?!."
 WHITESPACE = " \t\n\x0b\f\r"
 
 _PUNCTUATION = re.escape("".join(mark for mark in string.punctuation if mark not in SENTENCE_MARKS))
-_TAG = r"<[^>\n]*+>"
+# Everything up to the next tag, and then the tag. Searching for the tag alone would scan to the end of the line
+# again from every unclosed ``<``, which takes quadratic time.
+_NEXT_TAG = r"\G((?:[^<]++|<[^>\n]*+(?!>))*+)<[^>\n]*+>"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -25,12 +27,12 @@ def or_empty(text: Column | str) -> Column:
 
 def strip_html_tags(text: Column | str) -> Column:
     """Replace each span from ``<`` to the next ``>`` on the same line by a space."""
-    return F.regexp_replace(text, _TAG, " ")
+    return F.regexp_replace(text, _NEXT_TAG, "$1 ")
 
 
 def count_html_tags(text: Column | str) -> Column:
     """The number of spans that :func:`strip_html_tags` replaces."""
-    return F.regexp_count(text, F.lit(_TAG))
+    return F.regexp_count(text, F.lit(_NEXT_TAG))
 
 
 def strip_digits(text: Column | str) -> Column:

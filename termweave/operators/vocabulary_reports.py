@@ -1,9 +1,12 @@
 """How large a vocabulary is, what dominates it and what it misses."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.operators.analysis import term_counts, term_counts_with_empty
+from termweave.functions.analyzer import Analyzer, porter_stem
+from termweave.operators.analysis import term_counts, term_counts_with_empty, with_terms
 from termweave.operators.joins import lookup, reusable
 from termweave.operators.measured import materialize
 
@@ -45,6 +48,17 @@ def vocabulary_coverage(training: DataFrame, docs: DataFrame, group: str) -> Dat
     )
 
 
+def stem_families(docs: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """``(stem, n_words, occurrences, commonest_word)`` from documents with ``text``; ties go alphabetically."""
+    counts = term_counts(with_terms(docs, replace(analyzer, stem=False, n_pairs=0, n_triples=0)))
+    words = counts.groupBy("term").agg(F.sum("tf").alias("uses")).withColumn("stem", porter_stem("term"))
+    return words.groupBy("stem").agg(
+        F.expr("count(*) AS n_words"),
+        F.expr("sum(uses) AS occurrences"),
+        F.expr("min_by(term, (-uses, term)) AS commonest_word"),
+    )
+
+
 def approx_vocabulary_size(docs: DataFrame, group: str) -> DataFrame:
     """``(scope, group, n_docs, n_terms)`` per group and for ``all``. Only fixed-size sketches are shuffled."""
     sketches = term_counts_with_empty(docs).groupBy(group).agg(

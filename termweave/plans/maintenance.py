@@ -1,6 +1,7 @@
 """Keeping a stored corpus and its vocabulary current, at a cost that follows the changes and not the corpus."""
 
 from dataclasses import dataclass, replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,8 @@ class StoredCorpus:
 
     def changed_since(self, version: int) -> DataFrame:
         """The ``doc_id`` of each document that was added, edited or deleted after a version."""
-        changes = [f"{v.path}/files" for v in self.folder.versions() if v.number > version and not v.is_full]
+        later = takewhile(lambda each: each.number > version, self.folder.history())
+        changes = [f"{each.path}/files" for each in later if not each.is_full]
         files = self.folder.spark.read.parquet(*changes) if changes else self.folder.read("files").limit(0)
         return files.select("doc_id").distinct()
 

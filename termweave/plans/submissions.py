@@ -33,7 +33,7 @@ def grade_submissions(lines: DataFrame, truth: DataFrame, location: str) -> Data
             "malformed": grading.malformed_lines(parsed),
         }
     )
-    log.info("unknown names and malformed lines are listed in %s", output.versions()[-1].path)
+    log.info("unknown names and malformed lines are listed in %s", output.latest().path)
     return output.read("grades")
 
 

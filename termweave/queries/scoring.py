@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.operators import metrics, scoring
-from termweave.plans import classifier
+from termweave.plans import classifier, submissions
 from termweave.queries.inputs import Inputs
 from termweave.sources import predictions
 from termweave.sources.paths import scratch_path
@@ -22,6 +22,12 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.read_prediction_lines(spark, location).where("line_no > 0").select("line")
 
 
+def grade_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grade that the newest model's predictions file would get, to set beside that of a fresh training."""
+    truth, run_folder = Inputs(spark, data_dir).truth(), scratch_path(spark, "run")
+    return submissions.classify_and_grade(lambda: score_documents(spark, data_dir), truth, run_folder)
+
+
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five terms that weigh most in each file's prediction."""
     inputs = Inputs(spark, data_dir)

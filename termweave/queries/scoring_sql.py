@@ -1,7 +1,7 @@
 """The results of :mod:`termweave.queries.scoring` in DuckDB's SQL."""
 
 from termweave.queries.features_sql import NEWEST_TERMS, TFIDF_TRANSFORM
-from termweave.queries.grading_sql import READ_TRUTH_LABELS
+from termweave.queries.grading_sql import GRADE_SUBMISSIONS, READ_TRUTH_LABELS
 from termweave.queries.text_sql import analysis_of
 
 
@@ -26,6 +26,12 @@ SCORE_DOCUMENTS = f"{SCORED} SELECT doc_id, name, margin, probability, predictio
 WRITE_PREDICTIONS = rf"""{SCORED}
 SELECT name || ',' || prediction AS line FROM scored WHERE NOT regexp_matches(name, '[,\r\n]')"""
 
+GRADE_SAVED_MODEL = f"""
+WITH prediction_lines AS (
+    SELECT 0 AS submission_id, row_number() OVER () AS line_no, line FROM ({WRITE_PREDICTIONS})
+    UNION ALL SELECT 0, 0, '')
+SELECT * EXCLUDE (submission_id, n_malformed) FROM ({GRADE_SUBMISSIONS})"""
+
 EXPLAIN_PREDICTIONS = f"""WITH {NEWEST_TERMS}
 SELECT doc_id,
        row_number() OVER (PARTITION BY doc_id ORDER BY round(abs(weight * coef), 9) DESC, term)::INTEGER AS rank,

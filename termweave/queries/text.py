@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions import text
-from termweave.operators import analysis, collocations
+from termweave.operators import analysis, collocations, vocabulary_reports
 from termweave.queries.inputs import Inputs
 
 
@@ -38,6 +38,12 @@ def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return stemmed.selectExpr("doc_id", "array_join(stems, ' ') AS stems", "bigint(size(stems)) AS n_stems")
 
 
+def stem_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stem with how many words it merges and the commonest of them, for reading keywords and explanations."""
+    inputs = Inputs(spark, data_dir)
+    return vocabulary_reports.stem_families(inputs.texts(), inputs.analyzer())
+
+
 def bigram_pmi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's adjacent stem pairs, with their counts and mutual information in that document."""
     inputs = Inputs(spark, data_dir)

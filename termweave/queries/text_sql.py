@@ -103,6 +103,12 @@ STEM_CORPUS = f"""{_ANALYSIS}
 SELECT doc_id, coalesce(string_agg(stem, ' ' ORDER BY pos), '') AS stems, count(stem) AS n_stems
 FROM train_files LEFT JOIN stems USING (doc_id) GROUP BY doc_id"""
 
+STEM_FAMILIES = f"""{_ANALYSIS}
+SELECT stem, count(*) AS n_words, sum(occurrences)::BIGINT AS occurrences,
+       first(token ORDER BY occurrences DESC, token) AS commonest_word
+FROM (SELECT stem, token, count(*) AS occurrences FROM stems JOIN tokens USING (doc_id, pos) GROUP BY ALL)
+GROUP BY stem"""
+
 BIGRAM_PMI = f"{_ANALYSIS} SELECT doc_id, w1, w2, n12, pmi FROM pairs"
 
 TOP_COLLOCATIONS = f"{_ANALYSIS} SELECT doc_id, rank, w1, w2, pmi FROM pairs WHERE rank <= 20"

@@ -21,8 +21,8 @@ def save_model(model: LinearModel, location: str) -> None:
 
 def read_model_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """The two tables from the output of :func:`save_model`, or from a data folder that holds them directly."""
-    versions = VersionedFolder(spark, location).live_versions()
-    tables = Tables(spark, versions[-1].path if versions else location)
+    published = VersionedFolder(spark, location).latest()
+    tables = Tables(spark, published.path if published else location)
     return tables.read("saved_models"), tables.read("saved_terms")
 
 

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,11 +45,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a small folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return [entry.getPath().getName() for entry in entries]
+def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in descending order, fetched as they are needed; none if there is no such folder."""
+    file_system, pattern = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/*")
+    entries = file_system.globStatus(pattern) or []
+    return (entries[i].getPath().getName() for i in reversed(range(len(entries))))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

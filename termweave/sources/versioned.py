@@ -38,23 +38,31 @@ class VersionedFolder:
     path: str
     until: float = math.inf
 
-    def versions(self) -> list[Version]:
-        """All committed versions, oldest first."""
-        names = paths.list_names(self.spark, f"{self.path}/{MARKERS}")
+    def history(self) -> Iterator[Version]:
+        """The committed versions, newest first."""
+        names = paths.names_from_last(self.spark, f"{self.path}/{MARKERS}")
         found = (Version(int(name.partition("-")[0]), "-full-" in name, f"{self.path}/{name}") for name in names)
-        return sorted(version for version in found if version.number <= self.until)
+        return (version for version in found if version.number <= self.until)
+
+    def latest(self) -> Version | None:
+        return next(self.history(), None)
 
     def live_versions(self) -> list[Version]:
-        """The versions from the last full one on."""
-        versions = self.versions()
-        return versions[max((i for i, version in enumerate(versions) if version.is_full), default=0) :]
+        """The versions from the last full one on, oldest first."""
+        live = []
+        for version in self.history():
+            live.append(version)
+            if version.is_full:
+                break
+        return live[::-1]
 
     def last_number(self) -> int:
         """The number of the newest version, or -1 if there is none."""
-        return max((version.number for version in self.versions()), default=-1)
+        latest = self.latest()
+        return latest.number if latest else -1
 
     def is_empty(self) -> bool:
-        return not self.versions()
+        return self.latest() is None
 
     def locations(self, table: str) -> list[str]:
         """The folders that hold a table's current files."""

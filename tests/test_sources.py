@@ -75,6 +75,15 @@ def test_stopped_write_leaves_the_previous_version(spark, tmp_path):
     assert_same_rows(output.read("numbers"), [(0,), (5,)])
 
 
+def test_versions_are_ordered_by_number_from_the_last_full_one(spark, tmp_path):
+    output = VersionedFolder(spark, str(tmp_path))
+    for number in range(13):
+        with output.new_version(full=number % 9 == 0):
+            pass
+    assert [version.number for version in output.live_versions()] == [9, 10, 11, 12]
+    assert len(VersionedFolder(spark, output.path, until=8).live_versions()) == 9
+
+
 def session_stub(master, settings):
     context = SimpleNamespace(master=master, folder=None, getCheckpointDir=lambda: context.folder)
     context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)

@@ -58,6 +58,11 @@ def test_cleaning_equals_its_four_steps_and_is_idempotent(spark, texts):
         assert len(set(results)) == 1
 
 
+def test_a_million_unclosed_brackets_are_passed_over_at_once(spark):
+    unclosed = "a<" * 1_000_000
+    assert evaluate(spark, [f"{unclosed}\n<b>"], text.strip_html_tags("text")) == [f"{unclosed}\n "]
+
+
 def test_sentences(spark):
     assert evaluate(spark, ["Mr. X won! Really?! . a.b end", " "], text.sentences("text")) == [
         ["Mr.", "X won!", "Really?!", ".", "a.b end"],
