@@ -16,7 +16,7 @@ from termweave.queries import corpus, embeddings, features, grading, matrix, sco
 from termweave.queries.inputs import Inputs
 from termweave.session import get_session
 from termweave.sources.corpus import read_labeled_corpus, read_truth_labels, read_unlabeled_corpus, store_documents
-from termweave.sources.models import load_model, save_model
+from termweave.sources.models import load_analyzer, load_model, save_model
 from termweave.sources.predictions import read_prediction_lines, write_predictions
 from termweave.sources.tables import read_stop_words
 from termweave.sources.versioned import VersionedFolder
@@ -50,6 +50,7 @@ OPTIONS = {
     "--clean-input": {"action": "store_true", "help": "clean the unlabelled text like the training text"},
     "--keep-unknown": {"action": "store_true", "help": "also label documents that have no known term"},
     "--single-file": {"action": "store_true", "help": "write all lines into one file, for small outputs"},
+    "--compact": {"action": "store_true", "help": "afterwards fold all changes into a new full copy"},
     "--flat": {"action": "store_true", "help": "the folder holds unlabelled files, not pos/ and neg/"},
     "job": {"choices": sorted(streams.JOBS)},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
@@ -88,14 +89,14 @@ def classify_and_grade(spark: SparkSession, args: argparse.Namespace) -> DataFra
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on the whole corpus and save the model."""
-    labeled = _labeled(spark, args)
-    save_model(classifier.train_classifier(labeled, _settings(spark, args)), args.output)
+    settings = _settings(spark, args)
+    save_model(classifier.train_classifier(_labeled(spark, args), settings), settings.analyzer, args.output)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label documents with a published model and write name,class lines."""
     docs = read_unlabeled_corpus(spark, args.unlabeled)
-    scored = classifier.score_documents(docs, load_model(spark, args.model), _analyzer(spark, args))
+    scored = classifier.score_documents(docs, load_model(spark, args.model), load_analyzer(spark, args.model))
     write_predictions(scored, args.output, args.single_file)
 
 
@@ -110,6 +111,8 @@ def merge_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     stored = StoredCorpus.at(spark, args.output)
     stored.initialize(spark.read.parquet(args.files))
     stored.apply(spark.read.parquet(args.uploads))
+    if args.compact:
+        stored.compact()
     if args.vocabulary:
         StoredVocabulary.at(spark, args.vocabulary, _analyzer(spark, args)).refresh(stored)
 
@@ -138,9 +141,9 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], DataFrame | None], S
     grade: ("--predictions", "--truth", "--output"),
     classify_and_grade: (*_LABELING_OPTIONS, "--truth"),
     publish: ("--corpus", "--output", *_MODEL_OPTIONS),
-    score: ("--model", "--unlabeled", "--output", "--stop-words", "--single-file"),
+    score: ("--model", "--unlabeled", "--output", "--single-file"),
     ingest: ("--folder", "--output", "--flat"),
-    merge_uploads: ("--files", "--uploads", "--output", "--vocabulary", "--stop-words"),
+    merge_uploads: ("--files", "--uploads", "--output", "--vocabulary", "--stop-words", "--compact"),
     stream: ("job", "--data", "--output", "--every"),
     query: ("name", "--data", "--save"),
 }

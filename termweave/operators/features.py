@@ -18,14 +18,22 @@ class Features:
     """The vocabulary and the selection fitted on a corpus's training side.
 
     Attributes:
-        corpus: the documents of both sides.
+        docs: ``doc_id``, ``label``, ``is_train``, ``terms`` and ``norm`` of the documents of both sides.
         vocabulary: every training term with its ``idf`` and ``chi2``.
         selected: the best of these terms, numbered in the column ``feature``.
+        by: columns that divide all three into groups, each fitted on its own.
     """
 
-    corpus: Corpus
+    docs: DataFrame
     vocabulary: Measured
     selected: Measured
+    by: tuple[str, ...]
+
+    @classmethod
+    def of(cls, docs: DataFrame, scores: DataFrame, k: int, by: tuple[str, ...]) -> "Features":
+        """Store the scored terms and select the best ``k``."""
+        vocabulary = materialize(scores.select(*by, "term", "idf", "chi2", "merit"), chi2=F.sum("chi2"))
+        return cls(docs, vocabulary, materialize(select_top_features(vocabulary, k, by=by), chi2=F.sum("chi2")), by)
 
     @property
     def figures(self) -> dict[str, int | float]:
@@ -42,15 +50,12 @@ class Features:
 
         The weights are not normalised again: they keep the norm over the whole vocabulary.
         """
-        by, counts = self.corpus.by, term_counts_with_empty(self.corpus.normed_docs)
-        cells = lookup(counts, self.selected, [*by, "term"], "left")
+        cells = lookup(term_counts_with_empty(self.docs), self.selected, [*self.by, "term"], "left")
         kept = cells.where("feature IS NOT NULL OR is_first").withColumn("weight", F.expr("tf * idf / norm"))
-        return coo_to_vectors(kept, [*by, "doc_id", "label", "is_train"], "feature")
+        return coo_to_vectors(kept, [*self.by, "doc_id", "label", "is_train"], "feature")
 
 
 def fit_features(corpus: Corpus, k: int = N_FEATURES) -> Features:
     """Weight, score and select terms."""
-    scores = chi2_scores(corpus).select(*corpus.by, "term", "idf", "chi2", "merit")
-    vocabulary = materialize(scores, chi2=F.sum("chi2"))
-    selected = materialize(select_top_features(vocabulary, k, by=corpus.by), chi2=F.sum("chi2"))
-    return Features(corpus, vocabulary, selected)
+    scores = chi2_scores(corpus)
+    return Features.of(corpus.normed_docs, scores, k, corpus.by)

@@ -41,14 +41,18 @@ def with_chi2(sums: DataFrame) -> DataFrame:
 def chi2_scores(corpus: Corpus) -> DataFrame:
     """The training vocabulary with ``idf``, the sums of :func:`class_sums` and ``chi2``.
 
-    All weights of a term share its ``idf``, so it is applied after summing and no join is needed. Without groups,
-    a corpus that lacks a class is an error.
+    Without groups, a corpus that lacks a class is an error.
     """
     if not corpus.by:
         require_both_classes(corpus.class_sizes)
     unscaled = term_counts(corpus.normed_docs.where("is_train")).withColumn("weight", F.col("tf") / F.col("norm"))
-    sums = class_sums(unscaled, [*corpus.by, "term"]).withColumn("idf", corpus_idf(F.col("df")))
-    return with_chi2(sums.withColumns({name: F.expr(f"{name} * idf") for name in ("weight_pos", "weight_neg")}))
+    return score_unscaled_sums(class_sums(unscaled, [*corpus.by, "term"]))
+
+
+def score_unscaled_sums(sums: DataFrame) -> DataFrame:
+    """Score class sums of ``tf / norm``. A term's weights share its ``idf``, so applying it last spares a join."""
+    scaled = {name: F.expr(f"{name} * idf") for name in ("weight_pos", "weight_neg")}
+    return with_chi2(sums.withColumn("idf", corpus_idf(F.col("df"))).withColumns(scaled))
 
 
 def select_top_features(

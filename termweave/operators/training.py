@@ -57,6 +57,7 @@ class Examples:
     """Stored rows of ``label``, ``is_train`` and Spark ML ``features``, with each side's sizes of class 0 and 1."""
 
     rows: DataFrame
+    width: int
     train_sizes: Sequence[int]
     test_sizes: Sequence[int]
     n_entries: int
@@ -66,34 +67,31 @@ class Examples:
         """Store rows of ``label, is_train, indices, weights``. Fails unless the training side has both classes."""
         if width > MAX_WIDTH:
             raise ValueError(f"{width} features are too many for one model; select at most {MAX_WIDTH}")
-        rows = store_vectors(vectors.withColumn("n_entries", F.size("indices") + 1), F.lit(max(width, 1)))
+        width = max(width, 1)
+        rows = store_vectors(vectors.withColumn("n_entries", F.size("indices") + 1), F.lit(width))
         counts = rows.groupBy("is_train", "label").agg(F.count("*"), F.sum("n_entries")).collect()
         sizes = {True: [0, 0], False: [0, 0]}
         for is_train, label, n_examples, _ in counts:
             sizes[is_train][label] = n_examples
         require_both_classes(dict(zip(("n_neg", "n_pos"), sizes[True])))
         n_entries = sum(row[-1] for row in counts)
-        return cls(rows.coalesce(n_tasks(n_entries)), sizes[True], sizes[False], n_entries)
+        return cls(rows.coalesce(n_tasks(n_entries)), width, sizes[True], sizes[False], n_entries)
 
     @property
     def train(self) -> DataFrame:
         return self.rows.where("is_train")
 
-    @property
-    def test(self) -> DataFrame:
-        return self.rows.where("NOT is_train")
-
-    @property
-    def n_train(self) -> int:
-        return sum(self.train_sizes)
-
-    @property
-    def n_test(self) -> int:
-        return sum(self.test_sizes)
-
-    def count_correct(self, model: Hyperplane) -> int:
-        """How many test examples the model labels correctly."""
-        return self.test.where(model.predict() == F.col("label")).count()
+    def evaluate(self, model: Hyperplane) -> dict[str, int | float | None]:
+        """The sizes of both sides, the model's accuracy on the test side, and the larger class's share of it."""
+        n_test = sum(self.test_sizes)
+        n_correct = self.rows.where("NOT is_train").where(model.predict() == F.col("label")).count()
+        return {
+            "n_train": sum(self.train_sizes),
+            "n_test": n_test,
+            "n_correct": n_correct,
+            "accuracy": n_correct / n_test if n_test else None,
+            "majority_share": max(self.test_sizes) / n_test if n_test else None,
+        }
 
 
 def store_vectors(vectors: DataFrame, width: Column, partition_by: Iterable[str] = ()) -> DataFrame:
@@ -151,6 +149,12 @@ def train_naive_bayes(examples: Examples) -> Hyperplane:
     return Hyperplane(log_pos - log_neg, float(prior_pos - prior_neg))
 
 
+def guess_majority(examples: Examples) -> Hyperplane:
+    """Always the training side's larger class; class 0 on a tie."""
+    n_neg, n_pos = examples.train_sizes
+    return Hyperplane(np.zeros(examples.width), math.log(n_pos / n_neg))
+
+
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run several fits side by side, so that one's tasks fill the cluster while another's solver takes its step."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:

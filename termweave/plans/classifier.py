@@ -19,7 +19,7 @@ from termweave.operators.scoring import LinearModel, predict
 from termweave.operators.selection import N_FEATURES
 from termweave.operators.tfidf import Corpus, matrix_stats
 from termweave.operators.training import REGULARIZATION, Examples, train_logistic
-from termweave.plans.reports import holdout_figures, report
+from termweave.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +51,9 @@ def analyze(labeled: DataFrame, analyzer: Analyzer, is_train: Column | None = No
     return Corpus.of(with_terms(labeled.select("doc_id", "label", "text"), analyzer), is_train)
 
 
-def select_features(labeled: DataFrame, settings: Settings, is_train: Column | None = None) -> Features:
-    """Fit vocabulary and selection on the training side, by default all documents, and log their figures."""
-    features = fit_features(analyze(labeled, settings.analyzer, is_train), settings.k)
+def select_features(corpus: Corpus, k: int) -> Features:
+    """Fit vocabulary and selection on the training side, and log their figures."""
+    features = fit_features(corpus, k)
     log.info(
         "selected %(n_selected)d of %(n_features)d terms, with chi-squared %(chi2_selected).6f of %(chi2_total).6f",
         features.figures,
@@ -76,13 +76,14 @@ def evaluate_classifier(labeled: DataFrame, settings: Settings = Settings()) ->
     Documents without a selected term drop out. The selection has seen the test labels, which flatters the result;
     :func:`evaluate_split_first` gives the unbiased figure.
     """
-    features = select_features(labeled, settings)
+    corpus = analyze(labeled, settings.analyzer)
+    features = select_features(corpus, settings.k)
     vectors = non_empty(features.examples()).withColumn("is_train", settings.is_train())
     examples = Examples.of(vectors, features.selected.n_rows)
-    holdout = holdout_figures(examples, examples.count_correct(train_logistic(examples, settings.reg)))
-    return report(
+    holdout = examples.evaluate(train_logistic(examples, settings.reg))
+    return small_table(
         labeled.sparkSession,
-        [{"n_docs": features.corpus.n_docs, **features.figures, **holdout}],
+        [{"n_docs": corpus.n_docs, **features.figures, **holdout}],
         "n_docs long, n_features long, n_selected long, chi2_total double, chi2_selected double,"
         " n_train long, n_test long, n_correct long, accuracy double, majority_share double",
     )
@@ -93,10 +94,10 @@ def evaluate_split_first(labeled: DataFrame, settings: Settings = Settings()) ->
 
     Documents without a selected term stay, as zero vectors.
     """
-    features = select_features(labeled, settings, settings.is_train())
+    features = select_features(analyze(labeled, settings.analyzer, settings.is_train()), settings.k)
     examples = Examples.of(features.examples(), features.selected.n_rows)
-    holdout = holdout_figures(examples, examples.count_correct(train_logistic(examples, settings.reg)))
-    return report(
+    holdout = examples.evaluate(train_logistic(examples, settings.reg))
+    return small_table(
         labeled.sparkSession,
         [features.figures | holdout],
         "n_train long, n_test long, n_features long, n_selected long, chi2_selected double,"
@@ -106,7 +107,7 @@ def evaluate_split_first(labeled: DataFrame, settings: Settings = Settings()) ->
 
 def train_classifier(labeled: DataFrame, settings: Settings = Settings()) -> LinearModel:
     """Fit the classifier on all documents that have a selected term."""
-    features = select_features(labeled, settings)
+    features = select_features(analyze(labeled, settings.analyzer), settings.k)
     fitted = train_logistic(Examples.of(non_empty(features.examples()), features.selected.n_rows), settings.reg)
     coefs = features.selected.rows.join(fitted.to_table(labeled.sparkSession), "feature").select("term", "coef")
     terms = features.vocabulary.rows.join(sized_hint(replace(features.selected, rows=coefs)), "term", "left")

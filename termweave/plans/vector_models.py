@@ -1,5 +1,6 @@
 """Training on data that is numeric already: a stored matrix, or sparse labelled vectors."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,20 +9,23 @@ from pyspark.sql import functions as F
 from termweave.operators.joins import lookup
 from termweave.operators.matrix import column_scores, coo_to_vectors, labeled_cells, validate_examples
 from termweave.operators.measured import checkpoint, materialize
+from termweave.operators.naive_bayes import log_probabilities
 from termweave.operators.ranking import number_rows
 from termweave.operators.selection import select_top_features
 from termweave.operators.training import Examples, Hyperplane, train_logistic
-from termweave.plans.classifier import Settings, non_empty, select_features
-from termweave.plans.reports import holdout_figures, report
+from termweave.plans.classifier import Settings, analyze, non_empty, select_features
+from termweave.sources.tables import small_table
 from termweave.sources.versioned import VersionedFolder
 
 # Up to this many unused indices cost the solver less than a shuffle to close the gaps would.
 MAX_UNUSED_FEATURES = 200_000
 
+log = logging.getLogger(__name__)
+
 
 def store_examples(labeled: DataFrame, location: str, settings: Settings = Settings()) -> DataFrame:
     """Store labelled text as the table ``examples``, with each feature's term in ``features``; return the former."""
-    features = select_features(labeled, settings)
+    features = select_features(analyze(labeled, settings.analyzer), settings.k)
     width = F.lit(features.selected.n_rows).alias("width")
     output = VersionedFolder(labeled.sparkSession, location)
     output.write(
@@ -42,32 +46,38 @@ def quarantine_examples(vectors: DataFrame, location: str) -> DataFrame:
     )
 
 
-def sound_examples(vectors: DataFrame) -> DataFrame:
-    """``(example_id, label, width, indices, weights)`` of the examples that pass validation."""
-    sound = validate_examples(vectors).where("status = 'ok'")
-    return sound.selectExpr("example_id", "int(label) AS label", "features.*")
+def sound_examples(validated: DataFrame) -> DataFrame:
+    """``(example_id, label, width, indices, weights)`` of the examples that passed validation."""
+    return validated.where("status = 'ok'").selectExpr("example_id", "int(label) AS label", "features.*")
+
+
+def fit_naive_bayes(vectors: DataFrame) -> DataFrame:
+    """``(label, feature, log_prob)`` from the sound examples, with the prior as feature -1."""
+    return log_probabilities(sound_examples(validate_examples(vectors)))
 
 
 def fit_coefficients(vectors: DataFrame, train: Callable[[Examples], Hyperplane] = train_logistic) -> DataFrame:
     """Fit a linear model on the sound examples: ``(feature, coef)`` per feature in use, and -1 for the intercept."""
-    sound = materialize(
-        sound_examples(vectors).withColumn("is_train", F.lit(True)), width=F.expr("max(array_max(indices)) + 1")
-    )
-    examples, width = sound.rows, sound.totals["width"] or 0
-    cells = examples.selectExpr(
-        "example_id", "label", "is_train", "inline_outer(arrays_zip(indices, weights)) AS (index, weight)"
+    validated = materialize(
+        validate_examples(vectors),
+        n_sound=F.expr("count_if(status = 'ok')"),
+        width=F.expr("coalesce(max(if(status = 'ok', array_max(features.indices), NULL)) + 1, 0)"),
     )
+    log.info("%d of %d examples are sound", validated.totals["n_sound"], validated.n_rows)
+    examples, width = sound_examples(validated.rows), validated.totals["width"]
+    cells = examples.selectExpr("example_id", "label", "inline_outer(arrays_zip(indices, weights)) AS (index, weight)")
     used = materialize(cells.where("weight > 0").select("index").distinct())
     numbering = used.rows.withColumn("feature", F.col("index"))
+
     if width - used.n_rows > MAX_UNUSED_FEATURES:
         numbered = number_rows(used.rows, ["index"], "feature")
         compact = materialize(numbered.selectExpr("index", "int(feature) AS feature"))
-        renumbered = lookup(cells, compact, ["index"], "left")
-        examples = coo_to_vectors(renumbered, ["example_id", "label", "is_train"], "feature")
+        examples = coo_to_vectors(lookup(cells, compact, ["index"], "left"), ["example_id", "label"], "feature")
         numbering, width = compact.rows, compact.n_rows
-    coefs = train(Examples.of(examples, width)).to_table(vectors.sparkSession)
-    in_use = coefs.join(numbering, "feature", "left").where("index IS NOT NULL OR feature = -1")
-    return in_use.selectExpr("coalesce(index, -1) AS feature", "coef")
+
+    fitted = train(Examples.of(examples.withColumn("is_train", F.lit(True)), width))
+    coefs = fitted.to_table(vectors.sparkSession).join(numbering, "feature", "left")
+    return coefs.where("index IS NOT NULL OR feature = -1").selectExpr("coalesce(index, -1) AS feature", "coef")
 
 
 def evaluate_matrix_classifier(cells: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -77,8 +87,8 @@ def evaluate_matrix_classifier(cells: DataFrame, labels: DataFrame, settings: Se
     selected = materialize(select_top_features(scores, settings.k, "col_id").drop("chi2"))
     vectors = coo_to_vectors(lookup(labeled, selected, ["col_id"]), ["row_id", "label"], "feature")
     examples = Examples.of(vectors.withColumn("is_train", settings.is_train("row_id")), selected.n_rows)
-    holdout = holdout_figures(examples, examples.count_correct(train_logistic(examples, settings.reg)))
-    return report(
+    holdout = examples.evaluate(train_logistic(examples, settings.reg))
+    return small_table(
         cells.sparkSession,
         [{"n_columns": scores.n_rows, "n_selected": selected.n_rows, **holdout}],
         "n_columns long, n_selected long, n_train long, n_test long, n_correct long, accuracy double",

@@ -17,7 +17,7 @@ from termweave.streaming.vocabulary import RunningVocabulary
 JOBS: dict[str, Callable[[Inputs, str], StreamJob]] = {
     "scores": lambda data, at: ScoreDocuments(data.stream("test_files"), data.model(), data.analyzer(), at),
     "daily-classes": lambda data, at: DailyClasses(data.stream("test_files"), data.model(), data.analyzer(), at),
-    "vocabulary": lambda data, at: RunningVocabulary(data.stream("train_files"), data.analyzer(), at),
+    "vocabulary": lambda data, at: RunningVocabulary(data.stream_texts("train_files"), data.analyzer(), at),
     "grades": lambda data, at: RunningGrades(data.stream("prediction_lines"), data.truth(), at),
     "truth-matches": lambda data, at: MatchTruth(
         data.stream("test_files"), data.stream("folder_listing"), data.model(), data.analyzer(), at

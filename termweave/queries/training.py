@@ -43,7 +43,8 @@ def classify_and_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all labelled files, save vocabulary, coefficients and intercept, and return what was saved."""
     inputs, location = Inputs(spark, data_dir), scratch_path(spark, "model")
-    save_model(classifier.train_classifier(inputs.labeled(), inputs.settings()), location)
+    settings = inputs.settings()
+    save_model(classifier.train_classifier(inputs.labeled(), settings), settings.analyzer, location)
     header, terms = read_model_tables(spark, location)
     intercept = header.select("intercept").scalar().alias("intercept")
     return terms.select("term", "idf", F.col("coef").isNotNull().alias("is_selected"), "coef", intercept)
@@ -110,7 +111,7 @@ def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probabilities of a multinomial naive Bayes classifier on the sound labelled vectors."""
-    return naive_bayes.log_probabilities(vector_models.sound_examples(Inputs(spark, data_dir).read("labeled_vectors")))
+    return vector_models.fit_naive_bayes(Inputs(spark, data_dir).read("labeled_vectors"))
 
 
 def semi_supervised_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.session import full_parallelism
 from termweave.sources import paths
 
 NAMES_PER_BATCH = 10_000
@@ -60,8 +61,7 @@ def read_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
                     yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    names = list_files(spark, root, folders).repartition(n_tasks, "file_name")
+    names = list_files(spark, root, folders).repartition(full_parallelism(spark), "file_name")
     files = names.mapInArrow(read_share, "folder string, file_name string, content binary")
     complaint = F.concat(F.lit("not valid UTF-8: "), F.concat_ws("/", F.lit(root), "folder", "file_name"))
     text = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.raise_error(complaint))

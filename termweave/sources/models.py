@@ -1,36 +1,58 @@
-"""Saved classifiers: a table of ``(model_id, intercept)`` and one of ``(model_id, term, idf, coef)``."""
+"""Saved classifiers: a table of ``(model_id, intercept)`` and one of ``(model_id, term, idf, coef)``.
+
+A location is either the output of :func:`save_model` or a data folder that holds the tables directly.
+"""
+
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.functions.analyzer import Analyzer
 from termweave.operators.measured import materialize
 from termweave.operators.scoring import LinearModel
-from termweave.sources.tables import Tables
+from termweave.sources.tables import SCHEMAS, Tables, read_stop_words, small_table
 from termweave.sources.versioned import VersionedFolder
 
+_ANALYZER = "stop_words array<string>, clean boolean, stem boolean, n_pairs int, n_triples int, min_count int"
+
 
-def save_model(model: LinearModel, location: str) -> None:
-    """Publish a model as the next version at ``location``. It stays invisible until both tables are written."""
+def save_model(model: LinearModel, analyzer: Analyzer, location: str) -> None:
+    """Publish a model and the analyzer it was trained with. It stays invisible until all of it is written."""
     spark = model.terms.rows.sparkSession
     published = VersionedFolder(spark, location)
-    model_id = F.lit(published.last_number() + 1).cast("long").alias("model_id")
-    header = spark.range(1, numPartitions=1).select(model_id, F.lit(model.intercept).alias("intercept"))
-    terms = model.terms.rows.select(model_id, "term", "idf", "coef")
-    published.write({"saved_models.parquet": header, "saved_terms.parquet": terms})
+    model_id = published.last_number() + 1
+    header = {"model_id": model_id, "intercept": model.intercept}
+    published.write(
+        {
+            "saved_models.parquet": small_table(spark, [header], SCHEMAS["saved_models"]),
+            "saved_terms.parquet": model.terms.rows.selectExpr(f"{model_id}L AS model_id", "term", "idf", "coef"),
+            "analyzer": small_table(spark, [asdict(analyzer) | {"stop_words": sorted(analyzer.stop_words)}], _ANALYZER),
+        }
+    )
 
 
 def read_model_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """The two tables from the output of :func:`save_model`, or from a data folder that holds them directly."""
+    """The intercepts and the terms."""
     published = VersionedFolder(spark, location).latest()
     tables = Tables(spark, published.path if published else location)
     return tables.read("saved_models"), tables.read("saved_terms")
 
 
 def load_model(spark: SparkSession, location: str) -> LinearModel:
-    """The newest model at ``location``, which is the one with the highest ``model_id``."""
+    """The newest model, which is the one with the highest ``model_id``."""
     models, terms = read_model_tables(spark, location)
     newest = models.orderBy(F.desc("model_id")).first()
     if newest is None:
         raise ValueError(f"{location} holds no model")
     own_terms = terms.where(F.col("model_id") == newest.model_id).drop("model_id")
     return LinearModel(materialize(own_terms), newest.intercept)
+
+
+def load_analyzer(spark: SparkSession, location: str) -> Analyzer:
+    """The analyzer that the model expects; for a data folder, the default one with that folder's stop words."""
+    published = VersionedFolder(spark, location)
+    if published.is_empty():
+        return Analyzer(read_stop_words(spark, Tables(spark, location).path("stop_words")))
+    saved = published.read("analyzer").first().asDict()
+    return Analyzer(**saved | {"stop_words": frozenset(saved["stop_words"])})

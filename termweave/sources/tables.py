@@ -1,9 +1,13 @@
 """The Parquet tables of a data folder, read in batch or as streams."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termweave.sources import paths
 
@@ -59,6 +63,11 @@ class Tables:
         source = f"{path[:-1]}[{path[-1]}]" if paths.is_file(self.spark, path) else path
         return self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
+    def stream_texts(self, name: str) -> DataFrame:
+        """As :meth:`stream`, but spread over the cluster if the table is a single file."""
+        rows, cores = self.stream(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, rows.columns[0]) if paths.is_file(self.spark, self.path(name)) else rows
+
 
 def spread(scan: DataFrame, key: str = "doc_id") -> DataFrame:
     """Repartition a scan only if fewer of its splits hold rows than the cluster has cores."""
@@ -70,6 +79,12 @@ def spread(scan: DataFrame, key: str = "doc_id") -> DataFrame:
     return scan if n_splits >= cores else scan.repartition(cores, key)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few rows of figures as a table, with the entries that the schema names."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table({name: [row[name] for row in rows] for name in columns.names}), columns)
+
+
 def read_stop_words(spark: SparkSession, path: str) -> frozenset[str]:
     """The words of a stop list, which every task gets a copy of."""
     rows = spark.read.schema(SCHEMAS["stop_words"]).parquet(path).dropna().take(MAX_STOP_WORDS + 1)

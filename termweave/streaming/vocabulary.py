@@ -17,9 +17,7 @@ class RunningVocabulary(UpsertJob):
     output_mode = "update"
 
     def __init__(self, files: DataFrame, analyzer: Analyzer, location: str):
-        # A micro-batch is often a few files, too few to occupy the cluster with their text.
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        docs = labeled(files).repartition(cores, "doc_id").select("label", "text")
+        docs = labeled(files).select("label", "text")
         frequencies = term_presence(with_terms(docs, analyzer)).groupBy("term").agg(
             F.expr("count_if(label = 1) AS df_pos"), F.expr("count_if(label = 0) AS df_neg")
         )

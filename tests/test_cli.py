@@ -60,7 +60,7 @@ def test_publish_then_score(spark, tmp_path, run):
 
 def test_commands_on_tables(spark, tmp_path, awkward_dir, run):
     tables = f"--files {awkward_dir}/train_files.parquet --uploads {awkward_dir}/file_uploads.parquet"
-    run(f"merge-uploads {tables} --output @corpus --vocabulary @vocabulary")
+    run(f"merge-uploads {tables} --output @corpus --vocabulary @vocabulary --compact")
     stored = StoredCorpus.at(spark, f"{tmp_path}/corpus").read()
     assert_matches_sql(stored, corpus_sql.MERGE_UPLOADS, awkward_dir)
     (profile,) = run("profile --corpus @corpus")

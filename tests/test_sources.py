@@ -6,7 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from termweave.sources import corpus, folders, paths
+from termweave.functions.analyzer import Analyzer
+from termweave.operators.measured import materialize
+from termweave.operators.scoring import LinearModel
+from termweave.sources import corpus, folders, models, paths
 from termweave.sources.predictions import read_prediction_lines, write_predictions
 from termweave.sources.versioned import VersionedFolder
 from tests.support import assert_same_rows, write_files
@@ -56,6 +59,16 @@ def test_predictions_are_written_verbatim_and_replace_earlier_ones(spark, tmp_pa
     assert read_prediction_lines(spark, location).where("line != ''").count() == 5
 
 
+@pytest.mark.parametrize("analyzer", [Analyzer(), Analyzer(frozenset(), stem=False, n_pairs=None)])
+def test_published_model_comes_back_with_its_analyzer(spark, tmp_path, analyzer):
+    terms = spark.createDataFrame([("fine", 1.5, 0.25), ("plain", 1.0, None)], "term string, idf double, coef double")
+    for intercept in (9.0, -0.5):
+        models.save_model(LinearModel(materialize(terms), intercept), analyzer, str(tmp_path))
+    newest = models.load_model(spark, str(tmp_path))
+    assert (newest.intercept, models.load_analyzer(spark, str(tmp_path))) == (-0.5, analyzer)
+    assert_same_rows(newest.terms.rows, terms)
+
+
 def test_stopped_write_leaves_the_previous_version(spark, tmp_path):
     output = VersionedFolder(spark, str(tmp_path))
 
