@@ -73,7 +73,7 @@ def spread(scan: DataFrame, key: str = "doc_id") -> DataFrame:
     """Repartition a scan only if fewer of its splits hold rows than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     n_splits = scan.rdd.getNumPartitions()
-    if n_splits >= cores > len(scan.inputFiles()):
+    if 0 < len(scan._jdf.inputFiles()) < cores <= n_splits:
         # A Parquet row group cannot be split, so the splits of a few large files may be mostly empty.
         n_splits = scan.select(F.spark_partition_id()).distinct().count()
     return scan if n_splits >= cores else scan.repartition(cores, key)

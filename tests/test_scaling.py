@@ -8,6 +8,7 @@ from termweave.operators import joins, ranking, selection
 from termweave.operators.matrix import term_postings
 from termweave.operators.measured import BROADCAST_SETTING, materialize
 from termweave.queries import corpus, scoring, text
+from termweave.sources.tables import spread
 from tests.support import assert_same_rows, sample_dir
 
 
@@ -111,6 +112,15 @@ def test_scoring_shuffles_one_row_per_document(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_only_a_scan_that_would_leave_cores_idle_is_repartitioned(spark, tmp_path, configure):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(50_000).toDF("doc_id")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/one_row_group")
+    rows.repartition(2 * cores).write.parquet(f"{tmp_path}/many_files")
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    assert "Exchange" in plan_of(spread(spark.read.parquet(f"{tmp_path}/one_row_group")))
+    assert "Exchange" not in plan_of(spread(spark.read.parquet(f"{tmp_path}/many_files")))
+
+
 def test_split_reads_no_text_and_filters_in_the_scan(spark):
     plan = plan_of(corpus.train_test_split(spark, sample_dir("sf0.001")))
     assert "ReadSchema: struct<doc_id:bigint,folder:string>" in plan

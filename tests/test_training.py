@@ -140,6 +140,10 @@ def test_cross_validation(spark, data_dir):
     assert_each(training.cross_validate(spark, data_dir), expected)
 
 
+def test_cross_validation_on_the_routes_for_large_tables(spark, awkward_dir, as_if_large):
+    test_cross_validation(spark, awkward_dir)
+
+
 def test_learning_curve(spark, data_dir):
     train, test = plain.split(plain.labeled_docs(data_dir))
     expected = {percent: plain.holdout([d for d in train if d.u < percent / 100], test) for percent in (10, 20, 40, 60)}
