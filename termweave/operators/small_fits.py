@@ -22,15 +22,20 @@ class SparseRows:
     def __init__(self, examples: pa.Table, width: int):
         self.n, self.width = len(examples), width
         self.sign = 2.0 * examples["label"].to_numpy() - 1
-        self.row = pc.list_parent_indices(examples["indices"].combine_chunks()).to_numpy()
+        self.lengths = pc.list_value_length(examples["indices"]).to_numpy()
         self.col = pc.list_flatten(examples["indices"]).to_numpy().astype(int)
         self.value = pc.list_flatten(examples["weights"]).to_numpy()
 
+    def row_sums(self, entries: np.ndarray) -> np.ndarray:
+        sums, filled = np.zeros(self.n), self.lengths > 0
+        sums[filled] = np.add.reduceat(entries, (self.lengths.cumsum() - self.lengths)[filled])
+        return sums
+
     def times(self, coefs: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.value * coefs[self.col], self.n)
+        return self.row_sums(self.value * coefs.take(self.col))
 
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.col, self.value * row_weights[self.row], self.width)
+        return np.bincount(self.col, self.value * row_weights.repeat(self.lengths), self.width)
 
     def standardize(self) -> np.ndarray:
         """Divide each column by its sample standard deviation, zero the constant ones, and return the factors."""
@@ -68,7 +73,7 @@ def solve_logistic(rows: SparseRows, reg: float) -> tuple[np.ndarray, float]:
 def solve_hinge(rows: SparseRows, reg: float) -> tuple[np.ndarray, float]:
     """Coefficients and intercept, by accelerated projected gradient steps on the smooth dual problem."""
     scale, sign = rows.standardize(), rows.sign
-    stiffness = np.bincount(rows.row, rows.value**2, rows.n) / (reg * rows.n)
+    stiffness = rows.row_sums(rows.value**2) / (reg * rows.n)
     stiffness = 2 * np.maximum(stiffness, max(stiffness.mean() / 100, 1e-3))
     alpha = ahead = margins = margins_ahead = np.zeros(rows.n)
     run = 0
