@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, St
 from termweave.sources.paths import shared_folder
 
 BROADCAST_SETTING = "spark.termweave.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
