@@ -79,23 +79,22 @@ class _Cutter:
         count = counts_of(keys)[np.searchsorted(keys, bucket)]
         first, stop, bucket, count = (column[count > 1] for column in (first, stop, bucket, count))
 
-        is_hot = count > self.hot_count
-        is_hot[is_hot] = _is_first(words.passages(first[is_hot], stop[is_hot]))
+        is_open = _is_first(words.passages(first, stop))
+        is_hot = is_open & (count > self.hot_count)
         if is_hot.any():
             singles = ranges(first[is_hot], (stop - first)[is_hot] - self.window + 1)
             first = np.concatenate([first[~is_hot], singles])
             stop = np.concatenate([stop[~is_hot], singles + self.window])
             bucket = np.concatenate([bucket[~is_hot], words.window_hashes(self.window)[singles]])
+            is_open = np.concatenate([is_open[~is_hot], _is_first(words.passages(singles, singles + self.window))])
             order = np.argsort(first)
-            first, stop, bucket = first[order], stop[order], bucket[order]
+            first, stop, bucket, is_open = (column[order] for column in (first, stop, bucket, is_open))
 
-        passages = words.passages(first, stop)
-        is_open = _is_first(passages)
+        sent = pa.array(words.passages(first[is_open], stop[is_open]), pa.binary())
         settled_first, settled_stop = _joined(words, first[~is_open], stop[~is_open])
         first, stop = np.concatenate([first[is_open], settled_first]), np.concatenate([stop[is_open], settled_stop])
         text = words.text_of[first]
         doc_id = docs["doc_id"].to_numpy()[text]
-        sent = pa.array(passages, pa.binary()).filter(is_open)
         return {
             "bucket": np.concatenate([bucket[is_open].view(np.int64), doc_id[len(sent) :]]),
             "doc_id": doc_id,
