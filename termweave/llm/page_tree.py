@@ -36,6 +36,8 @@ FURNITURE_WORDS = frozenset(
 )
 NAME_PARTS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No code point has over seven digits, and Python refuses to read a number of thousands.
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -58,7 +60,7 @@ class PageTree(HTMLParser):
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block = 0
-        self.feed(html)
+        self.feed(LONG_REFERENCE.sub(r"&#\1", html))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
