@@ -1,6 +1,6 @@
 """Quality rules whose cutoffs come with a guarantee on the share of good documents that they reject.
 
-Labelled documents are split in two. The *proposal* part suggests a cutoff for each rule. The *holdout* part then
+Labelled documents are split in two. The *proposal* part suggests rules and their cutoffs. The *holdout* part then
 tests, for each stratum, these cutoffs times a shrinking slack, from lenient to strict, and stops at the first that
 it cannot certify by an exact binomial test. Testing in a fixed sequence costs no confidence, and a Bonferroni
 correction covers the strata ("Learn then Test", Angelopoulos et al. 2021). The guarantee takes the labelled
@@ -149,20 +149,29 @@ def _certify(n_good: int, n_lost: list[int], risk: float, level: float) -> Colum
 
 
 def _propose(labelled: DataFrame) -> dict[str, float]:
-    """For each rule that helps, the middle one of its most gainful cutoffs. Collects one histogram per rule."""
-    bins = F.array(*(F.ceil(F.expr(share) * N_BINS) for share in RULES.values()))
+    """Add rule after rule, each time the one that gains most on the documents that are still kept."""
+    cutoffs: dict[str, float] = {}
+    while unused := [name for name in RULES if name not in cutoffs]:
+        gains = _gains(labelled.where(_severity(cutoffs) <= 1), unused)
+        if gains.max() < MIN_GAIN:
+            break
+        # The middle of the widest range of equally good cutoffs leaves most room on both sides.
+        is_best = gains == gains.max()
+        rule = is_best.sum(axis=1).argmax()
+        best = np.flatnonzero(is_best[rule]) + 1
+        cutoffs[unused[rule]] = float(best[len(best) // 2] / N_BINS)
+    return cutoffs
+
+
+def _gains(labelled: DataFrame, rules: list[str]) -> np.ndarray:
+    """For each rule and each cutoff from one bin up, the worth of what it rejects. Collects one histogram per rule."""
+    bins = F.array(*(F.ceil(F.expr(RULES[name]) * N_BINS) for name in rules))
     worth = F.when(F.col("is_good"), -COST_OF_GOOD).otherwise(1)
     histogram = labelled.select(F.posexplode(bins), "is_good").groupBy("pos", "col").agg(F.sum(worth))
-    in_bin = np.zeros((len(RULES), N_BINS + 1), np.int64)
+    in_bin = np.zeros((len(rules), N_BINS + 1), np.int64)
     for rule, number, total in histogram.collect():
         in_bin[rule, number] = total
-    cutoffs = {}
-    for name, totals in zip(RULES, in_bin):
-        gain = (totals.sum() - np.cumsum(totals))[1:]
-        best = np.flatnonzero(gain == gain.max()) + 1
-        if gain.max() >= MIN_GAIN:
-            cutoffs[name] = float(best[len(best) // 2] / N_BINS)
-    return cutoffs
+    return (in_bin.sum(axis=1, keepdims=True) - in_bin.cumsum(axis=1))[:, 1:]
 
 
 def _severity(cutoffs: Mapping[str, float]) -> Column:
