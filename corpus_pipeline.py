@@ -12,11 +12,10 @@ from termweave.llm.decontamination import find_leaks, without_leaks
 from termweave.llm.jaccard import jaccard_components, keep_one_per_component
 from termweave.llm.packing import pack_documents
 from termweave.llm.quality import calibrate, measure_quality
-from termweave.llm.queries import read_table, tokenizer_path
+from termweave.llm.queries import read_table, spread, tokenizer_path
 from termweave.llm.substrings import remove_repeats
 from termweave.operators.measured import checkpoint
 from termweave.sources.paths import scratch_path
-from termweave.sources.tables import spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

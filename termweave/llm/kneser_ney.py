@@ -73,10 +73,9 @@ def fit_class_models(examples: DataFrame, max_words: int = 300_000, max_pairs: i
     counted = map_batches(examples.select("text", "label"), _count_pairs, "pair long, n long, n_positive long")
     pairs = counted.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_positive").alias("n_positive"))
     # A word's continuation count is its number of distinct pairs, each split between the classes as its uses are.
-    levels = f"""inline(array(
-        named_struct('is_pair', true, 'key', pair, 'n', n, 'n_positive', double(n_positive), 'n_uses', n),
-        named_struct('is_pair', false, 'key', pair & {(1 << 32) - 1}, 'n', 1L, 'n_positive', n_positive / n, 'n_uses', n)
-    ))"""
+    word = f"pair & {(1 << 32) - 1}"
+    levels = f"""stack(2, true, pair, n, double(n_positive), n, false, {word}, 1L, n_positive / n, n)
+                 AS (is_pair, key, n, n_positive, n_uses)"""
     entries = pairs.selectExpr(levels).where(f"NOT is_pair OR n >= {MIN_COUNT}").groupBy("is_pair", "key")
     counts = materialize(
         entries.agg(*(F.sum(name).alias(name) for name in ("n", "n_positive", "n_uses"))),

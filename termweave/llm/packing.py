@@ -62,7 +62,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of :func:`pack_documents`: its ``ids``, and its ``doc_ids`` with their ``offsets``."""
+    """One row per ``sequence_id`` of :func:`pack_documents`: its ``ids``, ``doc_ids`` and their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")

@@ -16,7 +16,6 @@ from termweave.llm.substrings import remove_repeats
 from termweave.llm.toxicity import fit_toxicity
 from termweave.llm.url_rules import ALLOW, BLOCK, judge_urls, mine_rules, rule_list
 from termweave.operators.measured import checkpoint
-from termweave.sources.tables import spread
 
 # The standing decisions on hosts and paths, which go before anything that is learned.
 LISTED_URL_RULES = (
@@ -33,6 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(scan: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Deal a table out to all cores if it has too few files and row groups to keep them busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_wide = len(scan.inputFiles()) >= cores or scan.select(F.spark_partition_id()).distinct().count() >= cores
+    return scan if is_wide else scan.repartition(cores, key)
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The tokenizer for packing, in this folder or else in the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -96,7 +102,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its toxicity score and predicted label, learned without the fifth of the labels that is held out."""
+    """Per document: its toxicity score and predicted label, learned without a held-out fifth of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _documents(spark, data_dir)
     scored = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)

@@ -37,7 +37,7 @@ ALIASES = {
 
 @dataclass(frozen=True)
 class Costs:
-    """The price of joining a turn to the message before it, adding an empty message, and changing or guessing a role."""
+    """The price of joining a turn to the last message, adding an empty message, and changing or guessing a role."""
 
     merge: float = 1.0
     insert: float = 2.0

@@ -74,7 +74,7 @@ def mine_rules(
     baskets = lookup(uses.where("is_unwanted"), frequent, ["token"]).groupBy("url").agg(telling["token"].alias("items"))
     itemsets = _frequent_itemsets(materialize(baskets), least).where(F.size("items") <= max_length)
 
-    members = itemsets.select(F.array_join(F.sort_array("items"), " ").alias("tokens"), F.explode("items").alias("token"))
+    members = itemsets.selectExpr("array_join(sort_array(items), ' ') AS tokens", "explode(items) AS token")
     rarest = F.min_by("token", F.struct("n_urls", "token")).alias("token")
     candidates = lookup(members, frequent, ["token"]).groupBy("tokens").agg(rarest)
     counted = _tally(_matches(examples.rows.drop("present"), candidates).groupBy("tokens", "token")).drop("n_urls")
@@ -94,7 +94,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     urls = pages.select(F.col("url").cast("string")).dropna()
     strongest = F.min(F.struct(-F.col("confidence"), F.length("tokens"), "tokens", "confidence"))
     by_tokens = _matches(urls, mined).groupBy("url").agg(strongest.alias("best"))
-    decisions = _longest_listed(urls, listed).join(by_tokens.select("url", "best.tokens", "best.confidence"), "url", "full")
+    by_tokens = by_tokens.select("url", "best.tokens", "best.confidence")
+    decisions = _longest_listed(urls, listed).join(by_tokens, "url", "full")
 
     rows = pages.select(F.col("url").cast("string"), F.struct("*").alias("row"))
     added = {
