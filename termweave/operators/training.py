@@ -1,7 +1,7 @@
 """Linear classifiers on sparse examples, fitted by Spark ML."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -9,24 +9,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import DenseMatrix, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termweave.functions.statistics import predicted_class
-from termweave.operators import small_fits
 from termweave.operators.labels import require_both_classes
-from termweave.operators.small_fits import SparseRows, solve_hinge
 from termweave.sources.paths import scratch_path
 
 REGULARIZATION = 0.01
-# The solvers broadcast the coefficients at every step and keep twenty more vectors of that width.
-MAX_WIDTH = 4_000_000
+# The smoothed hinge lies above the true one by at most ln(2) over this, and only near its kink.
+HINGE_SHARPNESS = 64
 # A solver step takes milliseconds per million entries, so smaller tasks would be all overhead.
 ENTRIES_PER_TASK = 1_000_000
-CONCURRENT_FITS = 8
+CONCURRENCY_SETTING = "spark.termweave.concurrentFits"
+DEFAULT_CONCURRENT_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,16 @@ class Hyperplane:
 
     def predict(self, features: str = "features") -> Column:
         """The class of each sparse vector in a column."""
+        return predicted_class(self.margin(features))
+
+    def margin(self, features: str = "features") -> Column:
         coefs, vector = self.coefs, F.unwrap_udt(features)
 
         def dot(indices: pa.Array, values: pa.Array) -> pa.Array:
             products = coefs[indices.flatten().to_numpy()] * values.flatten().to_numpy()
             return pa.array(np.bincount(pc.list_parent_indices(indices), products, len(indices)), pa.float64())
 
-        return predicted_class(F.arrow_udf(dot, "double")(vector["indices"], vector["values"]) + self.intercept)
+        return F.arrow_udf(dot, "double")(vector["indices"], vector["values"]) + self.intercept
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``(feature, coef)`` for every feature, with the intercept as feature -1."""
@@ -60,13 +63,10 @@ class Examples:
     width: int
     train_sizes: Sequence[int]
     test_sizes: Sequence[int]
-    n_entries: int
 
     @classmethod
     def of(cls, vectors: DataFrame, width: int) -> "Examples":
         """Store rows of ``label, is_train, indices, weights``. Fails unless the training side has both classes."""
-        if width > MAX_WIDTH:
-            raise ValueError(f"{width} features are too many for one model; select at most {MAX_WIDTH}")
         width = max(width, 1)
         rows = store_vectors(vectors.withColumn("n_entries", F.size("indices") + 1), F.lit(width))
         counts = rows.groupBy("is_train", "label").agg(F.count("*"), F.sum("n_entries")).collect()
@@ -75,7 +75,7 @@ class Examples:
             sizes[is_train][label] = n_examples
         require_both_classes(dict(zip(("n_neg", "n_pos"), sizes[True])))
         n_entries = sum(row[-1] for row in counts)
-        return cls(rows.coalesce(n_tasks(n_entries)), width, sizes[True], sizes[False], n_entries)
+        return cls(rows.coalesce(n_tasks(n_entries)), width, sizes[True], sizes[False])
 
     @property
     def train(self) -> DataFrame:
@@ -127,19 +127,27 @@ def train_logistic(examples: Examples, reg: float = REGULARIZATION) -> Hyperplan
 
 
 def train_linear_svm(examples: Examples, reg: float = REGULARIZATION) -> Hyperplane:
-    """As :func:`fit_logistic`, with the hinge loss. Small sets, on which ``LinearSVC`` stalls, are solved exactly."""
-    if examples.n_entries > small_fits.MAX_ENTRIES:
-        model = LinearSVC(regParam=reg, maxIter=100).fit(examples.train)
-        return Hyperplane(model.coefficients.toArray(), model.intercept)
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        yield pa.record_batch({"coef": np.append(*solve_hinge(SparseRows(table, table["size"][0].as_py()), reg))})
+    """As :func:`fit_logistic`, with the hinge loss.
 
-    vectors = examples.train.select("label", F.unwrap_udt("features").alias("vector"))
-    rows = vectors.selectExpr("label", "vector.size", "vector.indices", "vector.values AS weights").coalesce(1)
-    solution = rows.mapInArrow(solve, "coef double").toArrow()["coef"].to_numpy()
-    return Hyperplane(solution[:-1], float(solution[-1]))
+    With more features than examples, ``LinearSVC`` stalls on the hinge's kinks, several points of accuracy away from
+    the optimum. The smooth hinge ``ln(1 + exp(s * (1 - y * margin))) / s`` has no kinks. It is the logistic loss of
+    ``s`` times the model with one more feature, ``-y``, whose coefficient is held at ``s``.
+    """
+    sided = examples.train.withColumn("against", F.expr("1D - 2 * label"))
+    rows = VectorAssembler(inputCols=["features", "against"], outputCol="extended").transform(sided)
+    lower, upper = (
+        DenseMatrix(1, examples.width + 1, np.append(np.full(examples.width, bound), HINGE_SHARPNESS))
+        for bound in (-np.inf, np.inf)
+    )
+    model = LogisticRegression(
+        featuresCol="extended",
+        family="binomial",
+        regParam=reg / HINGE_SHARPNESS,
+        maxIter=200,
+        lowerBoundsOnCoefficients=lower,
+        upperBoundsOnCoefficients=upper,
+    ).fit(rows)
+    return Hyperplane(model.coefficients.toArray()[:-1] / HINGE_SHARPNESS, model.intercept / HINGE_SHARPNESS)
 
 
 def train_naive_bayes(examples: Examples) -> Hyperplane:
@@ -157,6 +165,6 @@ def guess_majority(examples: Examples) -> Hyperplane:
 
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run several fits side by side, so that one's tasks fill the cluster while another's solver takes its step."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENT_FITS)))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [fit.result() for fit in running]
