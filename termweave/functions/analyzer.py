@@ -1,6 +1,6 @@
 """From raw text to the stems, phrases and terms that the classifier works with."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from termweave.functions import porter
 from termweave.functions.statistics import triple_chi2
 from termweave.functions.stem_batch import Grams, StemBatch
-from termweave.functions.text import blank_non_words, or_empty
+from termweave.functions.text import blank_non_words, normalize_text, or_empty
 
 # English function words, then the pieces that cleaning leaves of contractions.
 ENGLISH_STOP_WORDS = frozenset(
@@ -69,15 +69,7 @@ class Analyzer:
 
     def triples(self, text: Column | str) -> Column:
         """``array<struct<w1, w2, w3, n123, chi2>>``: the kept triples, best first to nine significant digits."""
-        counted = self._per_document(text, partial(_triples, min_count=self.min_count), _TRIPLES_TYPE)
-        fields = ("w1", "w2", "w3", "n123")
-        scored = F.transform(
-            counted, lambda t: F.struct(*(t[name].alias(name) for name in fields), triple_chi2(t).alias("chi2"))
-        )
-        keyed = F.transform(
-            scored, lambda t: F.struct(-F.format_string("%.8e", t["chi2"]).cast("double"), t.alias("triple"))
-        )
-        return F.slice(F.sort_array(keyed), 1, self.n_triples)["triple"]
+        return self._best_triples(self._per_document(text, partial(_triples, min_count=self.min_count), _TRIPLES_TYPE))
 
     def ngrams(self, text: Column | str, lengths: tuple[int, ...]) -> Column:
         """``map<string, int>``: every run of stems of these lengths, with its count."""
@@ -85,15 +77,10 @@ class Analyzer:
 
     def terms(self, text: Column | str) -> Column:
         """``map<string, int>``: every stem with its count, and each kept pair and triple with a count of one."""
-        terms = self._per_document(
-            text, partial(_terms, limit=self.n_pairs, min_count=self.min_count), "map<string, int>"
-        )
-        if not self.n_triples:
-            return terms
-        phrases = F.transform(
-            self.triples(text), lambda t: F.struct(F.concat_ws(" ", t["w1"], t["w2"], t["w3"]), F.lit(1))
-        )
-        return F.map_concat(terms, F.map_from_entries(phrases))
+        return terms_under_each([self], text)[0]
+
+    def _normalized(self, text: Column | str) -> Column:
+        return normalize_text(or_empty(blank_non_words(text) if self.clean else text))
 
     def _per_document(self, text: Column | str, extract: Callable[[StemBatch], pa.Array], result: str) -> Column:
         stop_words, stem = self.stop_words, self.stem
@@ -101,7 +88,45 @@ class Analyzer:
         def analyze(texts: pa.Array) -> pa.Array:
             return extract(StemBatch(texts, stop_words, stem))
 
-        return F.arrow_udf(analyze, result)(or_empty(blank_non_words(text) if self.clean else text))
+        return F.arrow_udf(analyze, result)(self._normalized(text))
+
+    def _best_triples(self, counted: Column) -> Column:
+        fields = ("w1", "w2", "w3", "n123")
+        scored = F.transform(
+            counted, lambda t: F.struct(*(t[name].alias(name) for name in fields), triple_chi2(t).alias("chi2"))
+        )
+        keyed = F.transform(
+            scored, lambda t: F.struct(-F.format_string("%.8e", t["chi2"]).cast("double"), t.alias("triple"))
+        )
+        return F.slice(F.sort_array(keyed), 1, self.n_triples)["triple"]
+
+    def _with_triples(self, terms: Column, counted: Column) -> Column:
+        phrases = F.transform(
+            self._best_triples(counted), lambda t: F.struct(F.concat_ws(" ", t["w1"], t["w2"], t["w3"]), F.lit(1))
+        )
+        return F.map_concat(terms, F.map_from_entries(phrases))
+
+
+def terms_under_each(analyzers: Sequence[Analyzer], text: Column | str) -> list[Column]:
+    """The :meth:`Analyzer.terms` of several analyzers from one pass, in which those with the same stems share them."""
+    readings = {each.clean: each._normalized(text) for each in analyzers}
+    cleanings = list(readings)
+
+    def analyze(*texts: pa.Array) -> pa.Array:
+        kinds = [(cleanings.index(each.clean), each.stop_words, each.stem) for each in analyzers]
+        batches = {kind: StemBatch(texts[kind[0]], *kind[1:]) for kind in set(kinds)}
+        shares = [(each, batches[kind]) for each, kind in zip(analyzers, kinds)]
+        terms = [_terms(batch, each.n_pairs, each.min_count) for each, batch in shares]
+        triples = [_triples(batch, each.min_count) for each, batch in shares if each.n_triples]
+        return pa.StructArray.from_arrays(terms + triples, list(fields))
+
+    fields = {f"terms{i}": "map<string, int>" for i in range(len(analyzers))}
+    fields |= {f"triples{i}": _TRIPLES_TYPE for i, each in enumerate(analyzers) if each.n_triples}
+    found = F.arrow_udf(analyze, ", ".join(map(" ".join, fields.items())))(*readings.values())
+    return [
+        each._with_triples(found[f"terms{i}"], found[f"triples{i}"]) if each.n_triples else found[f"terms{i}"]
+        for i, each in enumerate(analyzers)
+    ]
 
 
 def porter_stem(word: Column | str) -> Column:

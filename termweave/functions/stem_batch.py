@@ -12,22 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from termweave.functions import porter
-from termweave.functions.text import SENTENCE_MARKS
-
-
-def _normalize(texts: pa.Array) -> pa.Array:
-    """Lower-case and delete sentence marks. Arrow's own lower-casing misses the special cases of Unicode."""
-    texts = pa.array([text.lower() for text in texts.to_numpy(zero_copy_only=False)], pa.string())
-    for mark in SENTENCE_MARKS:
-        texts = pc.replace_substring(texts, mark, "")
-    return texts
 
 
 class StemBatch:
-    """The stems of a batch of texts, laid end to end. ``doc`` and ``code`` have one entry per position."""
+    """The stems of a batch of normalised texts, end to end. ``doc`` and ``code`` have one entry per position."""
 
     def __init__(self, texts: pa.Array, stop_words: Iterable[str], stem: bool):
-        pieces = pc.ascii_split_whitespace(_normalize(texts))
+        pieces = pc.ascii_split_whitespace(texts)
         words = pieces.flatten().dictionary_encode()
         dropped = pc.is_in(words.dictionary, pa.array(["", *stop_words]))
         stems = pc.if_else(dropped, None, porter.stem(words.dictionary) if stem else words.dictionary)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.operators.analysis import term_counts_with_empty
-from termweave.operators.joins import lookup
+from termweave.operators.joins import lookup, sized_hint
 from termweave.operators.matrix import coo_to_vectors
 from termweave.operators.measured import Measured, materialize
 from termweave.operators.selection import N_FEATURES, chi2_scores, select_top_features
@@ -18,22 +18,29 @@ class Features:
     """The vocabulary and the selection fitted on a corpus's training side.
 
     Attributes:
-        docs: ``doc_id``, ``label``, ``is_train``, ``terms`` and ``norm`` of the documents of both sides.
+        docs: ``doc_id``, ``label``, ``is_train`` and ``terms`` of the documents of both sides.
+        norms: the ``norm`` of each document's weights over the whole vocabulary.
+        hot_terms: the terms that are too frequent to be shuffled by.
         vocabulary: every training term with its ``idf`` and ``chi2``.
         selected: the best of these terms, numbered in the column ``feature``.
-        by: columns that divide all three into groups, each fitted on its own.
+        by: columns that divide all of these into groups, each fitted on its own.
     """
 
     docs: DataFrame
+    norms: Measured
+    hot_terms: DataFrame
     vocabulary: Measured
     selected: Measured
     by: tuple[str, ...]
 
     @classmethod
-    def of(cls, docs: DataFrame, scores: DataFrame, k: int, by: tuple[str, ...]) -> "Features":
+    def of(
+        cls, docs: DataFrame, norms: Measured, hot_terms: DataFrame, scores: DataFrame, k: int, by: tuple[str, ...]
+    ) -> "Features":
         """Store the scored terms and select the best ``k``."""
         vocabulary = materialize(scores.select(*by, "term", "idf", "chi2", "merit"), chi2=F.sum("chi2"))
-        return cls(docs, vocabulary, materialize(select_top_features(vocabulary, k, by=by), chi2=F.sum("chi2")), by)
+        selected = materialize(select_top_features(vocabulary, k, by=by), chi2=F.sum("chi2"))
+        return cls(docs, norms, hot_terms, vocabulary, selected, by)
 
     @property
     def figures(self) -> dict[str, int | float]:
@@ -50,12 +57,16 @@ class Features:
 
         The weights are not normalised again: they keep the norm over the whole vocabulary.
         """
-        cells = lookup(term_counts_with_empty(self.docs), self.selected, [*self.by, "term"], "left")
-        kept = cells.where("feature IS NOT NULL OR is_first").withColumn("weight", F.expr("tf * idf / norm"))
-        return coo_to_vectors(kept, [*self.by, "doc_id", "label", "is_train"], "feature")
+        # All documents without terms share the null term.
+        hot = self.hot_terms.withColumn("term", F.expr("explode(array(term, NULL))"))
+        cells = lookup(term_counts_with_empty(self.docs), self.selected, [*self.by, "term"], "left", hot)
+        kept = cells.where("feature IS NOT NULL OR is_first").withColumn("weight", F.expr("tf * idf"))
+        vectors = coo_to_vectors(kept, [*self.by, "doc_id", "label", "is_train"], "feature")
+        normed = vectors.join(sized_hint(self.norms), [*self.by, "doc_id"], "left")
+        return normed.withColumn("weights", F.expr("transform(weights, weight -> weight / norm)")).drop("norm")
 
 
 def fit_features(corpus: Corpus, k: int = N_FEATURES) -> Features:
     """Weight, score and select terms."""
     scores = chi2_scores(corpus)
-    return Features.of(corpus.normed_docs, scores, k, corpus.by)
+    return Features.of(corpus.docs, corpus.norms, corpus.hot_terms, scores, k, corpus.by)

@@ -13,13 +13,16 @@ PROBE_FRACTION = 0.01
 ROSTER_BLOCK = 1000
 
 
-def lookup(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts`` to a table with one row per key, as an inner, left, semi or anti join.
-
-    A small table is broadcast. Otherwise a sample finds the hot keys, those in at least one of every
-    :data:`MAX_HOT_KEYS` facts. Their facts stay in place and meet a broadcast of just those keys, while the long
-    tail is shuffled and spreads evenly. The sample picks the route and never changes the result. On that route
-    ``facts`` is read three times, so pass anything costly through :func:`reusable` first.
+def lookup(
+    facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
+    """Join ``facts`` to a table with few rows per key, as an inner, left, semi or anti join.
+
+    A small table is broadcast. Otherwise the facts of the hot keys, those in at least one of every
+    :data:`MAX_HOT_KEYS` facts, stay in place and meet a broadcast of just those keys, while the long tail is shuffled
+    and spreads evenly. Unless the ``hot`` keys are known from :func:`hot_keys`, a sample finds them. They pick the
+    route and never change the result. On that route ``facts`` is read two or three times, so pass anything costly
+    through :func:`reusable` first.
     """
     keys = list(on)
     if table.is_small:
@@ -27,16 +30,26 @@ def lookup(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inn
 
     # Hashing the keys as text lets both sides agree even where their number types differ.
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    sampled = facts.sample(PROBE_FRACTION, seed=0).groupBy(fingerprint.alias("_hot")).count()
-    uses = materialize(sampled, most=F.max("count"), limit=F.greatest(F.sum("count") / MAX_HOT_KEYS, F.lit(1)))
-    if (uses.totals["most"] or 0) <= uses.totals["limit"]:
-        return facts.join(sized_hint(table), keys, how)
+    if hot is None:
+        sampled = facts.sample(PROBE_FRACTION, seed=0).groupBy(fingerprint.alias("_hot")).count()
+        uses = materialize(sampled, most=F.max("count"), count=F.sum("count"))
+        if (uses.totals["most"] or 0) <= _hot_limit(uses, "count"):
+            return facts.join(sized_hint(table), keys, how)
+        fingerprints = hot_keys(uses, "count").select("_hot")
+    else:
+        fingerprints = hot.select(fingerprint.alias("_hot"))
+
+    def among_hot(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.join(F.broadcast(fingerprints), fingerprint == F.col("_hot"), kind)
+
+    head = materialize(among_hot(table.rows, "left_semi"))
+    hot_facts = among_hot(facts, "left_semi").join(sized_hint(head), keys, how)
+    return hot_facts.unionByName(among_hot(facts, "left_anti").join(sized_hint(table), keys, how))
 
-    hot = F.broadcast(uses.rows.where(F.col("count") > uses.totals["limit"]).select("_hot"))
-    is_hot = fingerprint == F.col("_hot")
-    head = materialize(table.rows.join(hot, is_hot, "left_semi"))
-    hot_facts = facts.join(hot, is_hot, "left_semi").join(sized_hint(head), keys, how)
-    return hot_facts.unionByName(facts.join(hot, is_hot, "left_anti").join(sized_hint(table), keys, how))
+
+def hot_keys(counts: Measured, uses: str) -> DataFrame:
+    """The at most :data:`MAX_HOT_KEYS` rows with the most ``uses``, a column that was totalled under its own name."""
+    return counts.rows.where(F.col(uses) > _hot_limit(counts, uses))
 
 
 def sized_hint(table: Measured) -> DataFrame:
@@ -67,5 +80,9 @@ def with_roster(rows: DataFrame, members: Measured, member: Column) -> DataFrame
     return lookup(per_block, replace(members, rows=blocks), ["block"])
 
 
+def _hot_limit(counts: Measured, uses: str) -> float:
+    return max((counts.totals[uses] or 0) / MAX_HOT_KEYS, 1)
+
+
 def _n_blocks(members: Measured) -> int:
     return members.n_rows // ROSTER_BLOCK + 1

@@ -69,22 +69,21 @@ def select_top_features(
 
 def selection_report(scores: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """For each selection size ``k``, how many terms and pairs it keeps and its share of the chi-squared mass."""
-
-    def mass(kept: Column) -> Column:
-        return F.coalesce(F.sum(F.when(kept, F.col("chi2"))), F.lit(0.0))
+    stored = materialize(scores.select("term", "chi2", "merit"), chi2=F.sum("chi2"))
 
     def selection(k: int) -> Column:
         kept = F.col("place") < k
         return F.struct(
             F.lit(k).alias("k"),
-            F.count("*").alias("n_total"),
-            mass(F.lit(True)).alias("chi2_total"),
+            F.lit(stored.n_rows).cast("long").alias("n_total"),
+            F.lit(stored.totals["chi2"] or 0.0).alias("chi2_total"),
             F.count_if(kept).alias("n_selected"),
-            mass(kept).alias("chi2_selected"),
+            F.coalesce(F.sum(F.when(kept, F.col("chi2"))), F.lit(0.0)).alias("chi2_selected"),
             F.count_if(kept & F.col("term").contains(" ")).alias("n_pairs"),
         )
 
-    placed = number_rows(scores.select("term", "chi2", "merit"), best_first(), "place")
+    contenders = _contenders(stored.rows, max(sizes), by=())[0] if stored.n_rows > SORTED_OUTRIGHT else stored.rows
+    placed = number_rows(contenders, best_first(), "place")
     report = placed.agg(F.array(*map(selection, sizes)).alias("selections")).select(F.inline("selections"))
     return report.withColumn("share", F.try_divide("chi2_selected", "chi2_total"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.statistics import smoothed_idf
 from termweave.operators.analysis import term_counts
-from termweave.operators.joins import lookup, reusable, sized_hint
+from termweave.operators.joins import hot_keys, lookup, reusable, sized_hint
 from termweave.operators.labels import class_counts, group_class_sizes, with_class_sizes
 from termweave.operators.measured import Measured, materialize
 
@@ -55,21 +55,29 @@ class Corpus:
         """``(term, df)`` of the training terms that occur in more than one document, a small part of all terms."""
         terms = term_counts(self.docs).groupBy(*self.by, "term")
         frequencies = terms.agg(F.count_if("is_train").alias("df"), F.count("*").alias("n_holders"))
-        return materialize(frequencies.where("df > 0 AND n_holders > 1").drop("n_holders"))
+        return materialize(frequencies.where("df > 0 AND n_holders > 1").drop("n_holders"), df=F.sum("df"))
+
+    @property
+    def hot_terms(self) -> DataFrame:
+        """The terms that are too frequent to be shuffled by."""
+        return hot_keys(self.shared_terms, "df")
 
     @cached_property
-    def normed_docs(self) -> DataFrame:
-        """The documents with the ``norm`` of their TF-IDF vector. The sums shuffle one row per document."""
+    def norms(self) -> Measured:
+        """The ``norm`` of each document's TF-IDF vector. The sums shuffle one row per document."""
         per_document = self.raw_weights(self.docs).groupBy(*self.by, "doc_id")
-        norms = materialize(per_document.agg(F.expr("sqrt(sum(weight * weight)) AS norm")))
-        return reusable(self.docs.join(sized_hint(norms), [*self.by, "doc_id"], "left"), norms)
+        return materialize(per_document.agg(F.expr("sqrt(sum(weight * weight)) AS norm")))
+
+    @property
+    def normed_docs(self) -> DataFrame:
+        return self.docs.join(sized_hint(self.norms), [*self.by, "doc_id"], "left")
 
     def raw_weights(self, docs: DataFrame) -> DataFrame:
         """Unfold this corpus's documents to terms with ``tf * idf`` as ``weight``, null if training never saw one.
 
         A term that no other document shares needs no lookup: its ``df`` is 1 on the training side and else 0.
         """
-        rows = lookup(term_counts(docs), self.shared_terms, [*self.by, "term"], "left")
+        rows = lookup(term_counts(docs), self.shared_terms, [*self.by, "term"], "left", self.hot_terms)
         return rows.withColumn("weight", F.col("tf") * corpus_idf(F.expr("coalesce(df, if(is_train, 1, NULL))")))
 
 
