@@ -52,7 +52,7 @@ def tally(parsed: DataFrame) -> DataFrame:
 
 
 def with_labels(tallies: DataFrame, truth: DataFrame) -> DataFrame:
-    """Add each name's true ``label``, null for an unknown name."""
+    """Add each name's true ``label``, null for an unknown name. The grades below start from such ``labelled`` rows."""
     return tallies.join(truth.select("name", "label"), "name", "left")
 
 
@@ -60,9 +60,9 @@ def truth_size(truth: DataFrame) -> Column:
     return truth.select(F.count("*")).scalar()
 
 
-def line_counts(tallies: DataFrame, truth: DataFrame) -> DataFrame:
+def line_counts(labelled: DataFrame) -> DataFrame:
     """Per submission, its lines and how many are malformed, unknown, repeated and correct."""
-    return with_labels(tallies, truth).groupBy("submission_id").agg(
+    return labelled.groupBy("submission_id").agg(
         F.expr("sum(n_lines) AS n_lines"),
         F.expr("sum(n_lines - n_numbers) AS n_malformed"),
         F.expr("sum(if(label IS NULL, n_lines, 0)) AS n_unknown"),
@@ -71,16 +71,16 @@ def line_counts(tallies: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
-def grade_accuracy(tallies: DataFrame, truth: DataFrame) -> DataFrame:
+def grade_accuracy(labelled: DataFrame, truth: DataFrame) -> DataFrame:
     """Correct lines over truth names. A missing name is wrong, and a repeated one counts each time."""
-    counts = line_counts(tallies, truth)
+    counts = line_counts(labelled)
     sized = counts.select("submission_id", truth_size(truth).alias("n_truth"), *counts.columns[1:])
     return sized.withColumn("accuracy", F.try_divide("n_correct", "n_truth"))
 
 
-def unknown_predictions(tallies: DataFrame, truth: DataFrame) -> DataFrame:
+def unknown_predictions(labelled: DataFrame) -> DataFrame:
     """``(submission_id, name, n_lines, first_line_no)`` for the predicted names that the truth does not know."""
-    unknown = tallies.where("name IS NOT NULL").join(truth, "name", "left_anti")
+    unknown = labelled.where("name IS NOT NULL AND label IS NULL")
     return unknown.select("submission_id", "name", "n_lines", "first_line_no")
 
 

@@ -24,12 +24,12 @@ def read_predictions(lines: DataFrame, quarantine: str) -> DataFrame:
 def grade_submissions(lines: DataFrame, truth: DataFrame, location: str) -> DataFrame:
     """Store the tables ``grades``, ``unknown`` (names) and ``malformed`` (lines), and return the grades."""
     parsed, truth = _parse(lines), checkpoint(truth)
-    tallies = grading.tally(parsed)
+    labelled = checkpoint(grading.with_labels(grading.tally(parsed), truth))
     output = VersionedFolder(lines.sparkSession, location)
     output.write(
         {
-            "grades": grading.grade_accuracy(tallies, truth),
-            "unknown": grading.unknown_predictions(tallies, truth),
+            "grades": grading.grade_accuracy(labelled, truth),
+            "unknown": grading.unknown_predictions(labelled),
             "malformed": grading.malformed_lines(parsed),
         }
     )

@@ -29,7 +29,7 @@ def grade_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted names that the truth does not know."""
     inputs = Inputs(spark, data_dir)
-    return grading.unknown_predictions(inputs.tallies(), inputs.truth())
+    return grading.unknown_predictions(grading.with_labels(inputs.tallies(), inputs.truth()))
 
 
 def missing_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

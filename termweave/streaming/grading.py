@@ -23,7 +23,7 @@ class RunningGrades(UpsertJob):
         self.truth = materialize(truth)
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
-        counts = grading.line_counts(grading.tally(batch), sized_hint(self.truth))
+        counts = grading.line_counts(grading.with_labels(grading.tally(batch), sized_hint(self.truth)))
         return self.add_to_stored(counts.select("submission_id", "n_lines", "n_correct"))
 
     def result(self) -> DataFrame:
