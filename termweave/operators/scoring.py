@@ -19,11 +19,12 @@ class LinearModel:
     """A classifier over TF-IDF weights.
 
     ``terms`` holds ``(term, idf, coef)`` for the whole vocabulary. Unselected terms have a null ``coef`` but stay,
-    because they count in a document's norm.
+    because they count in a document's norm. Only a saved model has a ``model_id``.
     """
 
     terms: Measured
     intercept: float
+    model_id: int | None = None
 
 
 def predict(docs: DataFrame, model: LinearModel) -> DataFrame:

@@ -11,7 +11,7 @@ from termweave.operators.matrix import usable_cells
 from termweave.operators.scoring import LinearModel
 from termweave.operators.tfidf import Corpus
 from termweave.plans.classifier import Settings, analyze
-from termweave.sources.models import load_model
+from termweave.sources.models import load_model, pin_model
 from termweave.sources.tables import Tables, read_stop_words
 
 
@@ -46,6 +46,10 @@ class Inputs(Tables):
     def model(self) -> LinearModel:
         return load_model(self.spark, self.folder)
 
+    def pinned_model(self, job_location: str) -> tuple[LinearModel, Analyzer]:
+        """The model and analyzer that a job first started with, which a restart must not exchange for newer ones."""
+        return pin_model(self.spark, self.folder, f"{job_location}/base-model")
+
     def truth(self) -> DataFrame:
         return truth_labels(self.read("folder_listing"))
 

@@ -15,14 +15,14 @@ from termweave.streaming.vocabulary import RunningVocabulary
 
 # How each job is set up on a data folder's tables, given the location of its checkpoint and output.
 JOBS: dict[str, Callable[[Inputs, str], StreamJob]] = {
-    "scores": lambda data, at: ScoreDocuments(data.stream("test_files"), data.model(), data.analyzer(), at),
-    "daily-classes": lambda data, at: DailyClasses(data.stream("test_files"), data.model(), data.analyzer(), at),
+    "scores": lambda data, at: ScoreDocuments(data.stream("test_files"), *data.pinned_model(at), at),
+    "daily-classes": lambda data, at: DailyClasses(data.stream("test_files"), *data.pinned_model(at), at),
     "vocabulary": lambda data, at: RunningVocabulary(data.stream_texts("train_files"), data.analyzer(), at),
     "grades": lambda data, at: RunningGrades(data.stream("prediction_lines"), data.truth(), at),
     "truth-matches": lambda data, at: MatchTruth(
-        data.stream("test_files"), data.stream("folder_listing"), data.model(), data.analyzer(), at
+        data.stream("test_files"), data.stream("folder_listing"), *data.pinned_model(at), at
     ),
-    "model": lambda data, at: UpdateClassifier(data.stream("train_files"), data.model(), data.analyzer(), at),
+    "model": lambda data, at: UpdateClassifier(data.stream("train_files"), *data.pinned_model(at), at),
 }
 
 

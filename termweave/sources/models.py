@@ -11,25 +11,42 @@ from pyspark.sql import functions as F
 from termweave.functions.analyzer import Analyzer
 from termweave.operators.measured import materialize
 from termweave.operators.scoring import LinearModel
+from termweave.sources import paths
 from termweave.sources.tables import SCHEMAS, Tables, read_stop_words, small_table
 from termweave.sources.versioned import VersionedFolder
 
 _ANALYZER = "stop_words array<string>, clean boolean, stem boolean, n_pairs int, n_triples int, min_count int"
 
 
-def save_model(model: LinearModel, analyzer: Analyzer, location: str) -> None:
-    """Publish a model and the analyzer it was trained with. It stays invisible until all of it is written."""
+def model_tables(model: LinearModel, analyzer: Analyzer, model_id: int) -> dict[str, DataFrame]:
+    """The tables that make any version of a folder a saved model."""
     spark = model.terms.rows.sparkSession
-    published = VersionedFolder(spark, location)
-    model_id = published.last_number() + 1
     header = {"model_id": model_id, "intercept": model.intercept}
-    published.write(
-        {
-            "saved_models.parquet": small_table(spark, [header], SCHEMAS["saved_models"]),
-            "saved_terms.parquet": model.terms.rows.selectExpr(f"{model_id}L AS model_id", "term", "idf", "coef"),
-            "analyzer": small_table(spark, [asdict(analyzer) | {"stop_words": sorted(analyzer.stop_words)}], _ANALYZER),
-        }
-    )
+    return {
+        "saved_models.parquet": small_table(spark, [header], SCHEMAS["saved_models"]),
+        "saved_terms.parquet": model.terms.rows.selectExpr(f"{model_id}L AS model_id", "term", "idf", "coef"),
+        "analyzer": small_table(spark, [asdict(analyzer) | {"stop_words": sorted(analyzer.stop_words)}], _ANALYZER),
+    }
+
+
+def save_model(model: LinearModel, analyzer: Analyzer, location: str, **others: DataFrame) -> None:
+    """Publish a model, the analyzer it was trained with and any other tables. None shows until all are written."""
+    published = VersionedFolder(model.terms.rows.sparkSession, location)
+    published.write(model_tables(model, analyzer, published.last_number() + 1) | others)
+
+
+def pin_model(spark: SparkSession, source: str, location: str) -> tuple[LinearModel, Analyzer]:
+    """The model and analyzer that were newest at ``source`` when this was first called with this ``location``."""
+    if VersionedFolder(spark, location).is_empty():
+        save_model(load_model(spark, source), load_analyzer(spark, source), location)
+    return load_model(spark, location), load_analyzer(spark, location)
+
+
+def has_model(spark: SparkSession, location: str) -> bool:
+    if not VersionedFolder(spark, location).is_empty():
+        return True
+    tables = Tables(spark, location)
+    return paths.exists(spark, tables.path("saved_models")) and not tables.read("saved_models").isEmpty()
 
 
 def read_model_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
@@ -39,20 +56,20 @@ def read_model_tables(spark: SparkSession, location: str) -> tuple[DataFrame, Da
     return tables.read("saved_models"), tables.read("saved_terms")
 
 
-def load_model(spark: SparkSession, location: str) -> LinearModel:
-    """The newest model, which is the one with the highest ``model_id``."""
+def load_model(spark: SparkSession, location: str, oldest: bool = False) -> LinearModel:
+    """The newest model, which is the one with the highest ``model_id``, or else the ``oldest``."""
     models, terms = read_model_tables(spark, location)
-    newest = models.orderBy(F.desc("model_id")).first()
-    if newest is None:
+    chosen = models.orderBy("model_id", ascending=oldest).first()
+    if chosen is None:
         raise ValueError(f"{location} holds no model")
-    own_terms = terms.where(F.col("model_id") == newest.model_id).drop("model_id")
-    return LinearModel(materialize(own_terms), newest.intercept)
+    own_terms = terms.where(F.col("model_id") == chosen.model_id).drop("model_id")
+    return LinearModel(materialize(own_terms), chosen.intercept, chosen.model_id)
 
 
 def load_analyzer(spark: SparkSession, location: str) -> Analyzer:
     """The analyzer that the model expects; for a data folder, the default one with that folder's stop words."""
-    published = VersionedFolder(spark, location)
-    if published.is_empty():
+    published = VersionedFolder(spark, location).latest()
+    if published is None:
         return Analyzer(read_stop_words(spark, Tables(spark, location).path("stop_words")))
-    saved = published.read("analyzer").first().asDict()
+    saved = spark.read.parquet(f"{published.path}/analyzer").first().asDict()
     return Analyzer(**saved | {"stop_words": frozenset(saved["stop_words"])})

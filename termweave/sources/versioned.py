@@ -7,7 +7,8 @@ Every write goes to a new subfolder and counts only once an empty marker of the
 
 A ``full`` version replaces everything before it and an ``added`` version extends it. Nothing is overwritten or
 deleted, so readers of an older version are not disturbed; expiring old versions is left to the folder's owner.
-A folder takes one writer at a time.
+A folder takes one writer at a time. After the first thousand, markers go into one subfolder per thousand, so that
+finding the newest versions does not list them all.
 """
 
 import math
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.sources import paths
 
 MARKERS = "_committed"
+MARKERS_PER_FOLDER = 1000
+ONWARD = "-onward"
 
 
 class Version(NamedTuple):
@@ -40,7 +43,7 @@ class VersionedFolder:
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        names = paths.names_from_last(self.spark, f"{self.path}/{MARKERS}")
+        names = self._markers(f"{self.path}/{MARKERS}")
         found = (Version(int(name.partition("-")[0]), "-full-" in name, f"{self.path}/{name}") for name in names)
         return (version for version in found if version.number <= self.until)
 
@@ -80,10 +83,16 @@ class VersionedFolder:
         number = self.last_number() + 1 if number is None else number
         name = f"{number:08d}-{'full' if full else 'added'}-{uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        paths.create_marker(self.spark, f"{self.path}/{MARKERS}/{name}")
+        first = number - number % MARKERS_PER_FOLDER
+        subfolder = f"{first:08d}{ONWARD}/" if first else ""
+        paths.create_marker(self.spark, f"{self.path}/{MARKERS}/{subfolder}{name}")
 
     def write(self, tables: Mapping[str, DataFrame], full: bool = True, number: int | None = None) -> None:
         """Commit these tables as one version, in Parquet."""
         with self.new_version(full, number) as folder:
             for table, rows in tables.items():
                 rows.write.parquet(f"{folder}/{table}")
+
+    def _markers(self, folder: str) -> Iterator[str]:
+        for name in paths.names_from_last(self.spark, folder):
+            yield from self._markers(f"{folder}/{name}") if name.endswith(ONWARD) else [name]

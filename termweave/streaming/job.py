@@ -73,12 +73,17 @@ class UpsertJob(StreamJob):
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         """The new row of every key that this micro-batch affects."""
 
+    def derived_tables(self, changed: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        """Further tables to commit in the same version as the changed rows."""
+        return {}
+
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.changed_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        changed = self.changed_rows(batch)
+        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
         compacting = len(self.output.live_versions()) >= self.max_versions
         if compacting:
             rows = self._newest(self.output.read("rows").unionByName(rows))
-        self.output.write({"rows": rows}, full=compacting, number=batch_id)
+        self.output.write({"rows": rows} | self.derived_tables(changed, batch_id), full=compacting, number=batch_id)
 
     def stored(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``matching``."""

@@ -3,6 +3,7 @@
 A stream-to-stream join would pair every file of a common name with every truth entry of that name. Instead, time
 is cut into periods as long as the matching window, and the truth is reduced to its first and last arrival per name
 and period. A window covers the end of one period and the start of the next, so those two rows decide it exactly.
+State is stored by period, and a batch reads only the periods next to its own rows, however late those are.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,10 @@ from termweave.functions.analyzer import Analyzer
 from termweave.functions.text import file_stem
 from termweave.operators.joins import lookup
 from termweave.operators.labels import labeled
-from termweave.operators.measured import Measured, materialize
+from termweave.operators.measured import Measured, checkpoint, materialize
 from termweave.operators.scoring import LinearModel
 from termweave.plans.classifier import score_documents
+from termweave.sources.segments import SegmentedTables, periods_of
 from termweave.sources.tables import spread
 from termweave.streaming.job import StreamJob
 
@@ -22,6 +24,11 @@ HOURS_BEFORE, HOURS_AFTER = 24, 168
 
 _HOUR = 3600 * 10**6
 _WINDOW = (HOURS_BEFORE + HOURS_AFTER) * _HOUR
+_STATE = {
+    "files": "doc_id long, name string, prediction int, opens long, period long",
+    "truth": "name string, period long, first_any long, first_neg long, last_any long, last_neg long",
+    "matches": "doc_id long, name string, prediction int, label int, period long",
+}
 
 
 class MatchTruth(StreamJob):
@@ -36,38 +43,29 @@ class MatchTruth(StreamJob):
         entries = labeled(listing).select(name, arrival, "label")
         super().__init__(documents.unionByName(entries, allowMissingColumns=True), location)
         self.model, self.analyzer = model, analyzer
+        self.state = SegmentedTables(self.output, _STATE)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         scored = score_documents(spread(batch.where("label IS NULL").drop("label")), self.model, self.analyzer)
         windows = scored.selectExpr("doc_id", "name", "prediction", f"arrival - {HOURS_BEFORE * _HOUR} AS opens")
-        files = _with_period_range(windows.withColumn("period", F.expr(_period_of("opens"))))
-        truth = _with_period_range(_summarize(_single_arrivals(batch.where("label IS NOT NULL"))))
+        files = checkpoint(windows.withColumn("period", F.expr(_period_of("opens"))))
+        truth = materialize(_summarize(_single_arrivals(batch.where("label IS NOT NULL"))))
 
-        if self.output.is_empty():
-            matches = _match(files.rows, truth)
-        else:
-            all_truth = materialize(_summarize(self._earlier("truth", files).unionByName(truth.rows)))
-            matches = _match(files.rows, all_truth).union(_match(self._earlier("files", truth), truth))
-        self.output.write({"files": files.rows, "truth": truth.rows, "matches": matches}, full=False, number=batch_id)
+        earlier_truth = self.state.read("truth", {each + step for each in periods_of(files) for step in (0, 1)})
+        earlier_files = self.state.read("files", {each - step for each in periods_of(truth.rows) for step in (0, 1)})
+        all_truth = materialize(_summarize(earlier_truth.unionByName(truth.rows)))
+        matches = checkpoint(_match(files, all_truth).union(_match(earlier_files, truth)))
+        self.state.append({"files": files, "truth": truth.rows, "matches": matches}, batch_id)
 
     def result(self) -> DataFrame:
-        matched = self.output.read("matches").groupBy("doc_id", "name", "prediction").agg(F.min("label").alias("label"))
+        matched = self.state.read("matches").groupBy("doc_id", "name", "prediction").agg(F.min("label").alias("label"))
         return matched.withColumn("is_correct", F.expr("prediction = label"))
 
-    def _earlier(self, table: str, near: Measured) -> DataFrame:
-        """The stored rows within reach of the new ones. Parquet statistics let the scan skip all other periods."""
-        first, last = F.lit(near.totals["first"]), F.lit(near.totals["last"])
-        return self.output.read(table).where(F.col("period").between(first.cast("long") - 1, last.cast("long") + 1))
-
 
 def _period_of(moment: str) -> str:
     return f"({moment} - pmod({moment}, {_WINDOW})) div {_WINDOW}"
 
 
-def _with_period_range(rows: DataFrame) -> Measured:
-    return materialize(rows, first=F.min("period"), last=F.max("period"))
-
-
 def _single_arrivals(entries: DataFrame) -> DataFrame:
     negative = "if(label = 0, arrival, NULL)"
     return entries.selectExpr(
@@ -93,4 +91,4 @@ def _match(files: DataFrame, truth: Measured) -> DataFrame:
 
     probes = files.withColumn("period", F.expr("explode(array(period, period + 1))"))
     matched = lookup(probes, truth, ["name", "period"]).where(in_window("any"))
-    return matched.selectExpr("doc_id", "name", "prediction", f"if({in_window('neg')}, 0, 1) AS label")
+    return matched.selectExpr("doc_id", "name", "prediction", f"if({in_window('neg')}, 0, 1) AS label", "period")

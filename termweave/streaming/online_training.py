@@ -2,9 +2,14 @@
 
 This is online Bayesian logistic regression with a diagonal Laplace approximation (Chapelle and Li, 2011). Each
 coefficient has a ``precision`` that grows with the evidence seen. A batch lowers its own log loss plus
-``precision / 2 * change^2``, so early batches move the model freely and later ones do not erase them.
+``precision / 2 * change^2``, so early batches move the model freely and later ones do not erase them. It
+takes steps until a further one promises less than :data:`TOLERANCE` of log loss per document.
+
+Every version of the job's ``output`` folder is a saved model, which can be scored with while the job goes on.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +21,12 @@ from termweave.operators.labels import labeled
 from termweave.operators.measured import Measured, checkpoint, materialize
 from termweave.operators.scoring import LinearModel
 from termweave.operators.tfidf import EVERY_DOCUMENT, tfidf_transform
+from termweave.sources.models import model_tables
 from termweave.sources.tables import spread
 from termweave.streaming.job import UpsertJob
 
 INITIAL_PRECISION = 0.25
-STEPS_PER_BATCH = 4
+TOLERANCE = 5e-4
 
 
 class UpdateClassifier(UpsertJob):
@@ -38,15 +44,18 @@ class UpdateClassifier(UpsertJob):
         constant = docs.select("doc_id", "label", F.lit(EVERY_DOCUMENT).alias("term"), F.lit(1.0).alias("weight"))
         cells = checkpoint(weights.unionByName(constant))
 
-        before = current = materialize(self._coefficients())
-        for _ in range(STEPS_PER_BATCH):
-            current = materialize(_step(cells, current, before))
-        return current.rows
+        before = current = materialize(self._coefficients().withColumn("ahead", F.col("coef")))
+        for step in count():
+            moved = _step(cells, current, before, momentum=step / (step + 3))
+            current = materialize(moved, gain=F.expr("coalesce(sum(gain) / max(n_new), 0)"))
+            if not current.totals["gain"] >= TOLERANCE:
+                return current.rows.select("term", "coef", "precision", "n_docs")
 
-    def model(self) -> LinearModel:
-        """The model as of the last committed batch, ready to score with or to save."""
-        intercept = self._coefficients().where(F.col("term") == EVERY_DOCUMENT).first().coef
-        return LinearModel(materialize(self.result().select("term", "idf", "coef")), intercept)
+    def derived_tables(self, changed: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        coefs = self._coefficients().join(changed, "term", "left_anti").unionByName(changed)
+        intercept = coefs.where(F.col("term") == EVERY_DOCUMENT).first().coef
+        terms = self.base.terms.rows.drop("coef").join(coefs.select("term", "coef"), "term", "left")
+        return model_tables(LinearModel(materialize(terms), intercept), self.analyzer, batch_id)
 
     def result(self) -> DataFrame:
         """``(term, idf, coef_before, coef, n_docs, intercept)``; ``n_docs`` counts the files a term has learnt from."""
@@ -68,26 +77,32 @@ class UpdateClassifier(UpsertJob):
         return initial.join(stored, "term", "left_anti").unionByName(stored)
 
 
-def _step(cells: DataFrame, current: Measured, before: Measured) -> DataFrame:
+def _step(cells: DataFrame, current: Measured, before: Measured, momentum: float) -> DataFrame:
     """Move all coefficients at once, each by its gradient over a bound on its curvature.
 
     The bound shares every document's curvature out among its terms, so a step cannot overshoot and there is no
-    learning rate to tune.
+    learning rate to tune. The loss falls by at least the sum of ``gain``. As in Nesterov's method, each step starts
+    from a point ``ahead`` of the last one's result.
     """
     document = Window.partitionBy("doc_id")
-    scored = lookup(cells, current.select("term", "coef"), ["term"]).withColumns(
-        {"p": sigmoid(F.expr("sum(weight * coef)").over(document)), "mass": F.expr("sum(abs(weight))").over(document)}
+    scored = lookup(cells, current.select("term", "coef", "ahead"), ["term"]).withColumns(
+        {"p": sigmoid(F.expr("sum(weight * ahead)").over(document)), "mass": F.expr("sum(abs(weight))").over(document)}
     )
     sums = scored.groupBy("term").agg(
-        F.expr("max(coef) AS current"),
+        F.expr("max(ahead) AS start"),
+        F.expr("max(coef) AS previous"),
         F.expr("sum((p - label) * weight) AS slope"),
         F.expr("sum(abs(weight) * mass) / 4 AS bound"),
         F.expr("sum(p * (1 - p) * weight * weight) AS curvature"),
         F.expr("count(*) AS n_new"),
     )
-    return sums.join(sized_hint(before), "term").selectExpr(
+    change = F.expr("-(slope + precision * (start - coef)) / (bound + precision)")
+    return sums.join(sized_hint(before), "term").withColumn("change", change).selectExpr(
         "term",
-        "current - (slope + precision * (current - coef)) / (bound + precision) AS coef",
+        "start + change AS coef",
+        f"start + change + {momentum} * (start + change - previous) AS ahead",
+        "(bound + precision) * change * change / 2 AS gain",
         "precision + curvature AS precision",
         "n_docs + n_new AS n_docs",
+        "n_new",
     )

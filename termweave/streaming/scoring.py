@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.analyzer import Analyzer
+from termweave.functions.dates import utc_day
 from termweave.functions.text import file_stem
+from termweave.operators.measured import checkpoint
 from termweave.operators.scoring import LinearModel
 from termweave.plans.classifier import score_documents
+from termweave.sources.segments import SegmentedTables
 from termweave.sources.tables import spread
 from termweave.streaming.job import StreamJob, UpsertJob
 
 LATE_AFTER_HOURS = 24
 
+_PREDICTIONS = {"predictions": "doc_id long, name string, margin double, prediction int, period long"}
+
 
 class ScoreDocuments(StreamJob):
     """Appends ``(doc_id, name, margin, prediction)`` for every arriving ``(doc_id, file_name, text)``."""
@@ -19,14 +24,15 @@ class ScoreDocuments(StreamJob):
     def __init__(self, files: DataFrame, model: LinearModel, analyzer: Analyzer, location: str):
         super().__init__(files.select("doc_id", file_stem("file_name").alias("name"), "text"), location)
         self.model, self.analyzer = model, analyzer
+        self.stored = SegmentedTables(self.output, _PREDICTIONS)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         scored = score_documents(spread(batch), self.model, self.analyzer)
-        predictions = scored.select("doc_id", "name", "margin", "prediction")
-        self.output.write({"predictions": predictions}, full=False, number=batch_id)
+        predictions = scored.selectExpr("doc_id", "name", "margin", "prediction", "0L AS period")
+        self.stored.append({"predictions": checkpoint(predictions)}, batch_id)
 
     def result(self) -> DataFrame:
-        return self.output.read("predictions")
+        return self.stored.read("predictions").drop("period")
 
 
 class DailyClasses(UpsertJob):
@@ -35,13 +41,8 @@ class DailyClasses(UpsertJob):
     keys = ("site", "day")
 
     def __init__(self, files: DataFrame, model: LinearModel, analyzer: Analyzer, location: str):
-        dated = files.selectExpr(
-            "doc_id",
-            "site",
-            "text",
-            "date_from_unix_date(int(floor(unix_seconds(modified_at) / 86400))) AS day",
-            f"unix_micros(received_at) - unix_micros(modified_at) > {LATE_AFTER_HOURS * 3600 * 10**6} AS is_late",
-        )
+        is_late = F.unix_micros("received_at") - F.unix_micros("modified_at") > LATE_AFTER_HOURS * 3600 * 10**6
+        dated = files.select("doc_id", "site", "text", utc_day("modified_at").alias("day"), is_late.alias("is_late"))
         super().__init__(dated, location)
         self.model, self.analyzer = model, analyzer
 
