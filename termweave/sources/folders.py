@@ -1,8 +1,8 @@
 """Folders that hold one document per file.
 
 Spark's file readers silently skip empty files and names that start with ``_`` or ``.``, and they keep the whole
-listing in the application's memory. Here executors list the folders, a shuffle deals the names out, and every
-task reads its share through Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure).
+listing in the application's memory. Here a listing is streamed and never held whole, a shuffle deals the names out,
+and every task reads its share through Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure).
 """
 
 import os
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from termweave.session import full_parallelism
 from termweave.sources import paths
 
-NAMES_PER_BATCH = 10_000
+NAMES_PER_BATCH = 100_000
 BYTES_PER_BATCH = 32 << 20
 
+_LISTING = "folder string, file_name string"
+
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a qualified path, and the path within it."""
@@ -33,16 +35,7 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
     for folder in folders:
         if not paths.exists(spark, _join(root, folder)):
             raise FileNotFoundError(f"no folder {_join(root, folder)}")
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_location(root)
-        for folder in (folders[i] for batch in batches for i in batch["id"].to_pylist()):
-            for names in batched(_file_names(file_system, _join(base, folder)), NAMES_PER_BATCH):
-                yield pa.record_batch({"folder": [folder] * len(names), "file_name": names})
-
-    return spark.range(len(folders), numPartitions=len(folders)).mapInArrow(
-        list_folders, "folder string, file_name string"
-    )
+    return (_list_mounted if root.startswith("file:") else _list_remote)(spark, root, folders)
 
 
 def read_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
@@ -68,10 +61,29 @@ def read_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
     return files.select("folder", "file_name", text.alias("text"))
 
 
-def _file_names(file_system: fs.FileSystem, folder: str) -> Iterator[str]:
-    if isinstance(file_system, fs.LocalFileSystem):
-        return (entry.name for entry in os.scandir(folder) if entry.is_file())
-    return (info.base_name for info in file_system.get_file_info(fs.FileSelector(folder)) if info.is_file)
+def _list_mounted(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """Stream each directory in a task. An operating system can only read one from start to end."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, base = open_location(root)
+        for folder in (folders[i] for batch in batches for i in batch["id"].to_pylist()):
+            yield from _pages(folder, (entry.name for entry in os.scandir(_join(base, folder)) if entry.is_file()))
+
+    return spark.range(len(folders), numPartitions=len(folders)).mapInArrow(list_folders, _LISTING)
+
+
+def _list_remote(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """Move the listing into a table page by page. Hadoop's client can page, while Arrow's returns a folder whole."""
+    listing = paths.scratch_path(spark, "listing")
+    for folder in folders:
+        for page in _pages(folder, paths.file_names(spark, _join(root, folder))):
+            spark.createDataFrame(pa.table(page)).coalesce(1).write.mode("append").parquet(listing)
+    return spark.read.schema(_LISTING).parquet(*([listing] if paths.exists(spark, listing) else []))
+
+
+def _pages(folder: str, names: Iterator[str]) -> Iterator[pa.RecordBatch]:
+    for page in batched(names, NAMES_PER_BATCH):
+        yield pa.record_batch({"folder": [folder] * len(page), "file_name": page})
 
 
 def _join(*parts: str) -> str:

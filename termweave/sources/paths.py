@@ -52,6 +52,15 @@ def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entries[i].getPath().getName() for i in reversed(range(len(entries))))
 
 
+def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the files in a folder. HDFS and the object stores send them a page at a time."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if (entry := entries.next()).isFile():
+            yield entry.getPath().getName()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = _resolve(spark, path)
