@@ -4,20 +4,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.functions.analyzer import Analyzer
 from termweave.operators import labels
-from termweave.plans import classifier, submissions
+from termweave.plans import classifier, release, submissions
 from termweave.plans.classifier import Settings
 from termweave.plans.maintenance import StoredCorpus, StoredVocabulary
 from termweave.queries import corpus, embeddings, features, grading, matrix, scoring, streams, text, training
 from termweave.queries.inputs import Inputs
 from termweave.session import get_session
+from termweave.sources import predictions
 from termweave.sources.corpus import read_labeled_corpus, read_truth_labels, read_unlabeled_corpus, store_documents
 from termweave.sources.models import load_analyzer, load_model, save_model
-from termweave.sources.predictions import read_prediction_lines, write_predictions
 from termweave.sources.tables import read_stop_words
 from termweave.sources.versioned import VersionedFolder
 
@@ -42,6 +43,9 @@ OPTIONS = {
     "--save": {"help": "where to store the whole result, as the table 'result'"},
     "--vocabulary": {"help": "also keep the document frequencies at this location current"},
     "--stop-words": {"help": "Parquet table with a column 'word' (default: the built-in English list)"},
+    "--pairs": {"type": int, "default": Analyzer.n_pairs, "help": "stem pairs per document (default: %(default)s)"},
+    "--triples": {"type": int, "default": Analyzer.n_triples, "help": "stem triples per document (default: none)"},
+    "--min-count": {"type": int, "default": Analyzer.min_count, "help": "uses of a pair or triple in its document"},
     "--features": {"type": int, "default": Settings.k, "help": "terms to select (default: %(default)s)"},
     "--reg": {"type": float, "default": Settings.reg, "help": "strength of the L2 penalty (default: %(default)s)"},
     "--seed": {"type": int, "default": Settings.seed, "help": "picks the split (default: %(default)s)"},
@@ -55,7 +59,8 @@ OPTIONS = {
     "job": {"choices": sorted(streams.JOBS)},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
-_MODEL_OPTIONS = ("--stop-words", "--features", "--reg")
+_TERM_OPTIONS = ("--stop-words", "--pairs", "--triples", "--min-count")
+_MODEL_OPTIONS = (*_TERM_OPTIONS, "--features", "--reg")
 _LABELING_OPTIONS = ("--corpus", "--unlabeled", "--output", *_MODEL_OPTIONS, "--clean-input", "--keep-unknown")
 
 
@@ -72,12 +77,12 @@ def evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def classify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on the whole corpus, label other documents and write name,class lines."""
-    write_predictions(_predictions(spark, args), args.output, args.single_file)
+    predictions.write_predictions(_predictions(spark, args), args.output, args.single_file)
 
 
 def grade(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Grade predictions against the truth, and list unknown names and malformed lines."""
-    lines = read_prediction_lines(spark, args.predictions)
+    lines = predictions.read_prediction_lines(spark, args.predictions)
     return submissions.grade_submissions(lines, read_truth_labels(spark, args.truth), args.output)
 
 
@@ -97,7 +102,25 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label documents with a published model and write name,class lines."""
     docs = read_unlabeled_corpus(spark, args.unlabeled)
     scored = classifier.score_documents(docs, load_model(spark, args.model), load_analyzer(spark, args.model))
-    write_predictions(scored, args.output, args.single_file)
+    predictions.write_predictions(scored, args.output, args.single_file)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the current lines that classify or score wrote into one plain folder, in place of an earlier export."""
+    predictions.export_predictions(spark, args.predictions, args.output)
+
+
+def release_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain, and publish the new model where the live one is if it grades better."""
+    docs, truth = read_unlabeled_corpus(spark, args.unlabeled), read_truth_labels(spark, args.truth)
+    return release.release_model(_labeled(spark, args), docs, truth, args.model, args.output, _settings(spark, args))
+
+
+def calibrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn and save which probabilities a published model's margins stand for."""
+    docs, truth = read_unlabeled_corpus(spark, args.unlabeled), read_truth_labels(spark, args.truth)
+    model, analyzer = load_model(spark, args.model), load_analyzer(spark, args.model)
+    return release.calibrate_model(docs, truth, model, analyzer, args.output)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,15 +158,18 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], DataFrame | None], Sequence[str]] = {
-    profile: ("--corpus", "--stop-words"),
+    profile: ("--corpus", *_TERM_OPTIONS),
     evaluate: ("--corpus", *_MODEL_OPTIONS, "--seed", "--split-first"),
     classify: (*_LABELING_OPTIONS, "--single-file"),
     grade: ("--predictions", "--truth", "--output"),
     classify_and_grade: (*_LABELING_OPTIONS, "--truth"),
     publish: ("--corpus", "--output", *_MODEL_OPTIONS),
     score: ("--model", "--unlabeled", "--output", "--single-file"),
+    export: ("--predictions", "--output"),
+    release_model: ("--corpus", "--unlabeled", "--truth", "--model", "--output", *_MODEL_OPTIONS),
+    calibrate: ("--model", "--unlabeled", "--truth", "--output"),
     ingest: ("--folder", "--output", "--flat"),
-    merge_uploads: ("--files", "--uploads", "--output", "--vocabulary", "--stop-words", "--compact"),
+    merge_uploads: ("--files", "--uploads", "--output", "--vocabulary", *_TERM_OPTIONS, "--compact"),
     stream: ("job", "--data", "--output", "--every"),
     query: ("name", "--data", "--save"),
 }
@@ -173,7 +199,8 @@ def _labeled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _analyzer(spark: SparkSession, args: argparse.Namespace) -> Analyzer:
-    return Analyzer(read_stop_words(spark, args.stop_words)) if args.stop_words else Analyzer()
+    analyzer = Analyzer(n_pairs=args.pairs, n_triples=args.triples, min_count=args.min_count)
+    return replace(analyzer, stop_words=read_stop_words(spark, args.stop_words)) if args.stop_words else analyzer
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace, **more) -> Settings:

@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.analyzer import Analyzer
+from termweave.functions.statistics import predicted_class
 from termweave.operators.analysis import with_terms
 from termweave.operators.features import Features, fit_features
-from termweave.operators.joins import sized_hint
+from termweave.operators.joins import lookup, reusable, sized_hint
 from termweave.operators.labels import TRAIN_SHARE, on_training_side
 from termweave.operators.measured import materialize
-from termweave.operators.scoring import LinearModel, predict
+from termweave.operators.scoring import LinearModel, predict, predict_with_each
 from termweave.operators.selection import N_FEATURES
-from termweave.operators.tfidf import Corpus, matrix_stats
+from termweave.operators.similar_documents import nearest_documents
+from termweave.operators.tfidf import Corpus, fit_vocabulary, matrix_stats, tfidf_fit_transform, tfidf_transform
 from termweave.operators.training import REGULARIZATION, Examples, train_logistic
 from termweave.sources.tables import small_table
 
@@ -78,8 +80,7 @@ def evaluate_classifier(labeled: DataFrame, settings: Settings = Settings()) ->
     """
     corpus = analyze(labeled, settings.analyzer)
     features = select_features(corpus, settings.k)
-    vectors = non_empty(features.examples()).withColumn("is_train", settings.is_train())
-    examples = Examples.of(vectors, features.selected.n_rows)
+    examples = _split_after_selection(features, settings)
     holdout = examples.evaluate(train_logistic(examples, settings.reg))
     return small_table(
         labeled.sparkSession,
@@ -89,6 +90,14 @@ def evaluate_classifier(labeled: DataFrame, settings: Settings = Settings()) ->
     )
 
 
+def holdout_predictions(labeled: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """``(doc_id, label, margin, prediction)`` of each test document of :func:`evaluate_classifier`."""
+    examples = _split_after_selection(select_features(analyze(labeled, settings.analyzer), settings.k), settings)
+    margin = train_logistic(examples, settings.reg).margin()
+    tested = examples.rows.where("NOT is_train")
+    return tested.select("doc_id", "label", margin.alias("margin"), predicted_class(margin).alias("prediction"))
+
+
 def evaluate_split_first(labeled: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Hold-out accuracy with vocabulary, selection and model fitted on the training side alone.
 
@@ -151,3 +160,35 @@ def cleaning_effect(docs: DataFrame, model: LinearModel, analyzer: Analyzer, gro
         F.expr("count_if(cleaned > 0 AND raw <= 0) AS n_to_negative"),
         F.expr("avg(abs(cleaned - raw)) AS mean_shift"),
     )
+
+
+def compare_newest_models(docs: DataFrame, models: DataFrame, terms: DataFrame, group: str) -> DataFrame:
+    """Per group of documents with ``terms``, how often the two newest models disagree; no rows without two."""
+    ids = [row.model_id for row in models.orderBy(F.desc("model_id")).take(2)]
+    compared = F.col("model_id").isin(ids if len(ids) == 2 else [])
+    scored = predict_with_each(docs, models.where(compared), terms.where(compared))
+    shifts = scored.groupBy(group, "doc_id").agg(
+        F.expr("max_by(prediction, model_id) - min_by(prediction, model_id) AS shift")
+    )
+    return shifts.groupBy(group).agg(
+        F.expr("count(*) AS n_docs"),
+        F.expr("count_if(shift > 0) AS n_to_positive"),
+        F.expr("count_if(shift < 0) AS n_to_negative"),
+        F.expr("count_if(shift != 0) AS n_disagree"),
+        F.expr("avg(abs(shift)) AS disagree_share"),
+    )
+
+
+def nearest_labeled_documents(labeled: DataFrame, unlabeled: DataFrame, analyzer: Analyzer, n: int = 10) -> DataFrame:
+    """``(doc_id, rank, neighbor_id, label, similarity)``: each unlabelled document's most similar labelled ones."""
+    corpus = analyze(labeled, analyzer)
+    vocabulary = materialize(fit_vocabulary(corpus).drop("df"))
+    asked = tfidf_transform(with_terms(unlabeled.select("doc_id", "text"), analyzer), vocabulary)
+    labels = materialize(corpus.docs.selectExpr("doc_id AS neighbor_id", "label"))
+    nearest = reusable(nearest_documents(asked, tfidf_fit_transform(corpus), n), labels)
+    return lookup(nearest, labels, ["neighbor_id"]).select("doc_id", "rank", "neighbor_id", "label", "similarity")
+
+
+def _split_after_selection(features: Features, settings: Settings) -> Examples:
+    vectors = non_empty(features.examples()).withColumn("is_train", settings.is_train())
+    return Examples.of(vectors, features.selected.n_rows)

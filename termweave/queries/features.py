@@ -1,9 +1,14 @@
 """The vocabulary of the labelled corpus, its TF-IDF weights and the selection of terms."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termweave.functions.dates import utc_day
 from termweave.operators import selection, tfidf, vocabulary_reports
 from termweave.operators.analysis import with_stems, with_terms
+from termweave.operators.drift import term_drift
 from termweave.operators.ranking import number_rows
 from termweave.plans import classifier, keywords, vector_models
 from termweave.queries.inputs import Inputs
@@ -42,6 +47,22 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary_reports.vocabulary_coverage(training, inputs.unlabeled_terms("site"), "site")
 
 
+def stem_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and UTC month, how far the stems of new files are from the site's training text, and which one most."""
+    inputs = Inputs(spark, data_dir)
+    stems = replace(inputs.analyzer(), n_pairs=0)
+    month = F.trunc(utc_day("modified_at"), "month").alias("month")
+    new = inputs.read_texts("test_files").select("site", month, "text")
+    drift = term_drift(with_terms(inputs.labeled(), stems), with_terms(new, stems), "site", "month")
+    return drift.withColumnRenamed("top_term", "top_stem")
+
+
+def nearest_labeled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every file to classify, the ten labelled files most like it, as evidence for checking its class."""
+    inputs = Inputs(spark, data_dir)
+    return classifier.nearest_labeled_documents(inputs.labeled(), inputs.unlabeled(), inputs.analyzer())
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct terms per site and overall, without building the vocabulary."""
     inputs = Inputs(spark, data_dir)

@@ -65,6 +65,25 @@ SELECT site, count(DISTINCT doc_id) AS n_docs,
        coalesce(sum(tf) FILTER (unseen), 0) / sum(tf) AS unseen_share
 FROM flagged GROUP BY site"""
 
+STEM_DRIFT = f"""WITH {LABELED}, {analysis_of("docs")}, {analysis_of("test_files", "new_")},
+dated AS (
+    SELECT doc_id, site, date_trunc('month', make_timestamp(epoch_us(modified_at)))::DATE AS month FROM test_files),
+months AS (SELECT site, month, count(*) AS n_docs FROM dated GROUP BY ALL),
+trained AS (
+    SELECT site, stem, count(*) / sum(count(*)) OVER (PARTITION BY site) AS p
+    FROM stems JOIN docs USING (doc_id) GROUP BY site, stem),
+arrived AS (
+    SELECT site, month, stem, count(*) / sum(count(*)) OVER (PARTITION BY site, month) AS q
+    FROM new_stems JOIN dated USING (doc_id) GROUP BY site, month, stem),
+parts AS (
+    SELECT *, coalesce(p * log2(2 * p / (p + q)) + q * log2(2 * q / (p + q)), p, q) / 2 AS part
+    FROM (SELECT site, month, stem, p FROM trained JOIN months USING (site))
+    FULL JOIN arrived USING (site, month, stem)),
+drift AS (
+    SELECT site, month, sum(part) AS divergence, first(stem ORDER BY round(part, 9) DESC, stem) AS top_stem
+    FROM parts GROUP BY site, month HAVING count(p) > 0 AND count(q) > 0)
+SELECT * FROM months LEFT JOIN drift USING (site, month)"""
+
 CHI2_SCORES = f"{_SCORED} SELECT term, weight_pos, weight_neg, chi2 FROM scores"
 
 SELECT_TOP_FEATURES = f"{_SCORED} SELECT * FROM ranked WHERE feature < 100000"

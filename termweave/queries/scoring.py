@@ -1,12 +1,16 @@
 """Using saved models: predictions, their explanations and their quality on the graded files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termweave.operators import metrics, scoring
-from termweave.plans import classifier, submissions
+from termweave.operators.measured import checkpoint
+from termweave.plans import classifier, release, submissions
 from termweave.queries.inputs import Inputs
 from termweave.sources import predictions
+from termweave.sources.models import has_model, load_model, read_model_tables
 from termweave.sources.paths import scratch_path
+from termweave.sources.tables import small_table
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +26,24 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.read_prediction_lines(spark, location).where("line_no > 0").select("line")
 
 
+def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the oldest model's lines and then the newest one's to one plain folder, and count the lines it holds."""
+    if not has_model(spark, data_dir):
+        return small_table(spark, [], "line string, n_copies long")
+    docs = checkpoint(Inputs(spark, data_dir).unlabeled_terms("name"))
+    stored, exported = scratch_path(spark, "predictions"), scratch_path(spark, "export")
+    for oldest in (True, False):
+        predictions.write_predictions(scoring.predict(docs, load_model(spark, data_dir, oldest)), stored)
+        predictions.export_predictions(spark, stored, exported)
+    return predictions.read_exact_lines(spark, exported).groupBy("line").agg(F.count("*").alias("n_copies"))
+
+
+def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the files on which the newest saved model and the one before it disagree."""
+    docs = Inputs(spark, data_dir).unlabeled_terms("site")
+    return classifier.compare_newest_models(docs, *read_model_tables(spark, data_dir), "site")
+
+
 def grade_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade that the newest model's predictions file would get, to set beside that of a fresh training."""
     truth, run_folder = Inputs(spark, data_dir).truth(), scratch_path(spark, "run")
@@ -58,6 +80,12 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration_bins(_graded(Inputs(spark, data_dir)))
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the graded files what the newest model's margins mean, save that mapping and apply it to all files."""
+    inputs, location = Inputs(spark, data_dir), scratch_path(spark, "calibration")
+    return release.calibrate_model(inputs.unlabeled(), inputs.truth(), inputs.model(), inputs.analyzer(), location)
+
+
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and true class, the ten files that the newest model gets wrong most confidently."""
     return metrics.worst_errors(_graded(Inputs(spark, data_dir), "site"), "site")

@@ -26,6 +26,15 @@ SCORE_DOCUMENTS = f"{SCORED} SELECT doc_id, name, margin, probability, predictio
 WRITE_PREDICTIONS = rf"""{SCORED}
 SELECT name || ',' || prediction AS line FROM scored WHERE NOT regexp_matches(name, '[,\r\n]')"""
 
+EXPORT_PREDICTIONS = f"SELECT line, count(*) AS n_copies FROM ({WRITE_PREDICTIONS}) GROUP BY line"
+
+COMPARE_SAVED_MODELS = f"""{SCORED}
+SELECT scored.site, count(*) AS n_docs, count(*) FILTER (scored.prediction > earlier.prediction) AS n_to_positive,
+       count(*) FILTER (scored.prediction < earlier.prediction) AS n_to_negative,
+       n_to_positive + n_to_negative AS n_disagree, n_disagree / n_docs AS disagree_share
+FROM scored JOIN all_scores earlier USING (doc_id)
+WHERE earlier.model_id = (SELECT model_id FROM saved_models ORDER BY 1 DESC LIMIT 1 OFFSET 1) GROUP BY 1"""
+
 GRADE_SAVED_MODEL = f"""
 WITH prediction_lines AS (
     SELECT 0 AS submission_id, row_number() OVER () AS line_no, line FROM ({WRITE_PREDICTIONS})

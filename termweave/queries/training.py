@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators import naive_bayes, training
-from termweave.plans import classifier, experiments, submissions, vector_models
+from termweave.operators import labels, naive_bayes, training
+from termweave.plans import classifier, experiments, release, submissions, vector_models
+from termweave.queries.corpus import merge_uploads
 from termweave.queries.inputs import Inputs
-from termweave.sources.models import read_model_tables, save_model
+from termweave.sources.models import has_model, pin_model, read_model_tables, save_model
 from termweave.sources.paths import scratch_path
 from termweave.sources.predictions import write_predictions
+from termweave.sources.tables import spread
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,12 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.evaluate_classifier(inputs.labeled(), inputs.settings())
 
 
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, margin and prediction of each file on that test side, for studying the errors behind the accuracy."""
+    inputs = Inputs(spark, data_dir)
+    return classifier.holdout_predictions(inputs.labeled(), inputs.settings())
+
+
 def evaluate_split_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbiased hold-out accuracy: vocabulary, selection and model all come from the training side."""
     inputs = Inputs(spark, data_dir)
@@ -50,6 +58,15 @@ def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.select("term", "idf", F.col("coef").isNotNull().alias("is_selected"), "coef", intercept)
 
 
+def release_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the corpus with its uploads, and release the model if it grades better than the newest saved one."""
+    inputs, live, output = Inputs(spark, data_dir), scratch_path(spark, "model"), scratch_path(spark, "release")
+    if has_model(spark, data_dir):
+        pin_model(spark, data_dir, live)
+    corpus = labels.labeled(spread(merge_uploads(spark, data_dir)))
+    return release.release_model(corpus, inputs.unlabeled(), inputs.truth(), live, output, inputs.settings())
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy on each of five folds, with the whole classifier fitted anew without it."""
     inputs = Inputs(spark, data_dir)

@@ -1,17 +1,25 @@
 """Predictions files: UTF-8 lines of ``name,class`` with no header, quoting or set order."""
 
 import logging
+import math
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators.measured import materialize
 from termweave.sources import paths
 from termweave.sources.corpus import is_table
+from termweave.sources.folders import open_location
 from termweave.sources.versioned import VersionedFolder
 
 LINES = "lines"
 SKIPPED = "skipped"
+STATUS = "_STATUS"
+LINES_PER_FILE = 1_000_000
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +35,8 @@ def write_predictions(predictions: DataFrame, location: str, single_file: bool =
     rows, n_skipped = measured.rows, measured.totals["n_skipped"]
     with VersionedFolder(rows.sparkSession, location).new_version() as folder:
         lines = rows.where(~unwritable).select(F.concat_ws(",", "name", "prediction"))
-        (lines.coalesce(1) if single_file else lines).write.text(f"{folder}/{LINES}")
+        writer = lines.coalesce(1).write if single_file else lines.write.option("maxRecordsPerFile", LINES_PER_FILE)
+        writer.text(f"{folder}/{LINES}")
         rows.where(unwritable).write.parquet(f"{folder}/{SKIPPED}")
     log.info("wrote %d predictions to %s/%s", measured.n_rows - n_skipped, folder, LINES)
     if n_skipped:
@@ -35,6 +44,42 @@ def write_predictions(predictions: DataFrame, location: str, single_file: bool =
     return rows
 
 
+def export_predictions(spark: SparkSession, location: str, path: str) -> None:
+    """Copy the current lines of :func:`write_predictions` into the folder ``path``, as plain files for any tool.
+
+    Nothing is deleted: each file of an earlier export is written again in place, empty if need be. A folder with
+    other visible entries is refused. While files are being written, the file ``_STATUS`` does not say ``complete``.
+    """
+    path = paths.qualified(spark, path)
+    present = [name for name in paths.names_from_last(spark, path) if not name.startswith(("_", "."))]
+    parts = [re.fullmatch(r"part-(\d{8})\.txt", name) for name in present]
+    if paths.is_file(spark, path) or not all(parts):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
+    lines = materialize(read_exact_lines(spark, *VersionedFolder(spark, location).locations(LINES)))
+    n_parts = max(1, math.ceil(lines.n_rows / LINES_PER_FILE), *(int(part[1]) + 1 for part in parts))
+
+    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, folder = open_location(path)
+        with file_system.open_output_stream(f"{folder}/part-{TaskContext.get().partitionId():08d}.txt") as stream:
+            for batch in batches:
+                stream.write("".join(f"{line}\n" for line in batch["line"].drop_null().to_pylist()).encode())
+        return iter(())
+
+    # A null line for every part makes its task run. Sorted parts make a repeated task write the same bytes.
+    dealt = lines.rows.select(F.pmod(F.xxhash64("line", F.monotonically_increasing_id()), F.lit(n_parts)), "line")
+    every_part = spark.range(n_parts).select("id", F.lit(None).cast("string").alias("line")).union(dealt)
+    in_order = every_part.repartitionById(n_parts, F.col("id").cast("int")).sortWithinPartitions("line")
+    _set_status(path, "writing")
+    in_order.mapInArrow(write_part, "line string").write.format("noop").mode("append").save()
+    _set_status(path, "complete")
+
+
+def read_exact_lines(spark: SparkSession, *locations: str) -> DataFrame:
+    """Each ``line`` of text files of bounded size. Spark's line reader would drop a byte order mark from the first."""
+    contents = spark.read.text(list(locations), wholetext=True)
+    return contents.select(F.explode(F.split("value", "\n")).alias("line")).where("line != ''")
+
+
 def read_prediction_lines(spark: SparkSession, location: str) -> DataFrame:
     """Raw ``(submission_id, line_no, line)`` rows.
 
@@ -45,10 +90,19 @@ def read_prediction_lines(spark: SparkSession, location: str) -> DataFrame:
     if is_table(location):
         return spark.read.parquet(location).select("submission_id", "line_no", "line")
     written = VersionedFolder(spark, location)
-    plain = paths.is_file(spark, location) or written.is_empty()
-    text = spark.read.text([location] if plain else written.locations(LINES), lineSep="\n")
-    if plain and not text.inputFiles():
-        raise FileNotFoundError(f"{location} holds no complete predictions")
-    lines = text.select((F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line"))
+    if paths.is_file(spark, location) or written.is_empty():
+        text = spark.read.text(location, lineSep="\n").toDF("line")
+        if not text.inputFiles():
+            raise FileNotFoundError(f"{location} holds no complete predictions")
+    else:
+        text = read_exact_lines(spark, *written.locations(LINES))
+    lines = text.select((F.monotonically_increasing_id() + 1).alias("line_no"), "line")
     blank = spark.range(1, numPartitions=1).select(F.col("id").alias("line_no"), F.lit("").alias("line"))
     return blank.union(lines).select(F.lit(0).cast("long").alias("submission_id"), "line_no", "line")
+
+
+def _set_status(path: str, status: str) -> None:
+    file_system, folder = open_location(path)
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(f"{folder}/{STATUS}") as stream:
+        stream.write(f"{status}\n".encode())
