@@ -1,7 +1,10 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from termweave.operators import joins, selection
 from termweave.operators.measured import BROADCAST_SETTING
+from termweave.sources.paths import shared_folder
 from tests.awkward_tables import write_tables
 from tests.support import local_session
 
@@ -16,6 +19,30 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def for_each_name(spark, request, outcomes):
+    """Call a check with this test's ``name``, having run it for all selected names side by side on the first call.
+
+    A query on small tables spends its time planning on one core, so this shortens the suite several times over.
+    """
+
+    def run(check):
+        if request.function not in outcomes:
+            shared_folder(spark)
+            siblings = (item for item in request.session.items if item.function is request.function)
+            names = [item.callspec.params["name"] for item in siblings]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes[request.function] = {name: pool.submit(check, name) for name in names}
+        outcomes[request.function][request.node.callspec.params["name"]].result()
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

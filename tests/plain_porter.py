@@ -1,6 +1,18 @@
 """Porter's rules applied to one word at a time, to check the vectorised stemmer against."""
 
-from termweave.functions.porter import DERIVATIONS, DOUBLE_SUFFIXES, ENDINGS, PLURALS
+
+def rules(listed):
+    return dict(rule.split(">") for rule in listed.split())
+
+
+# The suffixes of the paper's steps 1a, 2, 3 and 4, each with what replaces it.
+PLURALS = rules("sses>ss ies>i ss>ss s>")
+DOUBLE_SUFFIXES = rules(
+    """ational>ate tional>tion enci>ence anci>ance izer>ize abli>able alli>al entli>ent eli>e ousli>ous ization>ize
+    ation>ate ator>ate alism>al iveness>ive fulness>ful ousness>ous aliti>al iviti>ive biliti>ble"""
+)
+DERIVATIONS = rules("icate>ic ative> alize>al iciti>ic ical>ic ful> ness>")
+ENDINGS = rules("al> ance> ence> er> ic> able> ible> ant> ement> ment> ent> ion> ou> ism> ate> iti> ous> ive> ize>")
 
 
 def shape(word):

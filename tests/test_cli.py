@@ -5,6 +5,7 @@ import pytest
 from termweave.cli import main
 from termweave.plans.maintenance import StoredCorpus, StoredVocabulary
 from termweave.queries import corpus_sql
+from termweave.sources.models import load_analyzer
 from termweave.sources.predictions import read_prediction_lines
 from termweave.sources.versioned import VersionedFolder
 from tests.support import assert_matches_sql, assert_same_rows, write_files
@@ -58,6 +59,23 @@ def test_publish_then_score(spark, tmp_path, run):
     assert written_lines(spark, tmp_path / "predictions") == ["1,1", "2,0", "3,0"]
 
 
+def test_only_a_better_model_is_released_with_its_term_options(spark, tmp_path, run):
+    release = "release-model --corpus @train --unlabeled @new --truth @truth --model @live --output @release"
+    (first,) = run(f"{release} --pairs 1 --triples 2")
+    assert (first["n_features"], first["n_correct_old"], first["is_released"]) == ("13", "0", "true")
+    (second,) = run(f"{release} --min-count 2")
+    assert (second["n_features"], second["n_correct_old"], second["is_released"]) == ("7", "3", "false")
+    assert load_analyzer(spark, f"{tmp_path}/live").n_triples == 2
+    assert load_analyzer(spark, f"{tmp_path}/release/candidates").min_count == 2
+
+    run("score --model @live --unlabeled @new --output @predictions")
+    run("export --predictions @predictions --output @export")
+    assert_same_rows(spark.read.text(f"{tmp_path}/export"), [("1,1",), ("2,0",), ("3,0",)])
+    calibrated = run("calibrate --model @live --unlabeled @new --truth @truth --output @calibration")
+    assert {row["doc_id"]: row["calibrated"] for row in calibrated} == {"1.txt": "1.0", "2.txt": "0.0", "3.txt": "0.0"}
+    assert VersionedFolder(spark, f"{tmp_path}/calibration").read("mapping").first().model_id == 0
+
+
 def test_commands_on_tables(spark, tmp_path, awkward_dir, run):
     tables = f"--files {awkward_dir}/train_files.parquet --uploads {awkward_dir}/file_uploads.parquet"
     run(f"merge-uploads {tables} --output @corpus --vocabulary @vocabulary --compact")

@@ -13,7 +13,7 @@ NEED_BOTH_CLASSES = """
     chi2_scores select_top_features selection_report approx_select_features build_examples top_separating_words
     reduce_matrix evaluate_classifier evaluate_split_first evaluate_matrix_classifier classify_corpus classify_and_grade
     publish_model tune_classifier compare_classifiers train_logistic train_linear_svm train_naive_bayes
-    word_vector_classifier
+    word_vector_classifier holdout_predictions release_model
 """.split()
 ROWS_ALWAYS_LISTED = {
     "cross_validate": 5,
@@ -31,14 +31,16 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in NEED_BOTH_CLASSES:
-        with pytest.raises(MissingClassError):
-            QUERIES[name](spark, empty_dir)
-    elif name in DEFINITIONS:
-        assert_matches_sql(QUERIES[name](spark, empty_dir), DEFINITIONS[name], empty_dir)
-    else:
-        assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_ALWAYS_LISTED.get(name, 0)
+def test_empty_tables(spark, empty_dir, for_each_name, name):
+    @for_each_name
+    def check(name):
+        if name in NEED_BOTH_CLASSES:
+            with pytest.raises(MissingClassError):
+                QUERIES[name](spark, empty_dir)
+        elif name in DEFINITIONS:
+            assert_matches_sql(QUERIES[name](spark, empty_dir), DEFINITIONS[name], empty_dir)
+        else:
+            assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_ALWAYS_LISTED.get(name, 0)
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from termweave.operators import joins, ranking, selection
 from termweave.operators.matrix import term_postings
 from termweave.operators.measured import BROADCAST_SETTING, materialize
-from termweave.queries import corpus, scoring, text
+from termweave.queries import corpus, scoring, text, training
 from termweave.sources.tables import spread
 from tests.support import assert_same_rows, sample_dir
 
@@ -105,6 +105,22 @@ def test_text_is_analysed_once_and_its_words_are_not_shuffled(spark, query):
     assert "ENSURE_REQUIREMENTS" not in plan
 
 
+@pytest.mark.parametrize("query", [training.evaluate_classifier, training.compare_term_sets])
+def test_large_corpus_is_analysed_and_stored_once(spark, awkward_dir, as_if_large, monkeypatch, query):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def record(rows):
+        stored.append((rows.columns, plan_of(rows)))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    query(spark, awkward_dir)
+    assert sum("terms" in columns for columns, _ in stored) == 1
+    assert sum(plan.count("analyze(") for _, plan in stored) == 1
+    assert not any("Sample" in plan and "explode(terms" in plan for _, plan in stored)
+
+
 def test_scoring_shuffles_one_row_per_document(spark):
     plan = plan_of(scoring.score_documents(spark, sample_dir("sf0.001")))
     _, below_the_shuffle = plan.split("ENSURE_REQUIREMENTS")

@@ -9,8 +9,8 @@ from pyspark.errors import PySparkException
 from termweave.functions.analyzer import Analyzer
 from termweave.operators.measured import materialize
 from termweave.operators.scoring import LinearModel
-from termweave.sources import corpus, folders, models, paths
-from termweave.sources.predictions import read_prediction_lines, write_predictions
+from termweave.sources import corpus, folders, models, paths, predictions, versioned
+from termweave.sources.predictions import export_predictions, read_prediction_lines, write_predictions
 from termweave.sources.versioned import VersionedFolder
 from tests.support import assert_same_rows, write_files
 
@@ -24,6 +24,18 @@ def test_labeled_folders_are_read_whole_and_unchanged(spark, tmp_path, monkeypat
     assert_same_rows(corpus.read_labeled_corpus(spark, root), expected)
 
 
+def test_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    """Hadoop's ``viewfs`` stands in for a store that is not mounted."""
+    monkeypatch.setattr(folders, "NAMES_PER_BATCH", 4)
+    names = [".hidden", "_u", "a b%20é", *map(str, range(7))]
+    write_files(tmp_path, dict.fromkeys([*(f"pos/{name}" for name in names), "pos/sub/n", "neg/sub/n"], ""))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./corpus", tmp_path.as_uri())
+    listing = folders.list_files(spark, "viewfs://remote/corpus", ["pos", "neg"])
+    assert_same_rows(listing, [("pos", name) for name in names])
+    assert len(listing.inputFiles()) == 3
+    assert folders.list_files(spark, "viewfs://remote/corpus/neg").isEmpty()
+
+
 def test_names_end_at_the_first_dot(spark, tmp_path):
     names = {"a+b c%20.v2.txt": "a+b c%20", ".7.txt": "", "_u": "_u", "Zér.TXT": "Zér", "x:y.txt": "x:y"}
     root = write_files(tmp_path, dict.fromkeys(names, "text"))
@@ -59,6 +71,26 @@ def test_predictions_are_written_verbatim_and_replace_earlier_ones(spark, tmp_pa
     assert read_prediction_lines(spark, location).where("line != ''").count() == 5
 
 
+def test_export_holds_exactly_the_current_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(predictions, "LINES_PER_FILE", 3)
+    stored, exported = f"{tmp_path}/stored", tmp_path / "export"
+    for names in (list("abcdefghij"), [" é ", "x", "x"], []):
+        write_predictions(spark.createDataFrame([(name, 1) for name in names], "name string, prediction int"), stored)
+        export_predictions(spark, stored, str(exported))
+        assert_same_rows(spark.read.text(str(exported)), [(f"{name},1",) for name in names])
+        contents = {file.name: file.read_text() for file in exported.iterdir()}
+        export_predictions(spark, stored, str(exported))
+        assert {file.name: file.read_text() for file in exported.iterdir()} == contents
+        assert contents["_STATUS"] == "complete\n"
+    with pytest.raises(FileExistsError):
+        export_predictions(spark, stored, write_files(tmp_path / "other", {"notes.txt": "mine"}))
+
+
+def test_byte_order_mark_of_the_first_name_is_read_back(spark, tmp_path):
+    write_predictions(spark.createDataFrame([("\ufeffa", 1)], "name string, prediction int"), str(tmp_path))
+    assert_same_rows(read_prediction_lines(spark, str(tmp_path)).select("line"), [("",), ("\ufeffa,1",)])
+
+
 @pytest.mark.parametrize("analyzer", [Analyzer(), Analyzer(frozenset(), stem=False, n_pairs=None)])
 def test_published_model_comes_back_with_its_analyzer(spark, tmp_path, analyzer):
     terms = spark.createDataFrame([("fine", 1.5, 0.25), ("plain", 1.0, None)], "term string, idf double, coef double")
@@ -88,7 +120,8 @@ def test_stopped_write_leaves_the_previous_version(spark, tmp_path):
     assert_same_rows(output.read("numbers"), [(0,), (5,)])
 
 
-def test_versions_are_ordered_by_number_from_the_last_full_one(spark, tmp_path):
+def test_versions_are_ordered_by_number_from_the_last_full_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MARKERS_PER_FOLDER", 5)
     output = VersionedFolder(spark, str(tmp_path))
     for number in range(13):
         with output.new_version(full=number % 9 == 0):

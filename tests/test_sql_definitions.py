@@ -19,17 +19,17 @@ DEFINITIONS = {name: sql for name, query in QUERIES.items() if (sql := definitio
 pytestmark = pytest.mark.parametrize("name", DEFINITIONS)
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+def check_on(spark, data_dir):
+    return lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
 
 
-def test_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.01"))
+def test_sample_tables(spark, for_each_name, name):
+    for_each_name(check_on(spark, sample_dir("sf0.01")))
 
 
-def test_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_awkward_tables(spark, awkward_dir, for_each_name, name):
+    for_each_name(check_on(spark, awkward_dir))
 
 
-def test_routes_for_large_tables(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+def test_routes_for_large_tables(spark, awkward_dir, as_if_large, for_each_name, name):
+    for_each_name(check_on(spark, awkward_dir))

@@ -7,15 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from termweave.functions.analyzer import Analyzer
 from termweave.functions.statistics import log_loss
 from termweave.operators.labels import labeled
 from termweave.operators.metrics import with_truth
 from termweave.plans.classifier import score_documents
 from termweave.queries import streams, streams_sql
 from termweave.queries.inputs import Inputs
-from termweave.sources import paths
+from termweave.sources import paths, segments
+from termweave.sources.models import load_analyzer, load_model
+from termweave.sources.segments import SegmentedTables
 from termweave.streaming.job import UpsertJob
-from tests.awkward_tables import build_tables, write_table
+from termweave.streaming.monitoring import MatchTruth
+from tests.awkward_tables import build_tables, hours, write_table, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, sample_dir
 
 
@@ -36,9 +40,13 @@ def deliver(folder: Path, streamed: list[str]):
 
 
 def run_with_stops(spark, tmp_path, monkeypatch, job, streamed):
-    """Stop the second batch just before its commit and the third just after, restarting each time."""
+    """Stop the second batch just before its commit and the third just after, restarting each time.
+
+    After the first batch a newer model and other stop words appear, which a running job must not take up.
+    """
     create_marker, inputs = paths.create_marker, Inputs(spark, f"{tmp_path}/data")
     monkeypatch.setattr(UpsertJob, "max_versions", 2)
+    monkeypatch.setattr(segments, "FAN_IN", 2)
     for part in deliver(tmp_path / "data", streamed):
 
         def stop(*marker, after_commit=part == 2):
@@ -51,6 +59,9 @@ def run_with_stops(spark, tmp_path, monkeypatch, job, streamed):
                 patched.setattr(paths, "create_marker", stop)
                 streams.JOBS[job](inputs, f"{tmp_path}/job").catch_up()
         result = streams.JOBS[job](inputs, f"{tmp_path}/job").catch_up()
+        if (tmp_path / "job/base-model").exists():
+            write_table(tmp_path / "data/saved_models.parquet", "saved_models", [(9, 5.0)])
+            write_table(tmp_path / "data/stop_words.parquet", "stop_words", [("great",)])
     return result
 
 
@@ -92,4 +103,23 @@ def test_updated_model_does_better_on_unseen_files(spark, tmp_path):
         graded = with_truth(score_documents(inputs.unlabeled(), model), inputs.truth())
         return graded.agg(F.avg(log_loss(F.col("margin"), F.col("label")))).first()[0]
 
-    assert mean_loss(job.model()) < mean_loss(job.base)
+    assert load_analyzer(spark, f"{tmp_path}/output") == inputs.analyzer()
+    assert mean_loss(load_model(spark, f"{tmp_path}/output")) < mean_loss(job.base) - 0.02
+
+
+def test_a_very_late_truth_opens_only_the_state_of_its_own_weeks(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(segments, "FAN_IN", 2)
+    files = [(i, "a", f"{i}.txt", "great", hours(0), hours(1 if i < 4 else 1000 * i)) for i in range(8)]
+    listing = [("0.txt", "neg", hours(2)), ("7.txt", "pos", hours(7001))]
+    inputs = Inputs(spark, write_tables(tmp_path, test_files=files, folder_listing=listing))
+    job = MatchTruth(*map(inputs.read, ("test_files", "folder_listing")), inputs.model(), Analyzer(), f"{tmp_path}/job")
+    for batch_id in range(8):
+        job.commit(job.stream.where(F.col("doc_id") == batch_id), batch_id)
+
+    opened, scan = [], SegmentedTables._scan
+    with monkeypatch.context() as patched:
+        patched.setattr(SegmentedTables, "_scan", lambda *args: opened.extend(args[2]) or scan(*args))
+        job.commit(job.stream.where("label IS NOT NULL"), 8)
+    assert sorted(segment.level for segment in opened) == [0, 2]
+    assert_matches_sql(job.result(), streams_sql.STREAM_MATCH_TRUTH, inputs.folder)

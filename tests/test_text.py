@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from termweave.functions import porter, text
-from termweave.functions.analyzer import ENGLISH_STOP_WORDS, Analyzer
+from termweave.functions.analyzer import ENGLISH_STOP_WORDS, Analyzer, terms_under_each
 from termweave.operators.collocations import document_pairs
 from termweave.sources.tables import read_stop_words
 from tests import plain_classifier as plain
@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, sample_dir
 
 PIECES = [*"<>.?!,'_-0 9\t\n\r\x0b\x1c\x00\xa0 éÉßİΣ😀", "the", "The", "cats", "RUNNING", "x", "ΟΔΟΣ", "<br />"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=40, max_size=40)
-SUFFIXES = [*porter.PLURALS, *porter.DOUBLE_SUFFIXES, *porter.DERIVATIONS, *porter.ENDINGS]
+SUFFIXES = [*plain_porter.PLURALS, *plain_porter.DOUBLE_SUFFIXES, *plain_porter.DERIVATIONS, *plain_porter.ENDINGS]
 SUFFIXES += ["eed", "ed", "ing", "ll", "e"]
 WORDS = st.builds(
     lambda start, ends: start + "".join(ends),
@@ -110,6 +110,32 @@ def test_stems_of_the_published_examples():
     assert porter.stem(pa.array(examples[::2])).to_pylist() == examples[1::2]
 
 
+def test_every_suffix_rule_by_an_example():
+    examples = """ties ti caress caress conditional condit rational ration valency valenc hesitancy hesit
+        digitizer digit conformably conform radically radic differently differ vilely vile analogously analog
+        vietnamization vietnam predication predic operator oper feudalism feudal decisiveness decis hopefulness hope
+        callousness callous formality formal sensitivity sensit sensibility sensibl triplicate triplic formative form
+        formalize formal electricity electr electrical electr hopeful hope goodness good revival reviv allowance allow
+        inference infer airliner airlin gyroscopic gyroscop adjustable adjust defensible defens irritant irrit
+        replacement replac adjustment adjust dependent depend homologou homolog communism commun activate activ
+        angularity angular homologous homolog effective effect bowdlerize bowdler conflated conflat troubled troubl
+        sized size tanned tan hissing hiss fizzed fizz failing fail bled bled probate probat rate rate""".split()
+    assert porter.stem(pa.array(examples[::2])).to_pylist() == examples[1::2]
+    assert list(map(plain_porter.stem, examples[::2])) == examples[1::2]
+
+
+def test_recent_capitals_are_lowered_as_by_the_built_in_functions(spark):
+    (both,) = evaluate(spark, ["\u1c89x \ua7cb"], F.array(text.tokens("text"), Analyzer(stem=False).stems("text")))
+    assert both[0] == both[1]
+
+
+def test_analyzers_in_one_pass_give_what_each_gives_alone(spark):
+    analyzers = [Analyzer(stem=False), Analyzer(clean=False), Analyzer(), Analyzer(n_triples=2, min_count=2)]
+    columns = F.array(*terms_under_each(analyzers, "text")), F.array(*(each.terms("text") for each in analyzers))
+    for together, alone in evaluate(spark, [None, "Red <b>fishes</b> swim, red fishes swim 2x"], F.struct(*columns)):
+        assert together == alone
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(WORDS, max_size=60))
 def test_vectorised_stemmer_equals_the_word_by_word_one(words):

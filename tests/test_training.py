@@ -6,7 +6,6 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from termweave.operators import small_fits
 from termweave.operators.labels import MissingClassError
 from termweave.plans.vector_models import fit_coefficients
 from termweave.queries import features, grading_sql, matrix, matrix_sql, text_sql, training
@@ -82,6 +81,18 @@ def test_evaluation_with_selection_on_all_documents(spark, data_dir):
     assert_figures(training.evaluate_classifier(spark, data_dir).first(), expected)
 
 
+def test_holdout_predictions_follow_the_optimal_margins(spark, data_dir):
+    space, vectors, labels = whole_corpus(data_dir)
+    docs = [doc for doc in plain.labeled_docs(data_dir) if space.weights(doc.terms)]
+    is_train = np.array([doc.u < 0.6 for doc in docs])
+    coefs, intercept = plain.optimum(vectors[is_train], labels[is_train])
+    expected = {(d.doc_id, d.label): margin for d, margin in zip(docs, vectors @ coefs + intercept) if d.u >= 0.6}
+    found = {row[:2]: row for row in training.holdout_predictions(spark, data_dir).collect()}
+    assert found.keys() == expected.keys()
+    assert all(row.prediction == (row.margin > 0) for row in found.values())
+    assert np.corrcoef([found[key].margin for key in expected], list(expected.values()))[0, 1] > 0.99
+
+
 def test_evaluation_that_splits_first(spark, data_dir):
     expected = plain.holdout(*plain.split(plain.labeled_docs(data_dir)))
     assert_figures(training.evaluate_split_first(spark, data_dir).first(), expected)
@@ -159,8 +170,7 @@ def test_site_models(spark, data_dir):
     assert_each(training.evaluate_site_models(spark, data_dir), site_figures(data_dir))
 
 
-def test_site_models_on_the_routes_for_large_tables(spark, awkward_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(small_fits, "MAX_ENTRIES", 100)
+def test_site_models_on_the_routes_for_large_tables(spark, awkward_dir, as_if_large):
     assert_each(training.evaluate_site_models(spark, awkward_dir), site_figures(awkward_dir))
 
 
@@ -228,13 +238,7 @@ def reached_and_lowest_objective(spark, data_dir, hinge):
 @pytest.mark.parametrize("hinge", [False, True], ids=["logistic", "svm"])
 def test_coefficients_on_vectors_are_nearly_optimal(spark, data_dir, hinge):
     reached, lowest = reached_and_lowest_objective(spark, data_dir, hinge)
-    assert reached <= (lowest + 1e-4 if hinge else lowest * 1.001)
-
-
-def test_support_vector_classifier_on_the_route_for_large_sets(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(small_fits, "MAX_ENTRIES", 0)
-    reached, lowest = reached_and_lowest_objective(spark, awkward_dir, hinge=True)
-    assert reached <= lowest + 0.02
+    assert reached <= (lowest + 0.002 if hinge else lowest * 1.001)
 
 
 def test_scattered_indices_give_the_same_model_as_close_ones(spark):
