@@ -11,7 +11,7 @@ from termweave.operators.measured import checkpoint, materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` of the links ``(node, other)``, the smallest node it can reach, as ``root``.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which need few rounds even on long
+    Alternates the large-star and small-star steps of Kiveris et al. (2014), which need few passes even on long
     chains and never add links. No node's neighbours are gathered, and joins on a busy node are split.
     """
     while True:

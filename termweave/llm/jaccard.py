@@ -5,11 +5,15 @@ set sizes rule out nearly all of it before it is computed:
 
 * A column with one entry adds to no overlap, and a row left with too few entries can link with nothing.
 * Rows that are then equal, and had equal sizes, behave alike. They are one *class*, however many there are.
-* With columns ordered from rare to common, two linked rows share a column within a short *prefix* of each.
+* With columns ordered from rare to common, two linked rows share a column within a short *prefix* of each. The
+  later that column comes in one row, the smaller the other row must be.
 
 Classes are dealt into blocks of bounded size, similar ones mostly together. A row goes to the tile of two blocks
 only if the other block has a row of a fitting size with one of its prefix columns. A tile returns a spanning forest
 and link counts, never pairs. Shingles are compared by 64-bit hashes.
+
+Counting the links of a large family of near copies takes all its tiles. Finding its component does not: a first
+sweep meets each block only with that of the family's most typical row, and a second skips whatever is connected.
 """
 
 import math
@@ -21,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.llm.batches import Columns, changes, offsets_of, ranges
@@ -38,16 +42,23 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, percent: int = 80, block_rows: int = 768, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    block_rows: int = 768,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words are separated by ASCII white space, with A-Z in lower case. A shorter text is one shingle; a null or blank
     one has none and links with nothing. A block holds about ``block_rows`` rows of the matrix, fewer if they are long.
 
-    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links), ``n_links`` (the other
-    documents it links with) and ``n_rows``. Rows without a ``doc_id`` are left out; the ``n_rows`` that share one
-    count once, with the greatest of their texts. Other columns are ignored. An empty table gives an empty result.
+    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links), ``n_rows`` and, with
+    ``count_links``, the number of other documents it links with as ``n_links``. The components are exact either way.
+
+    Rows without a ``doc_id`` are left out; the ``n_rows`` that share one count once, with the greatest of their
+    texts. Other columns are ignored. An empty table gives an empty result.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
@@ -62,21 +73,21 @@ def jaccard_components(
     weighed = classes.withColumn("weight", F.greatest(F.size("columns") / ENTRIES_PER_ROW, F.lit(1.0)))
     classes = materialize(weighed, weight=F.sum("weight"))
 
-    tiles = _tiles(_in_blocks(classes, block_rows), percent).groupBy("low", "high")
-    forest = checkpoint(tiles.applyInArrow(lambda tile: product.multiply(tile), "node long, other long, n_links long"))
-    outside = forest.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
-    inside = F.when(product.is_link(F.size("columns").cast("long"), 2 * F.col("size")), F.col("n_members") - 1)
-    n_links = inside.otherwise(0) + F.coalesce("n_outside", F.lit(0))
-    per_class = classes.rows.join(outside.join(connected_components(forest), "node"), "node", "left").select(
-        "class", F.when(n_links > 0, F.coalesce("root", "node")).alias("root"), n_links.alias("n_links")
-    )
+    rows = _in_blocks(classes, block_rows)
+    links_itself = product.is_link(F.size("columns").cast("long"), 2 * F.col("size"))
+    figures = {"root": F.coalesce("root", F.when(links_itself, F.col("node")))}
+    if count_links:
+        figures["n_links"] = F.when(links_itself, F.col("n_members") - 1).otherwise(0) + F.zeroifnull("n_links")
+    found = (_components_and_links if count_links else _components)(rows, product)
+    per_class = classes.rows.join(found, "node", "left").withColumns(figures).select("class", *figures)
+
     linked = lookup(members, materialize(per_class), ["class"])
     return linked.unionByName(matrix.where("class IS NULL"), allowMissingColumns=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "n_rows",
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -113,21 +124,69 @@ def _in_blocks(classes: Measured, block_rows: int) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64("anchor", part), F.lit(n_blocks)))
 
 
-def _tiles(rows: DataFrame, percent: int) -> DataFrame:
-    """Each row once for its own block's tile, and once for every other block in which it may have a link."""
-    entries = rows.select("node", "block", "size", F.explode(F.slice("columns", 1, "n_prefix")).alias("column"))
-    per_block = entries.groupBy("column", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    holder = F.struct(F.col("block").alias("partner"), "least", "most")
-    spanning = per_block.groupBy("column").agg(F.collect_list(holder).alias("holders")).where("size(holders) > 1")
-    partners = (
-        lookup(entries, materialize(spanning.select("column", F.inline("holders"))), ["column"])
-        .where(f"partner != block AND {percent} * size <= 100 * most AND {percent} * least <= 100 * size")
-        .select("node", "partner")
-        .distinct()
+def _components_and_links(rows: DataFrame, product: "_Product") -> DataFrame:
+    """The ``root`` and ``n_links`` of every ``node`` that has a link, from all tiles that may hold one."""
+    visits = _visits(rows, _prefixes(rows, product.percent).withColumn("leads", F.lit(True)))
+    forest = _multiply(visits.unionByName(_at_home(rows)), product).rows
+    return connected_components(forest).join(forest.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
+
+
+def _components(rows: DataFrame, product: "_Product") -> DataFrame:
+    """The ``root`` of every ``node`` that has a link, from two sweeps over far fewer tiles."""
+    entries = _prefixes(rows, product.percent)
+    most_typical = F.max_by("block", F.struct("leeway", "block"))
+    by_block = _disputed(entries, "block", most_typical).withColumn("leads", F.expr("block = chosen"))
+    forest = _multiply(_visits(rows, by_block).unionByName(_at_home(rows)), product)
+    so_far = materialize(connected_components(forest.rows))
+
+    rooted = lookup(entries, so_far, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    by_root = _disputed(rooted, "root", F.max_by("root", "n_entries")).withColumn("leads", F.expr("root != chosen"))
+    further = _multiply(_visits(rows, by_root), product)
+    if not further.n_rows:
+        return so_far.rows
+    return connected_components(further.rows.select("node", "other").union(so_far.rows))
+
+
+def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
+    """Each row's prefix columns. It links with no row above the size ``reach`` that shares no earlier column."""
+    entries = rows.withColumn("n_shared", F.size("columns").cast("long")).select(
+        "node", "block", "size", "n_shared", F.posexplode(F.slice("columns", 1, "n_prefix")).alias("place", "column")
+    )
+    reach = F.expr(f"{100 + percent} * (n_shared - place) div {percent} - size")
+    return entries.select("column", "node", "block", "size", reach.alias("reach"))
+
+
+def _disputed(entries: DataFrame, side: str, choice: Column) -> DataFrame:
+    """The entries, still within reach, of columns that occur with several values of ``side``; one is ``chosen``."""
+    sides = entries.groupBy("column", side).agg(
+        F.count("*").alias("n_entries"), F.min("size").alias("smallest"), F.expr("max(reach / size) AS leeway")
+    )
+    columns = sides.groupBy("column").agg(
+        choice.alias("chosen"), F.min("smallest").alias("smallest"), F.count("*").alias("n_sides")
+    )
+    return lookup(entries, materialize(columns.where("n_sides > 1")), ["column"]).where("reach >= smallest")
+
+
+def _visits(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each row with every other block in which it may have a link, through entries of which at least one ``leads``."""
+    holders = entries.groupBy("column", "leads", F.col("block").alias("partner")).agg(
+        F.min("size").alias("least"), F.max("reach").alias("furthest")
     )
-    visits = lookup(rows, materialize(partners), ["node"]).unionByName(rows.withColumn("partner", F.col("block")))
+    offered = holders.withColumn("leads", F.expr("explode(if(leads, array(true, false), array(true)))"))
+    met = lookup(entries, materialize(offered), ["column", "leads"])
+    partners = met.where("partner != block AND least <= reach AND size <= furthest").select("node", "partner")
+    return lookup(rows, materialize(partners.distinct()), ["node"])
+
+
+def _at_home(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("partner", F.col("block"))
+
+
+def _multiply(visits: DataFrame, product: "_Product") -> Measured:
     tile = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
-    return visits.select(*tile, "block", "node", "n_members", "size", "n_prefix", "columns")
+    rows = visits.select(*tile, "block", "node", "n_members", "size", "n_prefix", "columns")
+    tiles = rows.repartition(full_parallelism(visits.sparkSession), "low", "high").groupBy("low", "high")
+    return materialize(tiles.applyInArrow(lambda rows: product.multiply(rows), "node long, other long, n_links long"))
 
 
 @dataclass(frozen=True)

@@ -64,8 +64,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its 5-word shingles, its group of near duplicates at a similarity of 0.8, and its links."""
-    return jaccard_components(read_table(spark, data_dir, "documents")).drop("n_rows")
+    """Per document: its number of 5-word shingles, and its group of near duplicates at a similarity of 0.8."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), count_links=False).drop("n_rows")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

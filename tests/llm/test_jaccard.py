@@ -53,17 +53,38 @@ def families():
     return dict(zip(rng.sample(range(-100, 10**12, 10**9), len(texts)), texts))
 
 
+def assert_equals_all_pairs(spark, count_links, similarity, **cuts):
+    texts = families()
+    found = jaccard_components(table(spark, texts.items()), count_links=count_links, **similarity, **cuts)
+    assert_same_rows(found.drop("n_rows"), [row[: 3 + count_links] for row in all_pairs(texts, **similarity)])
+
+
+@pytest.mark.parametrize("count_links", [True, False])
 @pytest.mark.parametrize("similarity", [{}, {"width": 2, "percent": 55}, {"percent": 100}], ids=str)
-def test_equals_all_pairs_with_many_blocks(spark, monkeypatch, similarity):
+def test_equals_all_pairs_with_many_blocks(spark, monkeypatch, similarity, count_links):
     monkeypatch.setattr(jaccard, "PANEL_COLUMNS", 50)
-    texts = families()
-    found = jaccard_components(table(spark, texts.items()), **similarity, block_rows=12, block_bytes=30_000)
-    assert_same_rows(found.drop("n_rows"), all_pairs(texts, **similarity))
+    assert_equals_all_pairs(spark, count_links, similarity, block_rows=12, block_bytes=30_000)
 
 
 def test_equals_all_pairs_without_broadcasts(spark, as_if_large):
-    texts = families()
-    assert_same_rows(jaccard_components(table(spark, texts.items()), block_rows=40).drop("n_rows"), all_pairs(texts))
+    assert_equals_all_pairs(spark, True, {}, block_rows=40)
+
+
+def test_component_of_a_large_family_takes_work_in_step_with_its_size(spark, monkeypatch):
+    multiply, n_visits = jaccard._multiply, []
+    monkeypatch.setattr(jaccard, "_multiply", lambda *args: n_visits.append(args[0].count()) or multiply(*args))
+
+    def work(n_docs):
+        rng, texts = random.Random(n_docs), []
+        for _ in range(n_docs):
+            edits = {rng.randrange(150): str(rng.random()) for _ in range(rng.randint(2, 5))}
+            texts.append(" ".join(edits.get(place, f"w{place}") for place in range(150)))
+        texts.append(" ".join(f"w{place}" for place in range(150)))
+        n_visits.clear()
+        jaccard_components(table(spark, enumerate(texts)), count_links=False, block_rows=100)
+        return sum(n_visits)
+
+    assert work(4000) < 6 * work(1000)
 
 
 def test_similarity_of_exactly_the_threshold_links(spark):
@@ -92,4 +113,5 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 
 
 def test_query_on_the_sample(spark):
-    assert_same_rows(queries.jaccard_join(spark, sample_dir("sf0.01")), all_pairs(sample_texts()))
+    expected = [row[:3] for row in all_pairs(sample_texts())]
+    assert_same_rows(queries.jaccard_join(spark, sample_dir("sf0.01")), expected)
