@@ -34,6 +34,9 @@ FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
+# A class such as ``has-comments`` describes an element instead of naming it.
+STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No code point has over seven digits, and Python refuses to read a number of thousands.
@@ -76,10 +79,11 @@ class PageTree(HTMLParser):
 
         parent, given = self._open[-1], {name: value or "" for name, value in attrs}
         is_hidden = tag in INVISIBLE or "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
-        names = NAME_PARTS.findall(" ".join(given.get(name, "") for name in ("class", "id", "role")))
-        signs = FURNITURE_WORDS.intersection(map(str.lower, names)) | FURNITURE.intersection([tag])
+        names = STATE_NAME.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role")))
+        words = set(map(str.lower, NAME_PARTS.findall(names)))
+        signs = (FURNITURE_WORDS & words) | (FURNITURE & {tag})
         # The header of an article holds its headline.
-        is_furniture = bool(signs - {"header"} if parent.article else signs)
+        is_furniture = bool(signs - {"header"} if parent.article or ARTICLE_WORDS & words else signs)
         in_link = parent.in_link or (tag == "a" and "href" in given)
         element = Element(tag, parent, parent.is_hidden or is_hidden, is_furniture, in_link, parent.article)
         if tag == "article" and not parent.article:
