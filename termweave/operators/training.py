@@ -135,9 +135,10 @@ def train_linear_svm(examples: Examples, reg: float = REGULARIZATION) -> Hyperpl
     """
     sided = examples.train.withColumn("against", F.expr("1D - 2 * label"))
     rows = VectorAssembler(inputCols=["features", "against"], outputCol="extended").transform(sided)
+    # Spark scales bounds by each feature's deviation, which would turn infinite ones into NaN for a constant feature.
     lower, upper = (
         DenseMatrix(1, examples.width + 1, np.append(np.full(examples.width, bound), HINGE_SHARPNESS))
-        for bound in (-np.inf, np.inf)
+        for bound in (-1e100, 1e100)
     )
     model = LogisticRegression(
         featuresCol="extended",

@@ -20,8 +20,7 @@ def local_session():
             "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # On inputs this small, the JVM's optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         },
     )
     spark.sparkContext.setLogLevel("ERROR")
