@@ -1,66 +1,65 @@
-"""Token ids of whole batches, encoding each distinct word only once."""
+"""Token ids for whole batches of text, as a ``tokenizers`` definition prescribes them."""
 
 import json
 import os
-import string
-from array import array
-from itertools import batched
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from termweave.llm.batches import pack, unpack
+from termweave.llm.batches import offsets_of
 
-CACHE_ENTRIES = 300_000
-CACHED_LENGTH = 32
+# How a byte-level tokenizer splits text before it merges, and the bytes that its vocabulary writes as themselves.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a tokenizer's JSON definition."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a tokenizer's JSON definition.
+
+    A plain byte-level BPE is run by ``tiktoken``, which gives the same ids in about a quarter of the time.
+    """
 
     def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._by_word = _splits_before_spaces(json.loads(definition))
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._definition = definition
+        self._merger = _as_ranks(json.loads(definition))
+        self._tokenizer: Tokenizer | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it. A null text is empty."""
-        data, bounds = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            # A space opens a new token unless it may be in the middle of white space.
-            before, after = data[:-2], data[2:] | 0x20
-            borders_on_text = ((before > 0x20) & (before < 0x7F)) | ((after >= ord("a")) & (after <= ord("z")))
-            is_cut[1:-2] = (data[1:-1] == ord(" ")) & borders_on_text
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pack(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        ids, offsets = unpack(distinct.take(words.indices), np.uint32)
-        return ids, offsets[np.searchsorted(cuts, bounds)]
+        ids = [self._ids_of(text or "") for text in texts.to_pylist()]
+        return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(np.array(list(map(len, ids)), np.int64))
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        if self._merger:
+            # Its pattern matcher gives up on about a million blanks in a row.
+            with suppress(ValueError):
+                return self._merger.encode_to_numpy(text, allowed_special="all")
+        if self._tokenizer is None:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        for places in batched([i for i, ids in enumerate(found) if ids is None], 1000):
-            encodings = self._tokenizer.encode_batch_fast([words[i] for i in places], add_special_tokens=False)
-            for i, encoding in zip(places, encodings):
-                found[i] = array("I", encoding.ids).tobytes()
-                if len(self._known) < CACHE_ENTRIES and len(words[i]) <= CACHED_LENGTH:
-                    self._known[words[i]] = found[i]
-        return found
 
+def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer for ``tiktoken``, if it is a byte-level BPE with no options, numbered in order of merging."""
+    model, splitter, added = definition["model"], definition.get("pre_tokenizer") or {}, definition["added_tokens"]
+    options = [definition.get("normalizer"), splitter.get("add_prefix_space"), splitter.get("use_regex") is False]
+    options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    options += (token[name] for token in added for name in ("lstrip", "rstrip", "single_word"))
+    if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(options):
+        return None
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    if merged != sorted(set(merged)):
+        return None
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer. Any other gets its texts whole."""
-    splitter = definition.get("pre_tokenizer") or {}
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    reaches_over_spaces = any(
-        token["lstrip"] or token["rstrip"] or " " in token["content"] or token["content"][0] in string.ascii_letters
-        for token in definition.get("added_tokens", [])
-    )
-    return is_byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or reaches_over_spaces)
+    others = (code for code in range(256) if code not in PRINTABLE_BYTES)
+    as_byte = dict(enumerate(others, 256))
+    special = {token["content"]: token["id"] for token in added}
+    ranks = {text.translate(as_byte).encode("latin-1"): i for text, i in model["vocab"].items() if text not in special}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)

@@ -71,11 +71,17 @@ def places_of(runs):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
-def test_encoding_by_distinct_words_equals_the_tokenizer(name, texts):
+def test_encoding_equals_the_tokenizer(name, texts):
     ids, offsets = tokenizer_and_encoder(name)[1].encode(pa.array(texts, pa.string()))
     assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == [ids_of(text, name) for text in texts]
 
 
+def test_encoding_equals_the_tokenizer_on_every_script_and_on_endless_blanks():
+    every_script = "".join(f"{chr(code)}'s " for code in range(0, 0x20000, 3) if not 0xD800 <= code < 0xE000)
+    for text in (every_script, " " * 1_100_000 + "a"):
+        assert tokenizer_and_encoder()[1].encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 @settings(deadline=None, max_examples=600)
 @given(LENGTHS)
 def test_reduction_never_costs_a_sequence(lengths):
