@@ -64,7 +64,8 @@ def mine_rules(
     Returns ``tokens`` (sorted, joined by spaces), ``token`` (the rarest), ``support`` (a count) and ``confidence``.
     Rows with a null are ignored, and a repeated URL counts once for each label it has. No labels give no rules.
     """
-    urls = labelled.select("url", "is_unwanted").dropna().distinct()
+    rows = labelled.select("url", "is_unwanted").dropna().distinct()
+    urls = rows.repartition(full_parallelism(labelled.sparkSession), "url")
     examples = materialize(urls.withColumn("present", url_tokens("url")), n_unwanted=F.count_if("is_unwanted"))
     least = max(min_count, min_support * examples.totals["n_unwanted"], 1)
 
@@ -77,7 +78,7 @@ def mine_rules(
     members = itemsets.selectExpr("array_join(sort_array(items), ' ') AS tokens", "explode(items) AS token")
     rarest = F.min_by("token", F.struct("n_urls", "token")).alias("token")
     candidates = lookup(members, frequent, ["token"]).groupBy("tokens").agg(rarest)
-    counted = _tally(_matches(examples.rows.drop("present"), candidates).groupBy("tokens", "token")).drop("n_urls")
+    counted = _tally(_matches(examples.rows, candidates).groupBy("tokens", "token")).drop("n_urls")
     return checkpoint(counted.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
 
 
@@ -132,8 +133,9 @@ def _frequent_itemsets(baskets: Measured, least: float) -> DataFrame:
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose tokens its ``url`` all has."""
-    found = lookup(urls.withColumn("token", F.explode(url_tokens("url"))), materialize(rules), ["token"])
-    return found.where(F.size(F.array_except(F.split("tokens", " "), url_tokens("url"))) == 0)
+    uses = urls.withColumn("present", url_tokens("url")).withColumn("token", F.explode_outer("present"))
+    found = lookup(uses, materialize(rules), ["token"])
+    return found.where(F.size(F.array_except(F.split("tokens", " "), "present")) == 0)
 
 
 def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ PAGES = "page_id long, url string"
 
 
 def labelled_urls():
-    """Unwanted are the hosts named ``spam``, and ``free`` hosts only together with the path ``prize``."""
+    """Made-up URLs. Unwanted are the hosts named ``spam``, and ``free`` hosts only with the path ``prize``."""
     rng, rows = random.Random(8), []
     for i in range(900):
         host, path = rng.choice(["free", "spam", "news", "wiki"]), rng.choice(["prize", "books", "maps"])
