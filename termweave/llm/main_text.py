@@ -17,6 +17,8 @@ from termweave.llm.page_tree import CONTAINERS, Element, PageTree
 
 # A further part of the article needs this share of the main part's density sum.
 MIN_PART_SHARE = 0.3
+# The container of a headline counts as an article if it has this share of the text that is not links.
+MIN_TITLED_SHARE = 0.3
 # A list or container with several links and this share of its text inside them is a menu, wherever it stands.
 MENU_LINK_SHARE = 0.8
 LISTS = CONTAINERS | {"ul", "ol"}
@@ -68,23 +70,24 @@ class Densities:
 
     def article(self) -> set[Element]:
         """The elements whose text belongs to the article."""
-        densest = self._densest_within()
+        articles = self._articles()
+        densest = self._densest_within(articles)
         main = densest[self.body]
         path = [main]
         while path[-1].parent:
             path.append(path[-1].parent)
         threshold = min(self.density[element] for element in path)
 
-        parts, reached = {main.article or main}, {self.body}
+        parts, reached = {main, *articles.intersection(path)}, {self.body}
         for element in self.elements[1:]:
             if element.parent in reached and self.density[element] >= threshold:
                 reached.add(element)
                 part = densest.get(element, element)
-                # Where the page marks its article as one, nothing outside such an element continues it.
-                is_alike = bool(part.article) == bool(main.article)
+                # What continues an article is marked up like it; comments and notices are not.
+                is_alike = part.article if main.article else (part.tag, part.names) == (main.tag, main.names)
                 if is_alike and self.density_sum[part] >= MIN_PART_SHARE * self.density_sum[main]:
                     parts.add(part.article or part)
-        if not main.article:
+        if articles.isdisjoint(path):
             parts.update(self._headline(main))
 
         chosen: set[Element] = set()
@@ -101,13 +104,23 @@ class Densities:
         base = math.log(chars / max(chars - link_chars, 1) * max(link_chars, 1) + page_link_share * chars + math.e)
         return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(links, 1), base)
 
-    def _densest_within(self) -> dict[Element, Element]:
+    def _articles(self) -> set[Element]:
+        """The ``<article>`` elements with text, or without any, the containers that put a headline over much text."""
+        marked = {each for each in self.elements if each.article is each and self.chars[each]}
+        least = MIN_TITLED_SHARE * (self.chars[self.body] - self.link_chars[self.body])
+        return marked or {
+            each.parent
+            for each in self.elements
+            if each.tag == "h1" and each.parent.tag in CONTAINERS and each.parent is not self.body
+            and self.chars[each.parent] - self.link_chars[each.parent] - self.chars[each] >= least
+        }
+
+    def _densest_within(self, articles: set[Element]) -> dict[Element, Element]:
         """For each element, the container with the largest density sum in its subtree, if it has any.
 
-        An element around an ``<article>`` is layout, so it does not compete with what it holds.
+        An element around an article is layout, so it does not compete with what it holds.
         """
-        is_article = {each: each.tag == "article" and self.chars[each] > 0 for each in self.elements}
-        n_articles = _totals(self.elements, is_article)
+        n_articles = _totals(self.elements, {each: each in articles for each in self.elements})
         densest: dict[Element, Element] = {}
 
         def offer(to: Element, candidate: Element) -> None:
@@ -115,7 +128,7 @@ class Densities:
                 densest[to] = candidate
 
         for element in reversed(self.elements):
-            if element.tag in CONTAINERS and (element.article or not n_articles[element]):
+            if element.tag in CONTAINERS and (element in articles or not n_articles[element]):
                 offer(element, element)
             if element.parent and element in densest:
                 offer(element.parent, densest[element])

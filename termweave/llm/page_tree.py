@@ -51,6 +51,7 @@ class Element:
     is_furniture: bool = False
     in_link: bool = False
     article: "Element | None" = field(default=None, repr=False)
+    names: str = ""
 
 
 class PageTree(HTMLParser):
@@ -85,7 +86,7 @@ class PageTree(HTMLParser):
         # The header of an article holds its headline.
         is_furniture = bool(signs - {"header"} if parent.article or ARTICLE_WORDS & words else signs)
         in_link = parent.in_link or (tag == "a" and "href" in given)
-        element = Element(tag, parent, parent.is_hidden or is_hidden, is_furniture, in_link, parent.article)
+        element = Element(tag, parent, parent.is_hidden or is_hidden, is_furniture, in_link, parent.article, names)
         if tag == "article" and not parent.article:
             element.article = element
         self.elements.append(element)

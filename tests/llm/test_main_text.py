@@ -10,6 +10,7 @@ from termweave.llm.main_text import extract_main_text, main_text
 from tests.llm.samples import sample_rows, table
 from tests.support import assert_same_rows, sample_dir
 
+# These pages are made up for the tests.
 SENTENCE = " It runs on past the mill and the old bridge."
 PARAGRAPHS = [f"Paragraph {i} tells of the river.{SENTENCE * 5}" for i in range(4)]
 PARAGRAPHS.insert(2, "Yes.")
@@ -28,6 +29,10 @@ LAYOUTS = {
     "split": f"""<div>{LINKS}</div><div><div><h1>Title</h1><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div><div>{LINKS}</div>
         </div><div>Buy now</div><div><div>{"".join(f"<p>{each}" for each in PARAGRAPHS[2:])}</div>
         <div>{LINKS}</div></div>""",
+    "sections": f"""<div>{LINKS}</div><main><h1>Title</h1><section><p>{"<p>".join(PARAGRAPHS[:2])}</section>
+        <section><p>{PARAGRAPHS[2]}</section><section><p>{"<p>".join(PARAGRAPHS[3:])}</section></main>""",
+    "meaningless names": f"""<div class="x1">{LINKS}</div><div class="x2">{SENTENCE * 9}</div>
+        <div class="x3"><h1>Title</h1>{BODY}</div><div class="x4"><p>{SENTENCE * 7}<p>{SENTENCE * 7}</div>""",
     "in a form": f"<form><ul><li>{LINKS}</ul><div><h1>Title</h1>{BODY}<p hidden>Secret</div></form>",
 }
 
@@ -43,7 +48,7 @@ def test_blocks_references_and_white_space():
     assert main_text(page) == "ab c &lt; é\ne\nf\ng"
 
 
-@given(st.lists(st.sampled_from("< > </ <![ <!-- &# x <p> <article> </div> <nav> <td>".split())))
+@given(st.lists(st.sampled_from("< > </ <![ <!-- &# x <p> <h1> <div> <article> </div> <nav> <td>".split())))
 def test_broken_markup_never_fails(pieces):
     assert all(line and line == line.strip() for line in main_text("".join(pieces)).splitlines())
 
