@@ -165,7 +165,7 @@ def _propose(labelled: DataFrame) -> dict[str, float]:
 
 def _gains(labelled: DataFrame, rules: list[str]) -> np.ndarray:
     """For each rule and each cutoff from one bin up, the worth of what it rejects. Collects one histogram per rule."""
-    bins = F.array(*(F.ceil(F.expr(RULES[name]) * N_BINS) for name in rules))
+    bins = F.array(*(F.ceil(F.least(F.expr(RULES[name]), F.lit(1)) * N_BINS) for name in rules))
     worth = F.when(F.col("is_good"), -COST_OF_GOOD).otherwise(1)
     histogram = labelled.select(F.posexplode(bins), "is_good").groupBy("pos", "col").agg(F.sum(worth))
     in_bin = np.zeros((len(rules), N_BINS + 1), np.int64)
