@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from termweave.llm.batches import Columns, map_batches
 from termweave.llm.words import NOT_ALPHANUMERIC, Words, mix
 from termweave.operators.measured import materialize
-from termweave.operators.ranking import top_k
+from termweave.operators.ranking import number_rows
 
 DISCOUNT = 0.75
 MIN_COUNT = 3
@@ -87,7 +87,8 @@ def fit_class_models(examples: DataFrame, max_words: int = 300_000, max_pairs: i
     listed = counts.rows.where(F.col("n") >= MIN_COUNT).withColumn("is_telling", _evidence(prior) >= MIN_EVIDENCE)
 
     def best(rows: DataFrame, limit: int) -> dict[str, np.ndarray]:
-        table = top_k(rows, limit, [F.desc("is_telling"), F.desc("n"), "key"]).drop("is_pair", "rank").toArrow()
+        placed = number_rows(rows.drop("is_pair"), [F.desc("is_telling"), F.desc("n"), "key"], "place")
+        table = placed.where(F.col("place") < limit).drop("place").toArrow()
         columns = {name: table[name].to_numpy() for name in table.column_names}
         columns["key"] = columns["key"].view(np.uint64)
         order = np.argsort(columns["key"])
