@@ -67,9 +67,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 500_000
         return ToxicityModel(models, 0.0, math.log((n_toxic + 0.5) / (n_ordinary + 1)))
     # The curve is fitted to a histogram of the ratios, whose size does not grow with the examples.
     ratios = examples.select(F.round(_damped(_ratio_per_word(models)), 2).alias("ratio"), "label")
-    histogram = ratios.groupBy("ratio", "label").count().withColumn("features", array_to_vector(F.array("ratio")))
+    histogram = checkpoint(ratios.groupBy("ratio", "label").count()).dropna()
     curve = LogisticRegression(weightCol="count", regParam=1e-5, family="binomial")
-    fitted = curve.fit(checkpoint(histogram.dropna(subset="ratio").hint("rebalance")))
+    fitted = curve.fit(histogram.withColumn("features", array_to_vector(F.array("ratio"))))
     return ToxicityModel(models, max(float(fitted.coefficients[0]), 0.0), fitted.intercept)
 
 
