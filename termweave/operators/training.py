@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.linalg import DenseMatrix, VectorUDT
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +23,10 @@ from termweave.sources.paths import scratch_path
 REGULARIZATION = 0.01
 # The smoothed hinge lies above the true one by at most ln(2) over this, and only near its kink.
 HINGE_SHARPNESS = 64
+# Per example and unit of sharpness. No data can then pull the sharpness more than 3% away.
+ANCHOR_WEIGHT = 200.0
+# A feature this large needs so small a coefficient that the penalty leaves it alone.
+UNPENALIZED = 1e6
 # A solver step takes milliseconds per million entries, so smaller tasks would be all overhead.
 ENTRIES_PER_TASK = 1_000_000
 CONCURRENCY_SETTING = "spark.termweave.concurrentFits"
@@ -61,6 +65,7 @@ class Examples:
 
     rows: DataFrame
     width: int
+    n_entries: int
     train_sizes: Sequence[int]
     test_sizes: Sequence[int]
 
@@ -75,7 +80,7 @@ class Examples:
             sizes[is_train][label] = n_examples
         require_both_classes(dict(zip(("n_neg", "n_pos"), sizes[True])))
         n_entries = sum(row[-1] for row in counts)
-        return cls(rows.coalesce(n_tasks(n_entries)), width, sizes[True], sizes[False])
+        return cls(rows.coalesce(n_tasks(n_entries)), width, n_entries, sizes[True], sizes[False])
 
     @property
     def train(self) -> DataFrame:
@@ -131,24 +136,48 @@ def train_linear_svm(examples: Examples, reg: float = REGULARIZATION) -> Hyperpl
 
     With more features than examples, ``LinearSVC`` stalls on the hinge's kinks, several points of accuracy away from
     the optimum. The smooth hinge ``ln(1 + exp(s * (1 - y * margin))) / s`` has no kinks. It is the logistic loss of
-    ``s`` times the model with one more feature, ``-y``, whose coefficient is held at ``s``.
+    ``s`` times the model with one more feature, ``-y``, whose coefficient :func:`_anchors` hold at ``s``. The
+    intercept is a constant feature, so that it does not apply to the anchors.
     """
-    sided = examples.train.withColumn("against", F.expr("1D - 2 * label"))
-    rows = VectorAssembler(inputCols=["features", "against"], outputCol="extended").transform(sided)
-    # Spark scales bounds by each feature's deviation, which would turn infinite ones into NaN for a constant feature.
-    lower, upper = (
-        DenseMatrix(1, examples.width + 1, np.append(np.full(examples.width, bound), HINGE_SHARPNESS))
-        for bound in (-1e100, 1e100)
+    scaler = StandardScaler(inputCol="features", outputCol="scaled").fit(examples.train)
+    # ``VectorAssembler`` would describe every feature in metadata that travels with each task of each step.
+    scaled, added = F.unwrap_udt("scaled"), F.array(F.lit(UNPENALIZED), UNPENALIZED * (1 - 2 * F.col("label")))
+    extended = scaler.transform(examples.train).select(
+        "label",
+        F.lit(1.0).alias("weight"),
+        F.concat(scaled["indices"], F.lit([examples.width, examples.width + 1])).alias("indices"),
+        F.concat(scaled["values"], added).alias("weights"),
     )
-    model = LogisticRegression(
-        featuresCol="extended",
+    rows = store_vectors(extended.unionByName(_anchors(examples)), F.lit(examples.width + 2))
+    # The anchors dilute the examples' share of the mean loss, so the penalty and the tolerance shrink with it.
+    solver = LogisticRegression(
         family="binomial",
-        regParam=reg / HINGE_SHARPNESS,
-        maxIter=200,
-        lowerBoundsOnCoefficients=lower,
-        upperBoundsOnCoefficients=upper,
-    ).fit(rows)
-    return Hyperplane(model.coefficients.toArray()[:-1] / HINGE_SHARPNESS, model.intercept / HINGE_SHARPNESS)
+        weightCol="weight",
+        regParam=reg / HINGE_SHARPNESS / (1 + ANCHOR_WEIGHT * HINGE_SHARPNESS),
+        standardization=False,
+        fitIntercept=False,
+        maxIter=300,
+        tol=1e-10,
+    )
+    fitted = solver.fit(rows.coalesce(n_tasks(examples.n_entries))).coefficients.toArray()
+    deviations, sharpness = scaler.std.toArray(), fitted[-1] * UNPENALIZED
+    coefs = np.divide(fitted[:-2], deviations * sharpness, out=np.zeros(examples.width), where=deviations > 0)
+    return Hyperplane(coefs, float(fitted[-2] / fitted[-1]))
+
+
+def _anchors(examples: Examples) -> DataFrame:
+    """Two heavy rows with only the last feature, whose joint loss is least where its coefficient is the sharpness.
+
+    A bound on that coefficient would do the same, but Spark's bounded solver is many times slower on wide vectors.
+    """
+    side = F.expr("2D * id - 1")
+    total = ANCHOR_WEIGHT * HINGE_SHARPNESS * sum(examples.train_sizes)
+    return examples.rows.sparkSession.range(2, numPartitions=1).select(
+        F.lit(1).alias("label"),
+        (total / (1 + F.exp(-side))).alias("weight"),
+        F.array(F.lit(examples.width + 1)).alias("indices"),
+        F.array(side * UNPENALIZED / HINGE_SHARPNESS).alias("weights"),
+    )
 
 
 def train_naive_bayes(examples: Examples) -> Hyperplane:
