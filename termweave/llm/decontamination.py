@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from termweave.operators.joins import lookup, reusable
 from termweave.operators.measured import Measured, materialize
 
-WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
+WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,/:][0-9]++)*+|[%$€£¥]"
+# Numbers that are written as one word.
+NUMBER_WORDS = (
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
+    "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"
+).split()
 # Units of length, mass, volume, time and money. Short forms that are also common words are left out.
 UNIT_NAMES = (
     "millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile "
@@ -43,7 +48,8 @@ def find_leaks(
 
     A document leaks an item if consistent alignments of ``window`` words cover ``min_words`` of the item's words,
     or all of a shorter item. Items under ``min_item_words`` identify nothing and are ignored. Consistency is the
-    number of distinct slot values, on the side that has fewer, over the number of distinct pairings.
+    number of distinct slot values, on the side that has fewer, over the number of distinct pairings. A slot holds
+    one word; ``1,200``, ``3/4``, ``1:30`` and ``twelve`` are each one number.
 
     Also returns ``n_matched`` of the item's ``n_item_words``, and ``is_reworded`` if a slot has another value.
     Null and empty texts match nothing. Items with equal texts go by their smallest id. Rows that share a ``doc_id``
@@ -159,8 +165,8 @@ def _template(with_names: bool) -> Column:
 
     def code(word: Column, lower: Column) -> Column:
         is_name = F.lit(with_names) & (word != lower) & word.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
-        placeholder = F.when(F.ascii(word).between(ord("0"), ord("9")), NUMBER).when(lower.isin(UNITS), UNIT)
-        return placeholder.when(is_name, NAME).otherwise(F.xxhash64(lower))
+        is_number = F.ascii(word).between(ord("0"), ord("9")) | lower.isin(NUMBER_WORDS)
+        return F.when(is_number, NUMBER).when(lower.isin(UNITS), UNIT).when(is_name, NAME).otherwise(F.xxhash64(lower))
 
     return F.zip_with("words", F.transform("words", lambda word: F.lower(word)), code)
 

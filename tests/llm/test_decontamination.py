@@ -45,6 +45,15 @@ def test_leaks_are_found_under_other_values_if_the_slots_agree(spark, request, m
     assert_same_rows(report.select("doc_id", "contaminated", "item_id", "is_reworded"), expected)
 
 
+def test_a_number_is_one_slot_however_it_is_written(spark):
+    # Made up so that too few of its words match unless the windows with a number do.
+    question = "she buys {} apples at the market and {} pears on the way so count her fruit"
+    fillings = [("three", "twelve"), ("Forty", 7), ("3/4", "1:30"), ("many", "more")]
+    docs = table(spark, enumerate(question.format(*filling) for filling in fillings))
+    leaks = find_leaks(docs, table(spark, [(1, question.format(3, 4))], ITEMS))
+    assert_same_rows(leaks.select("doc_id", "n_matched", "is_reworded"), [(i, 17, True) for i in range(3)])
+
+
 def test_filter_keeps_other_rows_and_columns(spark):
     rows = [(1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL), (2, "fine"), (2, "fine"), (3, None)]
     docs = table(spark, rows).withColumns({name: F.lit(0) for name in ("document", "words", "row")})
