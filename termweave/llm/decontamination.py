@@ -1,14 +1,14 @@
 """Finding benchmark items in a corpus, even with other numbers, names or units. Uses Spark's own functions only.
 
-Every word becomes a template word: a typed placeholder for a number, a unit or a capitalised word, and otherwise
-itself in lower case. Hashes of short template windows are joined between documents and items. Windows that lie at
+In a text's template, each number, unit or name is one typed placeholder, however many words it has, and every other
+word is in lower case. Hashes of short template windows are joined between documents and items. Windows that lie at
 the same shift form an alignment, which counts only if it fills the item's slots consistently: the same value
 wherever the item repeats one, and different values where it does not.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.operators.joins import lookup, reusable
@@ -31,6 +31,21 @@ UNITS = [
     *(f"{name}s" for name in UNIT_NAMES),
     *"inch inches foot feet mm cm km ft mg kg oz lb lbs ml mph percent yen % $ € £ ¥".split(),
 ]
+_SPELLED = rf"(?:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{M}}])"
+_MEASURE = rf"(?:{'|'.join(filter(str.isalpha, UNITS))})(?![\p{{L}}\p{{M}}])"
+_CAPITALISED = r"\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
+# Values of several words. The lookaheads spare ordinary words a walk through the word lists.
+NUMBER_PHRASE = (
+    r"(?i:[0-9]++(?:[.,][0-9]++)*+ (?:hundred|thousand|million|billion)\b"
+    rf"|(?=[befhmnostz][aehinouw]|el){_SPELLED}(?:(?:(?<=hundred|thousand) and)?[ -]{_SPELLED}){{1,12}}+)"
+)
+UNIT_PHRASE = rf"(?i:(?:square|cubic) {_MEASURE}|(?=[a-z]++(?: per |/)){_MEASURE}(?: per |/){_MEASURE})"
+# A run of more than four capitalised words is a heading, whose words stay apart.
+NAME_PHRASE = (
+    rf"(?={_CAPITALISED}[ -]\p{{Lu}})(?<!\p{{Lu}}[\p{{L}}\p{{M}}]{{1,30}}[ -])"
+    rf"{_CAPITALISED}(?:[ -]{_CAPITALISED}){{1,3}}+(?![ -]{_CAPITALISED})"
+)
+TOKEN = "|".join((NUMBER_PHRASE, UNIT_PHRASE, NAME_PHRASE, WORD))
 NUMBER, NAME, UNIT = 1, 2, 3
 # The Bloom filter of the benchmark's windows has at most 2**20 cells of 64 bits, whatever the benchmark's size.
 FILTER_CELL_BITS = 20
@@ -46,10 +61,10 @@ def find_leaks(
 ) -> DataFrame:
     """The pairs of a ``doc_id`` and an ``item_id`` whose ``text`` it leaks.
 
-    A document leaks an item if consistent alignments of ``window`` words cover ``min_words`` of the item's words,
+    A document leaks an item if consistent alignments of ``window`` tokens cover ``min_words`` of the item's words,
     or all of a shorter item. Items under ``min_item_words`` identify nothing and are ignored. Consistency is the
-    number of distinct slot values, on the side that has fewer, over the number of distinct pairings. A slot holds
-    one word; ``1,200``, ``3/4``, ``1:30`` and ``twelve`` are each one number.
+    number of distinct slot values, on the side that has fewer, over the number of distinct pairings. A token is a
+    word or a slot: ``1,200``, ``3/4``, ``two hundred and five``, ``miles per hour`` and ``Mary Ann`` are one each.
 
     Also returns ``n_matched`` of the item's ``n_item_words``, and ``is_reworded`` if a slot has another value.
     Null and empty texts match nothing. Items with equal texts go by their smallest id. Rows that share a ``doc_id``
@@ -60,17 +75,18 @@ def find_leaks(
     index = materialize(_item_windows(items, window, min_item_words), widths=widths)
     candidates = _document_windows(docs, sorted(map(int, index.totals["widths"].split())) or [window], index)
 
-    pairings = F.arrays_zip(F.split("slots", " ").alias("asked"), F.split("found", " ").alias("found"))
+    pairings = F.zip_with(F.split("slots", "\t"), F.split("found", "\t"), _pairing)
     hits = lookup(reusable(candidates, index), index, ["key", "width"]).select(
         "doc_id",
         F.struct("item", "item_id", "n_item_words").alias("item"),
+        "form",
         (F.col("start") - F.col("item_start")).alias("shift"),
-        F.sequence("item_start", F.col("item_start") + F.col("width") - 1).alias("places"),
+        F.sequence("first_word", F.col("first_word") + F.col("n_words") - 1).alias("places"),
         F.filter(pairings, lambda pairing: pairing["asked"] != "").alias("pairings"),
     )
     is_verbatim = F.forall("pairings", lambda pairing: pairing["asked"] == pairing["found"])
     # An alignment has at most one window for each word of its item, which bounds these sets.
-    alignments = hits.groupBy("doc_id", "item", "shift").agg(
+    alignments = hits.groupBy("doc_id", "item", "form", "shift").agg(
         _union(F.col("places")).alias("places"),
         _union(F.when(is_verbatim, F.col("places"))).alias("verbatim"),
         _union(F.col("pairings")).alias("pairings"),
@@ -79,9 +95,10 @@ def find_leaks(
     is_consistent = n_values >= min_consistency * F.size("pairings")
     leaks = alignments.groupBy("doc_id", "item").agg(
         F.size(_union(F.when(is_consistent, F.col("places")).otherwise(F.col("verbatim")))).alias("n_matched"),
-        F.bool_or(is_consistent & ~is_verbatim).alias("is_reworded"),
+        F.size(_union(F.col("verbatim"))).alias("n_verbatim"),
     )
-    found = leaks.select("doc_id", "item.item_id", "n_matched", "item.n_item_words", "is_reworded")
+    is_reworded = F.expr("n_matched > n_verbatim AS is_reworded")
+    found = leaks.select("doc_id", "item.item_id", "n_matched", "item.n_item_words", is_reworded)
     return found.where(F.col("n_matched") >= F.least("n_item_words", F.lit(min_words)))
 
 
@@ -115,60 +132,81 @@ def _document_key() -> Column:
 
 
 def _item_windows(items: DataFrame, window: int, min_item_words: int) -> DataFrame:
-    """Every window of every item, with the values in its ``slots``.
+    """Every window of every item, with the values in its ``slots`` and the ``n_words`` from ``first_word`` it covers.
 
-    A second template spells the names out, for copies that are all in lower or upper case.
+    Case and punctuation decide what a slot is, so an item has a further ``form`` for copies that lost either.
     """
-    split = items.select(F.xxhash64("text").alias("item"), "item_id", _words().alias("words"))
-    sized = split.withColumns({"n_item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
-    templates = sized.where(F.col("n_item_words") >= min_item_words).withColumn(
-        "template", F.explode(F.array(_template(with_names=True), _template(with_names=False)))
+    sized = items.withColumns({"item": F.xxhash64("text"), "n_item_words": F.size(_words("text"))})
+    spellings = [F.col("text"), F.array_join(_words("text"), " ")]
+    forms = F.array_distinct(F.transform(F.array(*spellings, *map(F.lower, spellings)), _tokens))
+    templates = (
+        sized.where(F.col("n_item_words") >= min_item_words)
+        .select("item", "item_id", "n_item_words", F.posexplode(forms).alias("form", "tokens"))
+        .withColumns({"template": _template(), "width": F.least(F.size("tokens"), F.lit(window))})
     )
     values = F.zip_with(
-        _in_window("template"), _in_window("words"), lambda code, word: F.when(_is_slot(code), word).otherwise("")
+        _in_window("template"), _in_window("tokens"), lambda code, token: F.when(_is_slot(code), token).otherwise("")
     )
     windows = templates.withColumn("start", F.explode(_starts())).select(
-        _key(range(min(min_item_words, window), window + 1)).alias("key"),
+        _key(F.size(F.filter(_in_window("template"), _is_slot)), _in_window("template")).alias("key"),
         "width",
         "item",
         "item_id",
         "n_item_words",
+        "form",
         F.col("start").alias("item_start"),
-        F.lower(F.array_join(values, " ")).alias("slots"),
+        F.size(_words(F.col("tokens")[F.col("start")])).alias("step"),
+        F.size(_words(F.array_join(_in_window("tokens"), " "))).alias("n_words"),
+        F.lower(F.array_join(values, "\t")).alias("slots"),
     )
-    return windows.distinct()
+    first_word = F.sum("step").over(Window.partitionBy("item", "form").orderBy("item_start")) - F.col("step")
+    return windows.withColumn("first_word", first_word).drop("step")
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int], index: Measured) -> DataFrame:
-    """The windows of the documents that pass a Bloom filter of the index, with the words ``found`` in them."""
+    """The windows of the documents that pass a Bloom filter of the index, with the tokens ``found`` in them."""
     cell = F.shiftrightunsigned("key", 64 - FILTER_CELL_BITS)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12)))
     cells = index.rows.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
     windows = (
-        docs.select("doc_id", _words().alias("words"))
-        .withColumn("template", _template(with_names=True))
+        docs.select("doc_id", _tokens(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("tokens"))
+        .withColumn("template", _template())
         .withColumn("width", F.explode(F.lit(list(widths))))
         .withColumn("start", F.explode(_starts()))
-        .withColumn("key", _key(widths))
+        .withColumn("key", _unrolled_key(widths))
     )
     passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    found = F.lower(F.array_join(_in_window("words"), " ")).alias("found")
+    found = F.lower(F.array_join(_in_window("tokens"), "\t")).alias("found")
     return windows.join(F.broadcast(cells), passes).select("doc_id", "key", "width", "start", found)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD), 0)
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def _template(with_names: bool) -> Column:
-    """For each of the ``words``, the code of its placeholder or else its hash."""
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(text, r"\s{2,}+|[\t-\r]", " "), F.lit(TOKEN), 0)
 
-    def code(word: Column, lower: Column) -> Column:
-        is_name = F.lit(with_names) & (word != lower) & word.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
-        is_number = F.ascii(word).between(ord("0"), ord("9")) | lower.isin(NUMBER_WORDS)
-        return F.when(is_number, NUMBER).when(lower.isin(UNITS), UNIT).when(is_name, NAME).otherwise(F.xxhash64(lower))
 
-    return F.zip_with("words", F.transform("words", lambda word: F.lower(word)), code)
+def _template() -> Column:
+    """For each of the ``tokens``, the code of its placeholder or else its hash."""
+
+    def code(token: Column, lower: Column) -> Column:
+        is_name = (token != lower) & token.rlike(f"^{_CAPITALISED}")
+        is_number = F.ascii(token).between(ord("0"), ord("9")) | lower.isin(NUMBER_WORDS)
+        is_phrase = token.contains(" ") | token.contains("-") | token.contains("/")
+        phrase = F.when(token.rlike(f"^{NUMBER_PHRASE}$"), NUMBER).when(token.rlike(f"^{UNIT_PHRASE}$"), UNIT)
+        slot = F.when(is_number, NUMBER).when(lower.isin(UNITS), UNIT).when(is_phrase, phrase.otherwise(NAME))
+        return slot.when(is_name, NAME).otherwise(F.xxhash64(lower))
+
+    return F.zip_with("tokens", F.transform("tokens", lambda token: F.lower(token)), code)
+
+
+def _pairing(asked: Column, found: Column) -> Column:
+    """A slot's value in the item and in the document, where it may have run together with the words beside it."""
+    space = F.lit(" ")
+    is_same = found.startswith(F.concat(asked, space)) | found.endswith(F.concat(space, asked))
+    return F.struct(asked.alias("asked"), F.when(is_same, asked).otherwise(found).alias("found"))
 
 
 def _is_slot(code: Column) -> Column:
@@ -184,15 +222,19 @@ def _in_window(array: str) -> Column:
     return F.slice(array, F.col("start") + 1, "width")
 
 
-def _key(widths: Sequence[int]) -> Column:
+def _key(n_slots: Column, *codes: Column) -> Column:
     """The hash of a window's template. One of over two thirds slots says too little, and must match word for word."""
+    spelled = F.xxhash64(F.lower(F.array_join(_in_window("tokens"), "\t")))
+    return F.when(3 * n_slots > 2 * F.col("width"), spelled).otherwise(F.xxhash64(*codes))
+
+
+def _unrolled_key(widths: Sequence[int]) -> Column:
+    """:func:`_key` without an array for each window. Spark hashes an array as it does the row of its elements."""
     key = F.lit(0).cast("long")
     for width in widths:
         codes = [F.col("template")[F.col("start") + i] for i in range(width)]
         n_slots = sum(_is_slot(code).cast("int") for code in codes)
-        spelled = F.xxhash64(F.lower(F.array_join(_in_window("words"), " ")))
-        own = F.when(3 * n_slots > 2 * width, spelled).otherwise(F.xxhash64(*codes))
-        key = F.when(F.col("width") == width, own).otherwise(key)
+        key = F.when(F.col("width") == width, _key(n_slots, *codes)).otherwise(key)
     return key
 
 

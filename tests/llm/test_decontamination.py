@@ -54,6 +54,42 @@ def test_a_number_is_one_slot_however_it_is_written(spark):
     assert_same_rows(leaks.select("doc_id", "n_matched", "is_reworded"), [(i, 17, True) for i in range(3)])
 
 
+def test_a_value_of_several_words_is_one_slot(spark):
+    # Made up so that every window has a slot.
+    question = "so {0} drove at {1} {2} to meet {3} and then {0} drove back home"
+    short, long = ("Ann", 30, "mph", "Bob"), ("Mary Jo Lee", "one hundred and twenty-five", "km per hour", "Jean-Luc")
+    cases = {
+        question.format(*short): (False, True),
+        question.format(*long): (True, False),
+        question.format(*long).replace(" ", "\r\n"): (True, False),
+        question.format("Li Wei", "1.5 million", "square feet", "Al"): (True, True),
+        question.format("Li Wei", "Al Roy", "km", "twenty one"): (),
+        question.format("Li Wei", 3, "km", "Li Wei"): (),
+        "one " * 50_000 + "Word " * 50_000: (),
+    }
+    items = table(spark, enumerate(question.format(*values) for values in (short, long)), ITEMS)
+    leaks = find_leaks(table(spark, enumerate(cases)), items)
+    expected = [
+        (doc_id, item_id, n_words, n_words, is_reworded)
+        for doc_id, flags in enumerate(cases.values())
+        for item_id, (n_words, is_reworded) in enumerate(zip((15, 26), flags))
+    ]
+    assert_same_rows(leaks, expected)
+
+
+def test_a_copy_is_found_when_its_names_run_into_their_neighbors(spark):
+    # Made up for the test.
+    items = ["Ann met Bob. Then Bob thanked Ann", "The Long Road To The Far Sea"]
+    copies = [f"Dear {items[0]} Again", items[0].replace(".", ""), items[0].upper(), f"Now Read {items[1]} Today"]
+    leaks = find_leaks(table(spark, enumerate(copies)), table(spark, enumerate(items), ITEMS))
+    assert_same_rows(leaks, [(doc_id, item_id, 7, 7, False) for doc_id, item_id in enumerate((0, 0, 0, 1))])
+
+
+def test_any_two_number_words_are_one_token(spark):
+    numbers = table(spark, enumerate(f"{word} {word}" for word in decontamination.NUMBER_WORDS))
+    assert numbers.where(F.regexp_extract("text", decontamination.TOKEN, 0) != F.col("text")).isEmpty()
+
+
 def test_filter_keeps_other_rows_and_columns(spark):
     rows = [(1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL), (2, "fine"), (2, "fine"), (3, None)]
     docs = table(spark, rows).withColumns({name: F.lit(0) for name in ("document", "words", "row")})
