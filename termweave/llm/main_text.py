@@ -19,6 +19,8 @@ from termweave.llm.page_tree import CONTAINERS, Element, PageTree
 MIN_PART_SHARE = 0.3
 # The container of a headline counts as an article if it has this share of the text that is not links.
 MIN_TITLED_SHARE = 0.3
+# A plain container of the headline with this much running text is more than the top of an article.
+MIN_STORY_CHARS = 600
 # A list or container with several links and this share of its text inside them is a menu, wherever it stands.
 MENU_LINK_SHARE = 0.8
 LISTS = CONTAINERS | {"ul", "ol"}
@@ -72,10 +74,11 @@ class Densities:
         """The elements whose text belongs to the article."""
         articles = self._articles()
         densest = self._densest_within(articles)
-        main = densest[self.body]
-        path = [main]
-        while path[-1].parent:
-            path.append(path[-1].parent)
+        main, story = densest[self.body], self._story()
+        # A long discussion beside the story can be denser than the story itself.
+        if story in densest and main not in _path(story):
+            main = densest[story]
+        path = _path(main)
         threshold = min(self.density[element] for element in path)
 
         parts, reached = {main, *articles.intersection(path)}, {self.body}
@@ -115,6 +118,15 @@ class Densities:
             and self.chars[each.parent] - self.link_chars[each.parent] - self.chars[each] >= least
         }
 
+    def _story(self) -> Element | None:
+        """The element that holds the page's only headline together with a text of its own, if there is one."""
+        headlines = [each for each in self.elements if each.tag == "h1" and self.chars[each] > self.link_chars[each]]
+        if len(headlines) != 1:
+            return None
+        story = headlines[0].article or headlines[0].parent
+        running_chars = self.chars[story] - self.link_chars[story] - self.chars[headlines[0]]
+        return story if running_chars >= (1 if story.article else MIN_STORY_CHARS) else None
+
     def _densest_within(self, articles: set[Element]) -> dict[Element, Element]:
         """For each element, the container with the largest density sum in its subtree, if it has any.
 
@@ -156,6 +168,14 @@ def _without_furniture(elements: list[Element], own_chars: Counter) -> list[Elem
     return list(kept)
 
 
+def _path(element: Element) -> list[Element]:
+    """The element and all around it, up to the body."""
+    path = [element]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
 def _totals(elements: list[Element], amounts: dict[Element, int]) -> dict[Element, int]:
     """Each element's amount plus those of all elements inside it."""
     totals = dict(amounts)

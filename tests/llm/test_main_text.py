@@ -33,6 +33,8 @@ LAYOUTS = {
         <section><p>{PARAGRAPHS[2]}</section><section><p>{"<p>".join(PARAGRAPHS[3:])}</section></main>""",
     "meaningless names": f"""<div class="x1">{LINKS}</div><div class="x2">{SENTENCE * 9}</div>
         <div class="x3"><h1>Title</h1>{BODY}</div><div class="x4"><p>{SENTENCE * 7}<p>{SENTENCE * 7}</div>""",
+    "unmarked comments": f"<div>{LINKS}</div><article><h1>Title</h1>{BODY}</article><div>{COMMENTS * 3}</div>",
+    "nothing marked": f'<div>{LINKS}</div><div id="a"><h1>Title</h1>{BODY}</div><div id="b">{COMMENTS * 3}</div>',
     "in a form": f"<form><ul><li>{LINKS}</ul><div><h1>Title</h1>{BODY}<p hidden>Secret</div></form>",
 }
 
