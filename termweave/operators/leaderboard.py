@@ -44,15 +44,15 @@ def majority_vote(tallies: DataFrame) -> DataFrame:
 def compare_submissions(tallies: DataFrame, truth: DataFrame) -> DataFrame:
     """McNemar's table and statistic, without continuity correction, for every two submissions.
 
-    The names that both got right are one matrix product per batch of names, so no name is expanded into pairs.
+    The names that both got right come from matrix products of bounded size, so no name is expanded into pairs.
     """
     judged = with_labels(tallies, truth).selectExpr("submission_id", "name", "answer = label AS ok")
     judged = checkpoint(judged)
     scores = materialize(judged.groupBy("submission_id").agg(F.count_if("ok").alias("n_right")))
     right = judged.where("ok").groupBy("name").agg(F.collect_list("submission_id").alias("right")).select("right")
-    names_per_product = max(1, CELLS_PER_PRODUCT // max(scores.n_rows, 1))
+    rows_per_product = max(1, CELLS_PER_PRODUCT // max(scores.n_rows, 1))
     overlaps = right.mapInArrow(
-        lambda batches: _overlaps(batches, names_per_product), "submission_a long, submission_b long, both_right long"
+        lambda batches: _overlaps(batches, rows_per_product), "submission_a long, submission_b long, both_right long"
     )
     both = overlaps.groupBy("submission_a", "submission_b").agg(F.sum("both_right").alias("both_right"))
 
@@ -70,18 +70,18 @@ def compare_submissions(tallies: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch], names_per_product: int) -> Iterator[pa.RecordBatch]:
+def _overlaps(batches: Iterator[pa.RecordBatch], rows_per_product: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), names_per_product):
-            right = batch["right"][start : start + names_per_product]
+        for start in range(0, len(batch), rows_per_product):
+            right = batch["right"][start : start + rows_per_product]
             submissions, column = np.unique(right.flatten().to_numpy(), return_inverse=True)
             marks = np.zeros((len(right), len(submissions)), np.float32)
             marks[pc.list_parent_indices(right).to_numpy(), column] = 1
-            shared = np.triu(marks.T @ marks, 1).astype(np.int64)
-            a, b = shared.nonzero()
-            yield pa.record_batch(
-                {"submission_a": submissions[a], "submission_b": submissions[b], "both_right": shared[a, b]}
-            )
+            for first in range(0, len(submissions), rows_per_product):
+                ids, later = submissions[first:], marks[:, first:]
+                shared = np.triu(later[:, :rows_per_product].T @ later, 1).astype(np.int64)
+                a, b = shared.nonzero()
+                yield pa.record_batch({"submission_a": ids[a], "submission_b": ids[b], "both_right": shared[a, b]})
 
 
 def accuracy_intervals(tallies: DataFrame, truth: DataFrame, confidence: float = 0.95) -> DataFrame:

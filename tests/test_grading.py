@@ -53,6 +53,16 @@ def test_rejected_examples_reach_the_quarantine_unchanged(spark, tmp_path, awkwa
     assert rejected.exceptAll(vectors.join(bad, "example_id")).isEmpty()
 
 
+def test_comparison_is_the_same_in_small_products(spark, truth, monkeypatch):
+    lines = [(submission, i, f"{i + 1},{submission >> i & 1}") for submission in range(7) for i in range(5)]
+    raw = spark.createDataFrame(lines, "submission_id long, line_no long, line string")
+    tallies = grading.tally(grading.parse_lines(raw))
+    in_one_product = leaderboard.compare_submissions(tallies, truth).toArrow()
+    monkeypatch.setattr(leaderboard, "CELLS_PER_PRODUCT", 14)
+    assert len(in_one_product) == 21
+    assert_same_rows(leaderboard.compare_submissions(tallies, truth), in_one_product)
+
+
 def binomial_quantile(n, right, level):
     masses = accumulate(math.comb(n, k) * right**k * (n - right) ** (n - k) for k in range(n + 1))
     return next(k for k, mass in enumerate(masses) if mass / n**n >= level) / n
