@@ -57,7 +57,8 @@ def test_a_number_is_one_slot_however_it_is_written(spark):
 def test_a_value_of_several_words_is_one_slot(spark):
     # Made up so that every window has a slot.
     question = "so {0} drove at {1} {2} to meet {3} and then {0} drove back home"
-    short, long = ("Ann", 30, "mph", "Bob"), ("Mary Jo Lee", "one hundred and twenty-five", "km per hour", "Jean-Luc")
+    short = ("Ann", 30, "mph", "Bob")
+    long = ("Mary Jo Lee", "one hundred and twenty-five", "km per hour", "Jean-Luc")
     cases = {
         question.format(*short): (False, True),
         question.format(*long): (True, False),
