@@ -34,6 +34,21 @@ def truth_labels(listing: DataFrame) -> DataFrame:
     return names.agg(F.min("label").alias("label"), (F.min("label") < F.max("label")).alias("in_both"))
 
 
+def conflicting_labels(docs: DataFrame) -> DataFrame:
+    """The texts that stand under both labels, which no classifier can get right and which are worth relabelling.
+
+    Returns each one's ``text_sha256``, its copies ``n_pos`` and ``n_neg``, and the smallest ``doc_id`` of either as
+    ``first_pos`` and ``first_neg``. Null texts are left out. Only digests are shuffled, once per task that holds one.
+    """
+    copies = docs.where("text IS NOT NULL").groupBy(F.sha2("text", 256).alias("text_sha256"))
+    counted = copies.agg(
+        *(count.alias(name) for name, count in class_counts().items()),
+        F.expr("min(doc_id) FILTER (WHERE label = 1) AS first_pos"),
+        F.expr("min(doc_id) FILTER (WHERE label = 0) AS first_neg"),
+    )
+    return counted.where("n_pos > 0 AND n_neg > 0")
+
+
 def on_training_side(key: str = "doc_id", share: float = TRAIN_SHARE, seed: int = 0) -> Column:
     """True for about ``share`` of all keys. Unlike ``randomSplit``, this does not depend on the partitioning."""
     return draw(key, seed) < share

@@ -1,4 +1,4 @@
-"""Splitting the labelled corpus and keeping it current as uploads come in."""
+"""Splitting and auditing the labelled corpus, and keeping it current as uploads come in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.train_test_split(files.select("doc_id", "label"))
 
 
+def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that lie in both class folders, with their counts and a file of each, for cleaning the labels."""
+    return labels.conflicting_labels(labels.labeled(Inputs(spark, data_dir).read("train_files")))
+
+
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every upload; accepted and rejected ones are also stored apart."""
     return sort_uploads(Inputs(spark, data_dir).read("file_uploads"), scratch_path(spark, "uploads"))

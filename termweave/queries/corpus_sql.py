@@ -8,6 +8,12 @@ SELECT doc_id, (folder = 'pos')::INTEGER AS label, ('0x' || left(md5('0:' || doc
        if(u < 0.6, 'train', 'test') AS side
 FROM train_files WHERE folder IN ('pos', 'neg')"""
 
+CONFLICTING_LABELS = """
+SELECT sha256(text) AS text_sha256,
+       count(*) FILTER (folder = 'pos') AS n_pos, count(*) FILTER (folder = 'neg') AS n_neg,
+       min(doc_id) FILTER (folder = 'pos') AS first_pos, min(doc_id) FILTER (folder = 'neg') AS first_neg
+FROM train_files WHERE text IS NOT NULL GROUP BY text HAVING n_pos > 0 AND n_neg > 0"""
+
 _CHECKED = """
 SELECT DISTINCT *, try(decode(content)) AS text,
        CASE WHEN is_deleted THEN 'deleted' WHEN content IS NULL THEN 'no_content' WHEN text IS NULL THEN 'bad_utf8'
