@@ -3,10 +3,14 @@
 FP-growth finds the combinations of tokens that are frequent among unwanted URLs. Each combination's support and
 confidence are then counted over all labelled URLs, and the weak ones are pruned. Rules are filed in an inverted
 index under their rarest token, so a URL is compared only with rules that already share a telling token with it.
+
+FP-growth lists every subset of a frequent set, which a URL of many tokens makes far too many. The combinations of
+such URLs' tokens are counted level by level instead, up to the length of a rule.
 """
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -57,9 +61,9 @@ def mine_rules(
     """Rules "these tokens, so block" from rows of ``url`` and ``is_unwanted``.
 
     A rule has up to ``max_length`` tokens and fits ``min_count`` and a share ``min_support`` of the unwanted URLs.
-    Of all labelled URLs that it fits, a share ``min_confidence`` is unwanted. FP-growth lists every subset of a
-    frequent set, so each URL proposes rules only from its ``max_tokens`` most incriminating tokens; the rules are
-    still counted on all tokens.
+    Of all labelled URLs that it fits, a share ``min_confidence`` is unwanted. URLs with more than ``max_tokens``
+    frequent tokens are mined level by level. That leaves out a rule only if a part of it is a rule at least as
+    confident, so ``max_tokens`` never changes what :func:`judge_urls` returns.
 
     Returns ``tokens`` (sorted, joined by spaces), ``token`` (the rarest), ``support`` (a count) and ``confidence``.
     Rows with a null are ignored, and a repeated URL counts once for each label it has. No labels give no rules.
@@ -71,9 +75,16 @@ def mine_rules(
 
     uses = examples.rows.select("url", "is_unwanted", F.explode("present").alias("token"))
     frequent = materialize(_tally(uses.groupBy("token")).where(F.col("support") >= least))
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False), 1, max_tokens)
-    baskets = lookup(uses.where("is_unwanted"), frequent, ["token"]).groupBy("url").agg(telling["token"].alias("items"))
-    itemsets = _frequent_itemsets(materialize(baskets), least).where(F.size("items") <= max_length)
+    by_url = lookup(uses.where("is_unwanted"), frequent, ["token"]).groupBy("url")
+    is_long = F.size("items") > max_tokens
+    baskets = materialize(by_url.agg(F.collect_list("token").alias("items")), n_long=F.count_if(is_long))
+    short = materialize(baskets.rows.where(~is_long)) if baskets.totals["n_long"] else baskets
+    itemsets = _frequent_itemsets(short, least).where(F.size("items") <= max_length)
+    if baskets.totals["n_long"]:
+        # A frequent set that the short baskets alone do not show lies within some long one.
+        in_long = materialize(baskets.rows.where(is_long).select(F.explode("items").alias("token")).distinct())
+        further = _itemsets_by_level(lookup(uses, in_long, ["token"], "left_semi"), least, max_length)
+        itemsets = itemsets.union(further.where(F.col("confidence") >= min_confidence).select("items"))
 
     members = itemsets.selectExpr("array_join(sort_array(items), ' ') AS tokens", "explode(items) AS token")
     rarest = F.min_by("token", F.struct("n_urls", "token")).alias("token")
@@ -123,14 +134,43 @@ def _tally(groups: GroupedData) -> DataFrame:
 
 
 def _frequent_itemsets(baskets: Measured, least: float) -> DataFrame:
-    if not baskets.n_rows:
-        return baskets.rows.select("items")
+    if baskets.n_rows < least:
+        return baskets.rows.select("items").limit(0)
     # Spark rounds the share up to a count, so stay just below the count that is meant.
     share = (least - 1e-6) / baskets.n_rows
     miner = FPGrowth(minSupport=share, numPartitions=full_parallelism(baskets.rows.sparkSession))
     return checkpoint(miner.fit(baskets.rows.select("items")).freqItemsets.select("items"))
 
 
+def _itemsets_by_level(uses: DataFrame, least: float, max_length: int) -> DataFrame:
+    """The frequent sets of ``items`` with their ``confidence``, each made of two that differ in their last token.
+
+    A set that fits only unwanted URLs is not extended, and one that fits the same URLs as a part of it is dropped:
+    whatever could grow from either has a shorter part that is at least as confident.
+    """
+    key = ["prefix", "token"]
+    held = uses.withColumns({"prefix": F.lit(""), "n_part": F.lit(None).cast("long")})
+    levels = []
+    for length in range(1, max_length + 1):
+        counted = _tally(held.groupBy(*key, "n_part")).where(F.col("support") >= least)
+        level = materialize(counted.where("n_part IS NULL OR n_urls < n_part").drop("n_part"))
+        levels.append(level.rows.select(F.split(F.concat(*key), " ").alias("items"), "confidence"))
+        if length == max_length or not level.n_rows:
+            break
+        growing = lookup(held, materialize(level.rows.where("support < n_urls")), key)
+        ends = F.sort_array(F.collect_list(F.struct("token", "n_urls"))).alias("ends")
+        families = checkpoint(growing.groupBy("url", "is_unwanted", "prefix").agg(ends))
+        firsts = families.select("*", F.posexplode("ends").alias("place", "one"))
+        held = firsts.withColumn("other", F.explode(F.slice("ends", F.col("place") + 2, F.size("ends")))).select(
+            "url",
+            "is_unwanted",
+            F.concat("prefix", "one.token", F.lit(" ")).alias("prefix"),
+            "other.token",
+            F.least("one.n_urls", "other.n_urls").alias("n_part"),
+        )
+    return reduce(DataFrame.union, levels)
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose tokens its ``url`` all has."""
     uses = urls.withColumn("present", url_tokens("url")).withColumn("token", F.explode_outer("present"))

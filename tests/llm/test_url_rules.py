@@ -84,6 +84,35 @@ def test_urls_with_many_common_tokens_give_a_bounded_number_of_rules(spark):
     assert 0 < rules.count() < 200
 
 
+def test_a_host_is_blocked_however_long_its_paths_are(spark):
+    # These URLs are made up for the test.
+    path = "/".join("".join(pair) for pair in combinations("abcdefghijkl", 2))
+    rules = mine_rules(table(spark, [(f"x://spam.test/{path}/{i}", True) for i in range(30)], LABELLED))
+    judged = by_id(judge_urls(table(spark, [(1, "x://spam.test/other")], PAGES), rule_list(spark, []), rules))
+    assert (judged[1].verdict, judged[1].mined_rule) == ("block", "host:spam")
+
+
+def test_long_and_short_urls_are_judged_as_by_every_combination(spark):
+    """Made-up URLs of 3 to 16 tokens, most of which are unwanted with ``a``, ``b`` and ``c`` or ``d`` and ``e``."""
+    rng, rows, subsets, seen, unwanted = random.Random(5), [], [], Counter(), Counter()
+    for i in range(600):
+        words = set(rng.sample("abcdefghijklmnopqr", rng.randint(2, 15)))
+        is_unwanted = (words >= set("abc") or words >= set("de")) != (rng.random() < 0.03)
+        rows.append((f"x://site/{'/'.join(sorted(words))}/{i}", is_unwanted))
+        tokens = sorted(["host:site", *(f"path:{word}" for word in words)])
+        subsets.append([" ".join(each) for n in (1, 2, 3) for each in combinations(tokens, n)])
+        seen.update(subsets[i])
+        unwanted.update(subsets[i] * is_unwanted)
+    rules = {tokens: n / seen[tokens] for tokens, n in unwanted.items() if n >= 10 and n / seen[tokens] >= 0.9}
+    assert {"path:a path:b path:c", "path:d path:e"} <= rules.keys()
+    best = [min(rules.keys() & own, key=lambda rule: (-rules[rule], len(rule), rule), default=None) for own in subsets]
+    expected = [(i, "block" if rule else "allow", rule, rules.get(rule)) for i, rule in enumerate(best)]
+
+    pages = table(spark, [(i, url) for i, (url, _) in enumerate(rows)], PAGES)
+    judged = judge_urls(pages, rule_list(spark, []), mine_rules(table(spark, rows, LABELLED)))
+    assert_same_rows(judged.select("page_id", "verdict", "mined_rule", "confidence"), expected)
+
+
 def test_empty_tables(spark):
     no_rules, listed = mine_rules(table(spark, [], LABELLED)), rule_list(spark, [])
     assert by_id(judge_urls(table(spark, [(1, "x://a/")], PAGES), listed, no_rules))[1].verdict == "allow"
