@@ -5,6 +5,7 @@ probability. Scoring is one pass over the corpus with a model of bounded size, a
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,8 @@ from termweave.operators.ranking import top_k
 
 N_SIGNATURES = 4
 SIGNATURE_WORDS = 8
+# Near copies have at least this Jaccard similarity on runs of so many words.
+COPY_JACCARD, COPY_WORDS = 0.8, 5
 # Added to every length, so that one word cannot swing a very short text as far as many words swing a long one.
 LENGTH_PRIOR = 20
 # Ratios per word beyond this are damped before the logistic curve, which a few extreme texts would else flatten.
@@ -87,14 +90,46 @@ def _damped(ratio: Column) -> Column:
 
 
 def _originals(examples: DataFrame) -> Measured:
-    """The ``doc_id`` and ``label`` of the texts with a word that share no min-hash with an earlier one of the class."""
-    signatures = per_batch(_signatures, "signatures array<long>", F.col("text").cast("string"))["signatures"]
-    signed = examples.select("doc_id", "label", F.posexplode(signatures))
-    firsts = signed.groupBy("label", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id", "label").count().where(F.col("count") >= N_SIGNATURES).drop("count")
+    """The ``doc_id`` and ``label`` of the texts with a word, without proven near copies of an earlier one of the class.
+
+    A shared min-hash only proposes a pair: a text, and the first of its class that has this min-hash.
+    """
+    texts, key = examples.withColumn("text", F.col("text").cast("string")), ["label", "pos", "col"]
+    signatures = per_batch(_signatures, "signatures array<long>", "text")["signatures"]
+    signed = checkpoint(texts.select("doc_id", "label", F.posexplode(signatures)))
+    firsts = signed.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    later = lookup(signed, materialize(firsts), key).where("doc_id > first_id")
+    copies = _near_copies(texts, materialize(later.select("doc_id", "first_id").distinct()))
+    originals = lookup(signed.where("pos = 0"), copies, ["doc_id"], "left_anti").select("doc_id", "label").distinct()
     return materialize(originals, n_toxic=F.count_if(F.col("label") == 1))
 
 
+def _near_copies(docs: DataFrame, pairs: Measured) -> Measured:
+    """Each ``doc_id`` of these pairs whose texts are all near copies of that of some ``first_id``."""
+    involved = materialize(pairs.rows.selectExpr("explode(array(doc_id, first_id)) AS doc_id").distinct())
+    texts = materialize(lookup(docs.select("doc_id", "text"), involved, ["doc_id"], "left_semi"))
+    firsts = texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
+    both = lookup(lookup(texts.rows, pairs, ["doc_id"]), firsts, ["first_id"])
+    jaccard = per_batch(_similarities, "jaccard double", "text", "first_text")["jaccard"]
+    compared = both.select("doc_id", F.xxhash64("text").alias("text"), (jaccard >= COPY_JACCARD).alias("is_copy"))
+    per_text = compared.groupBy("doc_id", "text").agg(F.expr("bool_or(is_copy) AS is_copy"))
+    per_id = per_text.groupBy("doc_id").agg(F.expr("bool_and(is_copy) AS is_copy"))
+    return materialize(per_id.where("is_copy").select("doc_id"))
+
+
+def _similarities(texts: pa.Array, others: pa.Array) -> Columns:
+    pairs = zip(_shingle_sets(texts), _shingle_sets(others))
+    return {"jaccard": [len(one & other) / max(len(one | other), 1) for one, other in pairs]}
+
+
+def _shingle_sets(texts: pa.Array) -> Iterator[set[int]]:
+    """The hashes of each text's runs of :data:`COPY_WORDS` words. A shorter text with a word is one run."""
+    words = split_words(texts)
+    hashes = words.window_hashes(COPY_WORDS)
+    for first, n in zip(words.offsets, words.counts):
+        yield set(hashes[first : first + max(n - COPY_WORDS + 1, min(n, 1))].tolist())
+
+
 def _signatures(texts: pa.Array) -> Columns:
     words = split_words(texts)
     shingles, firsts = words.window_hashes(SIGNATURE_WORDS), words.offsets[:-1][words.counts > 0]

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termweave.llm import queries
+from termweave.llm import queries, toxicity
 from termweave.llm.kneser_ney import fit_class_models
 from termweave.llm.toxicity import fit_toxicity
 from tests.llm.samples import ODD_TEXTS, by_id, prose, sample_rows, table
@@ -56,6 +56,16 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert ((found >= 0) & (found < 0.5))[2:].all()
 
 
+def test_texts_that_only_share_a_passage_are_all_learned_from(spark):
+    # Made-up texts: 30 that share three fifths of their words, then a copy, a near copy and a copy in the other class.
+    rng = random.Random(2)
+    passage = prose(rng, 60, 10**6)
+    texts = [" ".join([*passage, *prose(rng, 40, 10**6)]) for _ in range(30)]
+    rows = [(i, text, int(i == 32)) for i, text in enumerate([*texts, texts[0], f"{texts[0]} more", texts[0]])]
+    originals = toxicity._originals(table(spark, rows, "doc_id long, text string, label int"))
+    assert sorted(row.doc_id for row in originals.rows.collect()) == [*range(30), 32]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 1 / 3), ([(3, 0), (3, 0), (4, None), (None, 1), (99, 1)], 0.2)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, score):
     docs = table(spark, [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]).withColumn("label", F.lit("mine"))
