@@ -32,7 +32,7 @@ def ngram_counts(docs: DataFrame, analyzer: Analyzer, lengths: tuple[int, ...] =
 
     Each document contributes an n-gram once, with its count, so one shuffle yields both figures.
     """
-    ngrams = docs.select(F.explode(analyzer.ngrams("text", lengths)).alias("ngram", "count"))
+    ngrams = docs.select(F.explode(analyzer.ngrams("text", lengths, streamed=True)).alias("ngram", "count"))
     counted = ngrams.groupBy("ngram").agg(F.sum("count").alias("occurrences"), F.count("*").alias("n_docs"))
     n_spaces = F.octet_length("ngram") - F.octet_length(F.replace("ngram", F.lit(" ")))
     return counted.select((n_spaces + 1).alias("n"), "*")

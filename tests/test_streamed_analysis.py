@@ -7,6 +7,7 @@ from pyspark.sql.pandas.functions import ArrowUDFType
 
 from termweave.functions import analyzer
 from termweave.functions.analyzer import Analyzer, terms_under_each
+from termweave.operators.collocations import corpus_collocations
 from termweave.plans.experiments import compare_term_sets
 
 PHRASE = "red foxes jumped over sleeping dogs "
@@ -52,3 +53,13 @@ def test_streamed_term_sets_stay_with_their_documents(docs, clean):
     analyzers = [Analyzer(clean=clean), Analyzer(n_triples=5)]
     whole, streamed = (docs.select("doc_id", *terms_under_each(analyzers, "text", each)) for each in (False, True))
     assert streamed.collect() == whole.collect()
+
+
+def test_ngrams_are_not_held_for_a_whole_batch(docs, monkeypatch):
+    small, large = largest_results(monkeypatch, lambda: corpus_collocations(docs, Analyzer()))
+    assert large == small
+
+
+def test_streamed_ngrams_stay_with_their_documents(docs):
+    whole, streamed = (docs.select("doc_id", Analyzer().ngrams("text", (1, 2), each)) for each in (False, True))
+    assert streamed.collect() == whole.collect()
